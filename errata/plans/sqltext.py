@@ -83,6 +83,28 @@ heldout AS (
 """
 
 
-def with_build(select: str) -> str:
-    """A full query: the build CTEs followed by ``select``."""
-    return "WITH " + BUILD_CTES.strip() + "\n" + select.strip()
+def with_build(select: str, extra_ctes: str = "") -> str:
+    """A full query: the build CTEs, then ``extra_ctes`` if any, then ``select``."""
+    ctes = BUILD_CTES.strip() + (",\n" + extra_ctes.strip() if extra_ctes else "")
+    return "WITH " + ctes + "\n" + select.strip()
+
+
+def rating_parts_sql(reply: str) -> str:
+    """DuckDB expression for the stripped parts of a judge reply."""
+    s = strip_sql(reply)
+    return (f"list_transform(CASE WHEN {s} = '' THEN []::VARCHAR[] "
+            f"WHEN contains({s}, chr(9)) THEN string_split({s}, chr(9)) "
+            f"WHEN contains({s}, ',') THEN string_split({s}, ',') "
+            f"ELSE regexp_split_to_array({s}, {WS_RUN_SQL}) END, lambda x: {strip_sql('x')})")
+
+
+def ratings_valid_sql(parts: str) -> str:
+    return (f"(len({parts}) = 5 AND "
+            f"len(list_filter({parts}, lambda x: NOT regexp_full_match(x, '[+]?0*[1-5]'))) = 0)")
+
+
+def ratings_select_sql(parts: str, names) -> str:
+    """Five rating columns from a parts list, all null unless the parts are valid."""
+    return ", ".join(
+        f"CASE WHEN coalesce({ratings_valid_sql(parts)}, false) "
+        f"THEN CAST({parts}[{i + 1}] AS INTEGER) END AS {n}" for i, n in enumerate(names))

@@ -7,6 +7,7 @@ lost executor or a restarted job can read what was written before.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,16 @@ def build_session(master: str | None = None, app_name: str = "errata",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stage tables: ``spark.checkpoint.dir``.
 
-    Raises when the session has none, rather than falling back to a folder
-    local to one machine.
+    A session in local mode without one gets a fresh temporary folder (one
+    machine is the whole cluster there).  Any other session without one
+    raises, rather than writing to a folder local to one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="errata-checkpoint-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
