@@ -30,13 +30,13 @@ NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
 
 _SPARE = "__extra_field"
 
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "sep": "\t", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE", "encoding": "UTF-8",
 }
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "sep": "\t", "quote": '"', "escape": '"', "header": "true",
     "nullValue": "", "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -75,7 +75,7 @@ def read_tsv(spark: SparkSession, path: str, names: Sequence[str],
     missing path raises when the plan is built; a record with an extra field
     raises when the data is read.
     """
-    df = (spark.read.schema(_string_schema(names)).options(**_READ_OPTIONS)
+    df = (spark.read.schema(_string_schema(names)).options(**READ_OPTIONS)
           .option("header", "true").csv(path))
     return _finish(df, names, na_values, path)
 
@@ -83,14 +83,14 @@ def read_tsv(spark: SparkSession, path: str, names: Sequence[str],
 def read_tsv_headerless(spark: SparkSession, path: str, names: Sequence[str],
                         na_values: Sequence[str] = NA_TOKENS) -> DataFrame:
     """As :func:`read_tsv` for a file without header: line 1 is data."""
-    df = (spark.read.schema(_string_schema(names)).options(**_READ_OPTIONS)
+    df = (spark.read.schema(_string_schema(names)).options(**READ_OPTIONS)
           .option("header", "false").csv(path))
     return _finish(df, names, na_values, path)
 
 
 def write_tsv(df: DataFrame, path: str, header: bool = True) -> None:
     """Overwrite ``path`` with ``df`` as tab-separated part files, header first in each."""
-    (df.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    (df.write.mode("overwrite").options(**WRITE_OPTIONS)
      .option("header", "true" if header else "false").csv(path))
 
 
