@@ -20,8 +20,10 @@ from errata.operators import judge as jdg
 from errata.operators.calls import dedupe_calls
 from errata.operators.inference import (REPLAY_POLICY, REQUEST_COL, ReplayModel, apply_model,
                                         recorded_attempts, request_column)
+from errata.plans.files import read_stage_file
 from errata.plans.stages import StageStore
 from errata.plans.training import LogBuild
+from errata.session import work_dir
 from errata.sources.tables import INJECTED_COLUMNS, PAIR_COLUMNS, load
 
 
@@ -144,3 +146,30 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("model_injected", "model_repaired", "model_final", "model_train"):
         b.store.export_tsv(name)
     return train
+
+
+def annotate_translations(spark: SparkSession, data_dir: str, input_path: str,
+                          names: tuple[str, ...] = ("src_en", "mt_de", "label"),
+                          row_limit: int = 0, order_by=None, key: str | None = "rid") -> DataFrame:
+    """The judged table for a headerless judge-input file, one row per input row.
+
+    The file is read without header (line 1 is data) with columns ``names``;
+    values are cast to text; ``row_limit > 0`` keeps the first rows by
+    ``order_by``.  Rows are keyed by ``key`` when the file has that column,
+    else by a hash of their text.  The judged table is stored and also
+    written as a headed TSV file.
+    """
+    rows = read_stage_file(spark, input_path, list(names), header=False)
+    rows = ds.as_text(rows, ["src_en", "mt_de", "label"])
+    if key is None or key not in rows.columns:
+        key = "_row_key"
+        rows = rows.withColumn(key, F.sha2(F.concat_ws("\x1f", "src_en", "mt_de", "label"), 256))
+    if row_limit > 0:
+        rows = ds.cap_rows(rows, row_limit, order_by or (F.col(key).asc_nulls_last(),))
+    r = Replay(spark, data_dir)
+    judged = jdg.annotate(rows, r.model, r.recorded("backtranslate", 1), r.recorded("judge", 1),
+                          REPLAY_POLICY, key=key)
+    store = StageStore(spark, work_dir(spark, "annotate_translations"))
+    saved = store.save("judged", judged)
+    store.export_tsv("judged", saved)
+    return saved
