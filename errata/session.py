@@ -89,3 +89,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("errata", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
