@@ -91,7 +91,7 @@ FROM segments WHERE rid IS NOT NULL GROUP BY rid HAVING count(*) >= 2
 def rid_padding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids written in several zero-padded forms across the feed and the block list."""
     seg = _segments(spark, data_dir)
-    ids = LogBuild(spark, data_dir).ids
+    ids = LogBuild(spark, data_dir, materialize=False).ids
     forms = (seg.where(ascii_digits("rid")).select("rid", F.lit(1).alias("_seg"),
                                                    F.lit(False).alias("_listed"))
              .unionByName(ids.where(ascii_digits("rid")).select(
@@ -265,9 +265,8 @@ FROM segments GROUP BY target_err
 
 # --- near-duplicate leakage -----------------------------------------------------
 
-def word_shingles(src: str) -> F.Column:
-    """Distinct word trigrams of the lower-cased text; under three words, the words as one."""
-    words = split_ws(F.lower(F.col(src)))
+def word_shingles(words: F.Column) -> F.Column:
+    """Distinct word trigrams of a word array; under three words, the words as one shingle."""
     n = F.size(words)
     trigrams = F.transform(F.sequence(F.lit(0), n - 3),
                            lambda i: F.array_join(F.slice(words, i + 1, 3), " "))
@@ -313,18 +312,22 @@ def near_duplicate_keys(left: DataFrame, right: DataFrame, num: int = 9, den: in
 
 
 def near_duplicate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows whose source nearly matches a held-out source (word-trigram Jaccard >= 0.9)."""
-    b = LogBuild(spark, data_dir)
-    train = b.train.where(F.col("src_en").isNotNull())
-
-    def signed(df):
-        words = split_ws(F.lower(F.col("src_en")))
-        return df.withColumn("_sig", F.array_join(words, " "))
-
-    tsig = signed(train)
-    hsig = signed(b.heldout.where(F.col("src_en").isNotNull()))
-    tsets = tsig.select("_sig", word_shingles("src_en").alias("_sh")).dropDuplicates(["_sig"])
-    hsets = hsig.select("_sig", word_shingles("src_en").alias("_sh")).dropDuplicates(["_sig"])
-    flagged = near_duplicate_keys(tsets, hsets).withColumn("_hit", F.lit(True))
-    out = lookup(tsig, flagged, "_sig")
+    """Training rows whose source nearly matches a held-out source (word-trigram Jaccard >= 0.9).
+
+    The final dataset is tagged once with the held-out flag and a signature
+    (the lower-cased words); the similarity join runs on distinct signatures
+    only, so a sentence repeated thousands of times is compared once.
+    """
+    b = LogBuild(spark, data_dir, materialize=False)
+    rows = b.final.where(F.col("src_en").isNotNull())
+    tagged = lookup(rows, b.ids.withColumn("_held", F.lit(True)), "rid").select(
+        "rid", "src_en", F.coalesce(F.col("_held"), F.lit(False)).alias("_held"),
+        F.array_join(split_ws(F.lower(F.col("src_en"))), " ").alias("_sig"))
+    tagged = b.store.save("near_duplicate_tagged", tagged)
+    sets = tagged.select("_sig", "_held").distinct().withColumn(
+        "_sh", word_shingles(F.split(F.col("_sig"), " ")))
+    sets = b.store.save("near_duplicate_sets", sets)
+    flagged = near_duplicate_keys(sets.where(~F.col("_held")), sets.where(F.col("_held")))
+    train = tagged.where(~F.col("_held"))
+    out = lookup(train, flagged.withColumn("_hit", F.lit(True)), "_sig")
     return out.select("rid", "src_en", F.coalesce(F.col("_hit"), F.lit(False)).alias("near_dup"))

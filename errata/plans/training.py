@@ -33,16 +33,32 @@ from errata.sources.tables import INJECTED_COLUMNS, PAIR_COLUMNS, load
 class LogBuild:
     """The training-set build over ``data_dir``, one stage table per step.
 
-    Stages are computed on first use and stored under ``out_dir`` (a fresh
-    folder under the shared checkpoint folder by default), so each is computed
-    once however many later steps read it.
+    With ``materialize=True`` (the build itself) stages are computed on first
+    use and stored under ``out_dir`` (a fresh folder under the shared
+    checkpoint folder by default), so each is computed once however many later
+    steps read it, and its row counts are observed while it is written.
+
+    Read-only reports over the build use ``materialize=False``: every stage
+    is then a lazy plan and the report is one Spark job, in which identical
+    sub-plans (the resolved requests read by both passes, the first pass read
+    by both sides of the repair split) share their shuffle output; only the
+    final dataset, which both sides of the held-out split read, is stored.
+    Nothing in the build is random, so both modes give the same rows.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.materialize = materialize
         self.store = StageStore(spark, out_dir or work_dir(spark, "training-build"))
 
+    def _stage(self, name: str, df: DataFrame, metrics: dict | None = None,
+               partition_by: str | None = None) -> DataFrame:
+        if not self.materialize:
+            return df
+        return self.store.save(name, df, metrics=metrics, partition_by=partition_by)
+
     # inputs -----------------------------------------------------------------
     @cached_property
     def segments(self) -> DataFrame:
@@ -61,12 +77,12 @@ class LogBuild:
     @cached_property
     def requests(self) -> DataFrame:
         """Resolved requests of the deduplicated log (read by both model passes)."""
-        return self.store.save("requests", log_ops.resolve_requests(log_ops.dedupe_calls(self.calls)))
+        return self._stage("requests", log_ops.resolve_requests(log_ops.dedupe_calls(self.calls)))
 
     @cached_property
     def split(self) -> DataFrame:
         part = F.col("part")
-        return self.store.save(
+        return self._stage(
             "split", ds.split_inject_and_clean(self.segments),
             metrics={"rows_in": F.count(F.lit(1)),
                      "to_inject": F.count_if(part == "to_inject"),
@@ -83,7 +99,7 @@ class LogBuild:
 
     @cached_property
     def injected(self) -> DataFrame:
-        return self.store.save(
+        return self._stage(
             "injected", log_ops.injections_from_log(self.to_inject, self.requests),
             metrics=_counts("mt_de_injected"))
 
@@ -97,7 +113,7 @@ class LogBuild:
         kept = ds.filled_rows(self.injected).withColumn("was_blank", F.lit(False))
         retried = log_ops.repair_from_log(ds.blank_rows(self.injected), self.requests,
                                           with_status=True).withColumn("was_blank", F.lit(True))
-        return self.store.save("repaired", ds.merge_repaired(kept, retried),
+        return self._stage("repaired", ds.merge_repaired(kept, retried),
                                metrics=_counts("mt_de_injected"))
 
     @property
@@ -106,12 +122,14 @@ class LogBuild:
 
     @cached_property
     def final(self) -> DataFrame:
+        # Stored in both modes: the training split and the held-out rows are
+        # both read from it, and it is the root of every report on the split.
         return self.store.save("final", ds.assemble_dataset(self.repaired, self.clean),
                                metrics=_counts("mt_de"))
 
     @cached_property
     def train(self) -> DataFrame:
-        return self.store.save("train", ds.block_ids(self.final, self.ids),
+        return self._stage("train", ds.block_ids(self.final, self.ids),
                                metrics=_counts("mt_de"))
 
     @property
@@ -174,7 +192,7 @@ INJECTIONS_FROM_LOG_SQL = with_build("SELECT * FROM injected")
 
 def blank_injections(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-pass rows whose injected text is missing or white space: the repair input."""
-    return ds.blank_rows(LogBuild(spark, data_dir).injected)
+    return ds.blank_rows(LogBuild(spark, data_dir, materialize=False).injected)
 
 
 BLANK_INJECTIONS_SQL = with_build(f"SELECT * FROM injected WHERE {blank_sql('mt_de_injected')}")
@@ -182,7 +200,7 @@ BLANK_INJECTIONS_SQL = with_build(f"SELECT * FROM injected WHERE {blank_sql('mt_
 
 def filled_injections(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-pass rows with real injected text, the complement of :func:`blank_injections`."""
-    return ds.filled_rows(LogBuild(spark, data_dir).injected)
+    return ds.filled_rows(LogBuild(spark, data_dir, materialize=False).injected)
 
 
 FILLED_INJECTIONS_SQL = with_build(
@@ -202,7 +220,7 @@ REPAIR_BLANKS_FROM_LOG_SQL = with_build(
 
 def merge_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good first-pass rows plus repaired rows, with the retry outcome on repaired rows."""
-    return LogBuild(spark, data_dir).repaired_with_status.select(*INJECTED_COLUMNS, "retry_status")
+    return LogBuild(spark, data_dir, materialize=False).repaired_with_status.select(*INJECTED_COLUMNS, "retry_status")
 
 
 MERGE_REPAIRED_SQL = with_build(
@@ -211,7 +229,7 @@ MERGE_REPAIRED_SQL = with_build(
 
 def promote_injected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired rows as dataset rows: injected text in place of the correct one."""
-    return ds.promote_injected(LogBuild(spark, data_dir).repaired)
+    return ds.promote_injected(LogBuild(spark, data_dir, materialize=False).repaired)
 
 
 PROMOTE_INJECTED_SQL = with_build(
@@ -240,7 +258,7 @@ BLOCK_HELDOUT_ROWS_SQL = with_build("SELECT * FROM train")
 
 def heldout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final rows whose id is on the held-out list (the side blocking removes)."""
-    return LogBuild(spark, data_dir).heldout
+    return LogBuild(spark, data_dir, materialize=False).heldout
 
 
 HELDOUT_ROWS_SQL = with_build("SELECT * FROM heldout")
@@ -248,7 +266,7 @@ HELDOUT_ROWS_SQL = with_build("SELECT * FROM heldout")
 
 def read_heldout_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct held-out ids from the raw id lines."""
-    return LogBuild(spark, data_dir).ids
+    return LogBuild(spark, data_dir, materialize=False).ids
 
 
 READ_HELDOUT_IDS_SQL = with_build("SELECT rid FROM ids")
@@ -264,7 +282,7 @@ BUILD_TRAINING_SET_FROM_LOG_SQL = BLOCK_HELDOUT_ROWS_SQL
 
 def training_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per label and how many of them still lack a translation."""
-    return label_blank_summary(LogBuild(spark, data_dir).run(export_tsv=False))
+    return label_blank_summary(LogBuild(spark, data_dir, materialize=False).train)
 
 
 def label_blank_summary(train: DataFrame) -> DataFrame:
@@ -303,7 +321,7 @@ SELECT 'block', (SELECT count(*) FROM final), (SELECT count(*) FROM train),
 
 def repair_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested error type: rows, first-pass blanks, blanks the repair filled, still blank."""
-    r = LogBuild(spark, data_dir).repaired_with_status
+    r = LogBuild(spark, data_dir, materialize=False).repaired_with_status
     first_blank = F.col("was_blank")
     return r.groupBy("target_err").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -324,7 +342,7 @@ FROM repaired GROUP BY target_err
 
 def unchanged_injections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrupted rows whose injected text equals the correct one after stripping."""
-    r = LogBuild(spark, data_dir).repaired
+    r = LogBuild(spark, data_dir, materialize=False).repaired
     return r.where(~is_blank("mt_de_injected") & (strip_ws("mt_de_injected") == strip_ws("mt_de")))
 
 
@@ -336,7 +354,7 @@ WHERE NOT {blank_sql('mt_de_injected')} AND {strip_sql('mt_de_injected')} = {str
 
 def injection_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levenshtein distance (code points) between each correct and injected translation."""
-    r = LogBuild(spark, data_dir).repaired
+    r = LogBuild(spark, data_dir, materialize=False).repaired
     return (r.where(F.col("mt_de").isNotNull() & ~is_blank("mt_de_injected"))
             .select("rid", "target_err",
                     F.levenshtein("mt_de", "mt_de_injected").alias("edit_chars"),
@@ -345,7 +363,7 @@ def injection_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence pair with its stored first-pass injection reply and outcome."""
-    b = LogBuild(spark, data_dir)
+    b = LogBuild(spark, data_dir, materialize=False)
     rows = b.segments.select(*PAIR_COLUMNS)
     return log_ops.attach_replies(rows, b.requests, "inject", 1).select(
         *PAIR_COLUMNS, "reply", "outcome")
@@ -361,7 +379,7 @@ LEFT JOIN (SELECT rid, reply, outcome FROM resolved
 
 def resume_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows to corrupt whose injection request has not finished: the restart work list."""
-    b = LogBuild(spark, data_dir)
+    b = LogBuild(spark, data_dir, materialize=False)
     return log_ops.unfinished_rows(b.to_inject, b.requests)
 
 
@@ -376,7 +394,7 @@ WHERE r.outcome IS NULL OR r.outcome = 'unfinished'
 
 def heldout_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts of the training split against the held-out rows."""
-    b = LogBuild(spark, data_dir)
+    b = LogBuild(spark, data_dir, materialize=False)
     flagged = lookup(b.final, b.ids.withColumn("_held", F.lit(True)), "rid")
     held = F.coalesce(F.col("_held"), F.lit(False))
     out = flagged.groupBy("target_err").agg(
@@ -396,7 +414,7 @@ GROUP BY target_err
 
 def text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows whose normalised source sentence also occurs among held-out rows."""
-    b = LogBuild(spark, data_dir)
+    b = LogBuild(spark, data_dir, materialize=False)
     # Aggregate the held-out side to one row per normal form before joining,
     # so a sentence repeated thousands of times is one lookup row.
     held = (b.heldout.select(squeeze_ws("src_en").alias("_norm")).where(F.col("_norm").isNotNull())

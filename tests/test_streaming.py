@@ -36,7 +36,7 @@ def _release(root: str, held: dict):
         part.to_parquet(f"{root}/{t}.parquet/part-last.parquet", index=False)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def stream_src(sf001):
     return _stream_dir(sf001, 3)
 
