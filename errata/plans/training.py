@@ -24,6 +24,7 @@ from errata.functions.joins import lookup
 from errata.functions.text import is_blank, squeeze_ws, strip_ws
 from errata.operators import calls as log_ops
 from errata.operators import dataset as ds
+from errata.operators.verify import error_signals
 from errata.plans.sqltext import blank_sql, squeeze_sql, strip_sql, with_build
 from errata.plans.stages import StageStore
 from errata.session import work_dir
@@ -430,3 +431,10 @@ JOIN (SELECT {squeeze_sql('src_en')} AS norm, count(*) AS n_heldout FROM heldout
       WHERE src_en IS NOT NULL GROUP BY 1) h
   ON h.norm = {squeeze_sql('t.src_en')}
 """)
+
+
+def verify_injected_error_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repaired row with the error signals found in its injected text and a verdict."""
+    r = LogBuild(spark, data_dir, materialize=False).repaired
+    return error_signals(r).select("rid", "target_err", "mt_de", "mt_de_injected", "detected",
+                                   "verdict")
