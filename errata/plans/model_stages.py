@@ -38,14 +38,20 @@ class Replay:
         return recorded_attempts(self.calls, task, pass_no)
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> LogBuild:
+    # The split and the log reports are plain reads here; what a model stage
+    # produces is stored explicitly below, before anything branches on it.
+    return LogBuild(spark, data_dir, materialize=False)
+
+
 def injection_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The injection request of every row to corrupt."""
-    return inj.injection_requests(LogBuild(spark, data_dir).to_inject)
+    return inj.injection_requests(_inputs(spark, data_dir).to_inject)
 
 
 def apply_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows to corrupt with their injection request sent: reply, status and attempts."""
-    b, r = LogBuild(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     rows, rec = inj._with_recorded(b.to_inject, r.recorded("inject", 1))
     req = request_column(F.col("rid"), "inject", 1, inj.injection_messages(),
                          inj.INJECT_TEMPERATURE, inj.INJECT_MAX_TOKENS, recorded=rec)
@@ -64,7 +70,7 @@ def _injected(b: LogBuild, r: Replay) -> DataFrame:
 
 def inject_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows to corrupt with the model's injected translation; written as a table and TSV."""
-    b, r = LogBuild(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     injected = _injected(b, r)
     b.store.export_tsv("model_injected", injected)
     return injected
@@ -72,11 +78,11 @@ def inject_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reinject_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One repair pass over the stored first pass: only blank rows are sent again."""
-    b, r = LogBuild(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     repaired = b.store.save(
         "model_repaired",
-        inj.reinject_blanks(b.injected, r.model, recorded=r.recorded("reinject", 2),
-                            policy=REPLAY_POLICY))
+        inj.reinject_blanks(b.store.save("injected", b.injected), r.model,
+                            recorded=r.recorded("reinject", 2), policy=REPLAY_POLICY))
     b.store.export_tsv("model_repaired", repaired)
     return repaired
 
@@ -105,21 +111,21 @@ def reinject_until_filled_rounds(store: StageStore, injected: DataFrame, model,
 
 def reinject_until_filled(spark: SparkSession, data_dir: str, rounds: int = 3) -> DataFrame:
     """Repeat the repair pass until no row is blank or ``rounds`` rounds have run."""
-    b, r = LogBuild(spark, data_dir), Replay(spark, data_dir)
-    return reinject_until_filled_rounds(b.store, b.injected, r.model, lambda p: r.recorded("reinject", p),
-                                        rounds)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
+    return reinject_until_filled_rounds(b.store, b.injected, r.model,
+                                        lambda p: r.recorded("reinject", p), rounds)
 
 
 def backtranslate(spark: SparkSession, data_dir: str) -> DataFrame:
     """English back-translation of every row of the final dataset."""
-    b, r = LogBuild(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     out = jdg.backtranslate(b.final, r.model, r.recorded("backtranslate", 1), REPLAY_POLICY)
     return b.store.save("model_backtranslated", out)
 
 
 def judge_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five ratings for every back-translated row of the final dataset."""
-    b, r = LogBuild(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     bt = backtranslate(spark, data_dir)
     judged = jdg.judge_translations(bt, r.model, r.recorded("judge", 1), REPLAY_POLICY)
     return judged.select("rid", "src_en", "mt_de", "bt_en", "target_err",
@@ -134,7 +140,7 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     Each model stage is stored before anything branches on it; the number of
     model calls is counted while the stages are written.
     """
-    b, r = LogBuild(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     injected = _injected(b, r)
     repaired = b.store.save(
         "model_repaired",

@@ -79,7 +79,10 @@ def test_call_monitor_matches_batch(spark, sf001):
 
 
 def test_inject_segments_each_row_once(spark, stream_src, sf001):
-    got = _restart_run(spark, stream_src, sj.streaming_inject_segments)
+    root, held = stream_src
+    # The replayed log is complete from the start; only sentence pairs arrive late.
+    _release(root, {"model_calls": held.pop("model_calls")})
+    got = _restart_run(spark, (root, held), sj.streaming_inject_segments)
     batch = ms.inject_errors(spark, sf001).select(*got.columns)
     assert rows_of(got.toPandas()) == rows_of(batch.toPandas())
 
