@@ -55,7 +55,7 @@ def resolve_requests(calls: DataFrame) -> DataFrame:
 
 
 def final_reply_per_request(calls: DataFrame) -> DataFrame:
-    """Contract view of :func:`resolve_requests` over a raw log."""
+    """Public columns of :func:`resolve_requests`, computed from a raw (undeduplicated) log."""
     return resolve_requests(dedupe_calls(calls)).select(
         "rid", "task", "pass", "outcome", "attempts", "reply", "last_at")
 

@@ -1,7 +1,7 @@
-"""SQL fragments shared by the reference queries written for DuckDB.
+"""SQL fragments shared by the DuckDB statements that restate the jobs' results.
 
 The jobs themselves are DataFrame plans; these fragments only let the
-reference SQL beside each job state the same white-space rules.
+SQL beside each job state the same white-space rules.
 """
 
 from errata.functions.text import WHITESPACE, WHITESPACE_CLASS

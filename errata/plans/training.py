@@ -15,6 +15,7 @@ registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,15 @@ from errata.functions.joins import lookup
 from errata.functions.text import is_blank, squeeze_ws, strip_ws
 from errata.operators import calls as log_ops
 from errata.operators import dataset as ds
+from errata.operators.profile import label_distribution
 from errata.operators.verify import error_signals
 from errata.plans.sqltext import blank_sql, squeeze_sql, strip_sql, with_build
 from errata.plans.stages import StageStore
 from errata.session import work_dir
 from errata.sources.tables import INJECTED_COLUMNS, PAIR_COLUMNS, load
 
+log = logging.getLogger(__name__)
+
 
 class LogBuild:
     """The training-set build over ``data_dir``, one stage table per step.
@@ -169,6 +173,10 @@ def _counts(col: str) -> dict:
 
 # --- jobs over (spark, data_dir) -------------------------------------------------
 
+#: Labels named in the assembly log line (the largest first).
+LOGGED_LABELS = 50
+
+
 def split_inject_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence pairs tagged ``to_inject`` or ``clean``; both parts are written as tables."""
     return LogBuild(spark, data_dir).split.select("part", *PAIR_COLUMNS)
@@ -241,6 +249,9 @@ def assemble_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final four-column dataset, written as headed TSV, with its label counts logged."""
     b = LogBuild(spark, data_dir)
     b.store.export_tsv("final", b.final)
+    labels = label_distribution(b.final).limit(LOGGED_LABELS).collect()
+    log.info("final dataset: %d rows; rows per label: %s", b.store.metrics("final")["rows"],
+             ", ".join(f"{r.target_err}={r['count']}" for r in labels))
     return b.final
 
 
@@ -251,6 +262,8 @@ def block_heldout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training split: final rows whose id is not on the held-out list."""
     b = LogBuild(spark, data_dir)
     b.store.export_tsv("train", b.train)
+    log.info("held-out blocking: %d rows before, %d after", b.store.metrics("final")["rows"],
+             b.store.metrics("train")["rows"])
     return b.train
 
 

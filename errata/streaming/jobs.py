@@ -21,6 +21,7 @@ from errata.operators import inject as inj
 from errata.operators import web
 from errata.operators.calls import dedupe_calls
 from errata.operators.inference import REPLAY_POLICY, ReplayModel, recorded_attempts
+from errata.plans.stages import StageStore
 from errata.session import work_dir
 from errata.sources.tables import PAIR_COLUMNS, load, load_stream
 from errata.streaming.sinks import ChangelogSink, read_all, read_latest
@@ -95,7 +96,10 @@ def streaming_inject_segments(spark: SparkSession, data_dir: str, state_dir: str
     policy = None
     if model is None:
         model = ReplayModel()
-        recorded = recorded_attempts(dedupe_calls(load(spark, data_dir, "model_calls")), "inject", 1)
+        # The replay table is built once per run, not once per micro-batch.
+        recorded = StageStore(spark, work_dir(spark, "stream-replay")).save(
+            "recorded", recorded_attempts(dedupe_calls(load(spark, data_dir, "model_calls")),
+                                          "inject", 1))
         policy = REPLAY_POLICY
     rows = load_stream(spark, data_dir, "segments").where(is_error_label("target_err")).select(
         *PAIR_COLUMNS)
@@ -112,7 +116,6 @@ def streaming_inject_segments(spark: SparkSession, data_dir: str, state_dir: str
 
 LINK_DDL = "listing_url string, site string, idx int, title string, url string"
 BODY_DDL = "url string, site string, text string"
-PAGE_DDL = "url string, page_id bigint, fetched_at timestamp, html string"
 
 
 def streaming_corpus_harvest(spark: SparkSession, data_dir: str, state_dir: str | None = None,
