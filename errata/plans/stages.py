@@ -33,7 +33,8 @@ class StageStore:
             obs = Observation(name)
             df = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
             self._observations[name] = obs
-        writer = df.write.mode("overwrite")
+        # Stage folders are new; an existing one is an error, never replaced.
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))

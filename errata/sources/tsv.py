@@ -89,8 +89,11 @@ def read_tsv_headerless(spark: SparkSession, path: str, names: Sequence[str],
 
 
 def write_tsv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Overwrite ``path`` with ``df`` as tab-separated part files, header first in each."""
-    (df.write.mode("overwrite").options(**WRITE_OPTIONS)
+    """Write ``df`` to the new folder ``path`` as tab-separated part files, header first in each.
+
+    An existing ``path`` is an error: nothing already there is replaced.
+    """
+    (df.write.mode("errorifexists").options(**WRITE_OPTIONS)
      .option("header", "true" if header else "false").csv(path))
 
 

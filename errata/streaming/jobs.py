@@ -24,7 +24,7 @@ from errata.operators.inference import REPLAY_POLICY, ReplayModel, recorded_atte
 from errata.plans.stages import StageStore
 from errata.session import work_dir
 from errata.sources.tables import PAIR_COLUMNS, load, load_stream
-from errata.streaming.sinks import ChangelogSink, read_all, read_latest
+from errata.streaming.sinks import ChangelogSink, read_all, read_latest, write_batch
 
 
 def _run(query_builder, state_dir: str, trigger_once: bool = True):
@@ -109,7 +109,7 @@ def streaming_inject_segments(spark: SparkSession, data_dir: str, state_dir: str
         out = inj.inject_errors(df, model, recorded=recorded, **kwargs)
         return out.select(*PAIR_COLUMNS, "mt_de_injected", "status")
 
-    sink = ChangelogSink(f"{state_dir}/table", inject_batch, skip_written=True)
+    sink = ChangelogSink(f"{state_dir}/table", inject_batch)
     _run(rows.writeStream.foreachBatch(sink), state_dir, trigger_once)
     return read_all(spark, sink.path, INJECTED_DDL).select(*PAIR_COLUMNS, "mt_de_injected", "status")
 
@@ -146,14 +146,13 @@ def streaming_corpus_harvest(spark: SparkSession, data_dir: str, state_dir: str
                                  F.lit(None).cast("int").alias("idx"),
                                  F.lit(None).cast("string").alias("title"),
                                  F.lit(None).cast("string").alias("url"))
-        links.unionByName(marker).write.mode("overwrite").parquet(f"{links_path}/batch={batch_id}")
+        write_batch(links.unionByName(marker), links_path, batch_id)
         prof = web.with_profile_host(profiles)
         hosted = changed.withColumn("_host", web.host_of("url"))
         targets = hosted.join(prof, hosted["_host"] == prof["_prefix_host"]).where(
             F.col("url").startswith(F.col("link_prefix")))
         bodies = web.extract_bodies(targets.select("url", "site", "html", "body_selector"))
-        bodies.select("url", "site", "text").write.mode("overwrite").parquet(
-            f"{bodies_path}/batch={batch_id}")
+        write_batch(bodies.select("url", "site", "text"), bodies_path, batch_id)
         changed.unpersist()
 
     _run(best.writeStream.outputMode("update").foreachBatch(upsert), state_dir, trigger_once)
@@ -162,7 +161,7 @@ def streaming_corpus_harvest(spark: SparkSession, data_dir: str, state_dir: str
 
 def corpus_view(spark: SparkSession, links_path: str, bodies_path: str) -> DataFrame:
     """Current corpus rows from the link and body changelogs."""
-    links = read_all(spark, links_path, LINK_DDL + ", batch bigint")
+    links = read_all(spark, links_path, LINK_DDL + ", batch bigint, attempt string")
     newest = links.groupBy("listing_url").agg(F.max("batch").alias("_newest"))
     current = (links.join(newest, "listing_url")
                .where((F.col("batch") == F.col("_newest")) & F.col("url").isNotNull()))

@@ -1,23 +1,24 @@
 """Upsert-style sinks for Structured Streaming without a table format.
 
 :class:`ChangelogSink` is a ``foreachBatch`` writer: every micro-batch's
-changed rows go to ``<path>/batch=<id>``, written with overwrite, so a batch
-replayed after a crash replaces its own output instead of adding to it.  The
+changed rows go to ``<path>/batch=<id>``, written once: a batch replayed
+after a crash finds its committed output and skips, instead of adding to it.  The
 current table is resolved at read time (:func:`read_latest`): for each key,
 the row from the highest batch, or the row with the greatest version column.
 Together with the query's checkpoint this gives an exactly-once upsert into
-plain Parquet.  A periodic compaction (read_latest, write, swap) keeps the
-number of batch folders bounded.
+plain Parquet.  A periodic compaction into a new table (read_latest, write) keeps the
+number of batch folders read bounded.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errata.session import path_exists
+from errata.session import glob_exists, path_exists
 
 BATCH_COL = "batch"
 
@@ -25,23 +26,30 @@ BATCH_COL = "batch"
 class ChangelogSink:
     """``foreachBatch`` writer of one folder per micro-batch."""
 
-    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                 skip_written: bool = False):
+    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
         self.path = path.rstrip("/")
         self.transform = transform
-        self.skip_written = skip_written
-
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COL}={batch_id}"
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        target = self.batch_path(batch_id)
-        # A batch whose output was completely written before a restart is not
-        # recomputed: its model calls, if any, are not repeated.
-        if self.skip_written and path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-            return
-        out = self.transform(df, batch_id) if self.transform else df
-        out.write.mode("overwrite").parquet(target)
+        write_batch(df, self.path, batch_id, self.transform)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int,
+                transform: Callable[[DataFrame, int], DataFrame] | None = None) -> None:
+    """Write one micro-batch under ``<path>/batch=<id>/attempt=<uuid>``, once.
+
+    A batch replayed after a restart finds its committed attempt (the folder
+    with ``_SUCCESS``) and is neither recomputed nor written again, so model
+    calls are not repeated and no row appears twice.  An attempt that failed
+    never committed its files, so readers do not see them; nothing is
+    deleted.
+    """
+    spark = df.sparkSession
+    if glob_exists(spark, f"{path}/{BATCH_COL}={batch_id}/attempt=*/_SUCCESS"):
+        return
+    out = transform(df, batch_id) if transform else df
+    out.write.mode("errorifexists").parquet(
+        f"{path}/{BATCH_COL}={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
 def read_all(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
@@ -54,8 +62,8 @@ def read_all(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema_ddl: str,
                 version: Sequence[str] = (BATCH_COL,)) -> DataFrame:
     """The current row per key: the one with the greatest ``version`` columns."""
-    rows = read_all(spark, path, schema_ddl + f", {BATCH_COL} bigint")
-    values = [c for c in rows.columns if c not in keys and c != BATCH_COL]
+    rows = read_all(spark, path, schema_ddl + f", {BATCH_COL} bigint, attempt string")
+    values = [c for c in rows.columns if c not in keys and c not in (BATCH_COL, "attempt")]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(*version)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
