@@ -4,8 +4,8 @@ One request per row (never several rows per request, so a short reply cannot
 shift replies onto the wrong rows).  Rows with a missing source or
 translation are not sent.  The repair pass resends only rows whose injected
 text came back blank, built from the original translation with the same
-prompt; :func:`reinject_until_filled` repeats it for a bounded number of
-rounds, materialising each round before the next.
+prompt; ``errata.plans.model_stages.reinject_until_filled_rounds`` repeats
+it for a bounded number of rounds, storing each round before the next.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ def injection_requests(to_inject: DataFrame) -> DataFrame:
         F.lit(INJECT_MAX_TOKENS).alias("max_output_tokens"))
 
 
-def _with_recorded(df: DataFrame, recorded: DataFrame | None) -> tuple[DataFrame, Column | None]:
+def with_recorded(df: DataFrame, recorded: DataFrame | None) -> tuple[DataFrame, Column | None]:
+    """Attach each row's recorded attempts (for a replaying model) by rid; none without a table."""
     if recorded is None:
         return df, None
     return lookup(df, recorded.select("rid", F.col("recorded").alias("_recorded")), "rid"), F.col("_recorded")
@@ -76,7 +77,7 @@ def inject_errors(rows: DataFrame, model, task: str = "inject", pass_no: int = 1
     translation missing; no call).
     """
     cols = [c for c in rows.columns if c not in ("mt_de_injected", "status", "attempts")]
-    base, rec = _with_recorded(rows.select(*cols), recorded)
+    base, rec = with_recorded(rows.select(*cols), recorded)
     req = request_column(F.col("rid"), task, pass_no, injection_messages(), INJECT_TEMPERATURE,
                          INJECT_MAX_TOKENS, run_id, rec,
                          skip_when=F.col("src_en").isNull() | F.col("mt_de").isNull())

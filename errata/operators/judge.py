@@ -15,7 +15,7 @@ from errata.functions.ratings import RATING_COLUMNS, parse_ratings
 from errata.functions.text import is_blank
 from errata.operators.inference import (REQUEST_COL, RetryPolicy, apply_model, messages,
                                         request_column)
-from errata.operators.inject import _with_recorded
+from errata.operators.inject import with_recorded
 
 BACKTRANSLATE_TEMPERATURE = 0.2
 BACKTRANSLATE_MAX_TOKENS = 200
@@ -48,7 +48,7 @@ def backtranslate(rows: DataFrame, model, recorded: DataFrame | None = None,
                   run_id: str = "", key: str = "rid") -> DataFrame:
     """Add ``bt_en`` (``""`` on failure) and ``status``; null ``mt_de`` is skipped."""
     cols = rows.columns
-    base, rec = _with_recorded(rows, recorded)
+    base, rec = with_recorded(rows, recorded)
     msgs = messages(("user", F.concat(F.lit(BACKTRANSLATE_PROMPT), F.col("mt_de"))))
     req = request_column(F.col(key), "backtranslate", 1, msgs, BACKTRANSLATE_TEMPERATURE,
                          BACKTRANSLATE_MAX_TOKENS, run_id, rec,
@@ -71,7 +71,7 @@ def judge_translations(rows: DataFrame, model, recorded: DataFrame | None = None
                        run_id: str = "", key: str = "rid") -> DataFrame:
     """Add the five ratings and ``status`` (ok, unparsed, failed, or skipped for blank ``bt_en``)."""
     cols = [c for c in rows.columns if c != "status"]
-    base, rec = _with_recorded(rows.select(*cols), recorded)
+    base, rec = with_recorded(rows.select(*cols), recorded)
     skip = is_blank("bt_en") | F.col("src_en").isNull() | F.col("mt_de").isNull()
     req = request_column(F.col(key), "judge", 1, judge_messages(), JUDGE_TEMPERATURE,
                          JUDGE_MAX_TOKENS, run_id, rec, skip_when=skip)

@@ -52,7 +52,7 @@ def injection_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows to corrupt with their injection request sent: reply, status and attempts."""
     b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
-    rows, rec = inj._with_recorded(b.to_inject, r.recorded("inject", 1))
+    rows, rec = inj.with_recorded(b.to_inject, r.recorded("inject", 1))
     req = request_column(F.col("rid"), "inject", 1, inj.injection_messages(),
                          inj.INJECT_TEMPERATURE, inj.INJECT_MAX_TOKENS, recorded=rec)
     out = apply_model(rows.withColumn(REQUEST_COL, req), r.model, policy=REPLAY_POLICY)

@@ -67,3 +67,15 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema_ddl:
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(*version)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema_ddl: str,
+            target: str) -> DataFrame:
+    """Write the current rows of a changelog to the new folder ``target`` and return them.
+
+    Readers switch to ``target`` as the base table; the batch folders it
+    folded in can then be archived by whoever owns them.
+    """
+    latest = read_latest(spark, path, keys, schema_ddl)
+    latest.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -95,3 +95,15 @@ def test_corpus_harvest_matches_full_harvest(spark, sf001):
     got = sj.streaming_corpus_harvest(spark, root, state_dir=state)
     want = W.harvest_corpus_full(spark, sf001)
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
+
+
+def test_compaction_keeps_the_current_rows(spark, sf001):
+    from errata.streaming.sinks import compact
+    root, held = _stream_dir(sf001, 2)
+    state = tempfile.mkdtemp(prefix="errata-state-", dir="/tmp")
+    sj.streaming_label_counts(spark, root, state_dir=state)
+    _release(root, held)
+    current = sj.streaming_label_counts(spark, root, state_dir=state)
+    folded = compact(spark, f"{state}/table", ["target_err"], "target_err string, count bigint",
+                     f"{state}/compacted")
+    assert rows_of(folded.toPandas()) == rows_of(current.toPandas())
