@@ -54,8 +54,14 @@ def project_clean(df: DataFrame) -> DataFrame:
     return df.select(*PAIR_COLUMNS)
 
 
-def assemble_dataset(repaired: DataFrame, clean: DataFrame) -> DataFrame:
-    """Corrupted rows with their injected text, plus the clean rows; nothing deduplicated."""
+def assemble_dataset(repaired: DataFrame, clean: DataFrame, drop_blank: bool = False) -> DataFrame:
+    """Corrupted rows with their injected text, plus the clean rows; nothing deduplicated.
+
+    Rows still blank after repair enter with ``mt_de = ""`` and their error
+    label unless ``drop_blank`` leaves them out.
+    """
+    if drop_blank:
+        repaired = filled_rows(repaired)
     return promote_injected(repaired).unionByName(project_clean(clean))
 
 

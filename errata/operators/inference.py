@@ -185,3 +185,28 @@ class ReplayModel:
 
 REPLAY_POLICY = RetryPolicy(wait=False)
 
+
+class ResumeModel:
+    """A live model behind the call log: finished requests are not sent again.
+
+    A request whose recorded attempts include an ok reply gets that reply; one
+    that was rejected stays rejected; every other request (never sent,
+    stopped early, or out of attempts in an earlier run) goes to ``model``.
+    """
+
+    def __init__(self, model):
+        self.model = model
+
+    def client(self):
+        live = self.model.client()
+
+        def answer(request: dict) -> str:
+            recorded = request.get("recorded") or []
+            for rec in recorded:
+                if rec["status"] == "ok":
+                    return rec["reply"] or ""
+            if any(rec["status"] == "bad_request" for rec in recorded):
+                raise PermanentModelError("rejected in an earlier run")
+            return live(request)
+        return answer
+

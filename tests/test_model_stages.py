@@ -143,3 +143,28 @@ def test_until_filled_never_grows_the_blank_set(spark, sf001):
     still = (out.passes_used.isna()).sum()
     assert still <= first
     assert ((out.passes_used == 0) | out.passes_used.isna() | (out.passes_used >= 1)).all()
+
+
+def test_resume_sends_only_unfinished_requests(spark, rows):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counting(doubles.DoubleModel):
+        def client(self):
+            inner = super().client()
+
+            def answer(req):
+                calls.add(1)
+                return inner(req)
+            return answer
+
+    # A made-up earlier run: row 1 answered, row 2 rejected, row 3 stopped early.
+    recorded = spark.createDataFrame(
+        [("1", [("ok", "gespeichert")]), ("2", [("bad_request", None)]), ("3", [("timeout", None)])],
+        "rid string, recorded array<struct<status string, reply string>>")
+    subset = rows.where(F.col("rid").isin("1", "2", "3", "4"))
+    out = {r.rid: r for r in inj.inject_errors(subset, inf.ResumeModel(Counting()), recorded=recorded,
+                                               policy=NO_WAIT).collect()}
+    assert out["1"].mt_de_injected == "gespeichert" and out["1"].attempts == 1
+    assert out["2"].status == "failed"
+    assert out["3"].mt_de_injected.startswith("[") and out["4"].mt_de_injected.startswith("[")
+    assert calls.value == 2
