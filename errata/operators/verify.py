@@ -42,8 +42,11 @@ def negations(ws: Column) -> Column:
 
 def error_signals(df: DataFrame) -> DataFrame:
     """Add ``detected`` (signals that fired) and ``verdict`` for injected rows."""
-    mt, inj, src = F.col("mt_de"), F.col("mt_de_injected"), F.col("src_en")
-    mt_w, inj_w, src_w = words(mt), words(inj), words(src)
+    mt, inj = F.col("mt_de"), F.col("mt_de_injected")
+    # Word arrays are bound to columns first: the lambdas below read them once
+    # per element, and an expression there would be re-evaluated each time.
+    df = df.withColumns({"_mt_w": words(mt), "_inj_w": words(inj), "_src_w": words(F.col("src_en"))})
+    mt_w, inj_w, src_w = F.col("_mt_w"), F.col("_inj_w"), F.col("_src_w")
     names = F.filter(F.slice(src_w, 2, 1_000_000),
                      lambda w: w.rlike(r"^\p{Lu}") & F.array_contains(mt_w, w))
     num = numbers(mt) != numbers(inj)
@@ -62,4 +65,4 @@ def error_signals(df: DataFrame) -> DataFrame:
                .when(F.array_contains(detected, F.col("target_err")), "mixed")
                .when(F.size(detected) == 0, "undetected")
                .otherwise("wrong_type"))
-    return df.withColumns({"detected": detected, "verdict": verdict})
+    return df.withColumns({"detected": detected, "verdict": verdict}).drop("_mt_w", "_inj_w", "_src_w")

@@ -266,7 +266,11 @@ FROM segments GROUP BY target_err
 # --- near-duplicate leakage -----------------------------------------------------
 
 def word_shingles(words: F.Column) -> F.Column:
-    """Distinct word trigrams of a word array; under three words, the words as one shingle."""
+    """Distinct word trigrams of a word array; under three words, the words as one shingle.
+
+    ``words`` should be a column reference: the lambda reads it once per
+    trigram, and an expression there would be evaluated again each time.
+    """
     n = F.size(words)
     trigrams = F.transform(F.sequence(F.lit(0), n - 3),
                            lambda i: F.array_join(F.slice(words, i + 1, 3), " "))
@@ -324,8 +328,9 @@ def near_duplicate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         "rid", "src_en", F.coalesce(F.col("_held"), F.lit(False)).alias("_held"),
         F.array_join(split_ws(F.lower(F.col("src_en"))), " ").alias("_sig"))
     tagged = b.store.save("near_duplicate_tagged", tagged)
-    sets = tagged.select("_sig", "_held").distinct().withColumn(
-        "_sh", word_shingles(F.split(F.col("_sig"), " ")))
+    sets = (tagged.select("_sig", "_held").distinct()
+            .withColumn("_words", F.split(F.col("_sig"), " "))
+            .select("_sig", "_held", word_shingles(F.col("_words")).alias("_sh")))
     sets = b.store.save("near_duplicate_sets", sets)
     flagged = near_duplicate_keys(sets.where(~F.col("_held")), sets.where(F.col("_held")))
     train = tagged.where(~F.col("_held"))
