@@ -278,7 +278,13 @@ def word_shingles(words: F.Column) -> F.Column:
 
 
 def near_duplicate_keys(left: DataFrame, right: DataFrame, num: int = 9, den: int = 10) -> DataFrame:
-    """Keys of ``left`` whose shingle set has Jaccard >= num/den with some ``right`` set.
+    """Keys of ``left`` whose shingle set has Jaccard >= num/den with some ``right`` set."""
+    return near_duplicate_pairs_of(left, right, num, den).select(F.col("_l").alias("_sig")).distinct()
+
+
+def near_duplicate_pairs_of(left: DataFrame, right: DataFrame, num: int = 9,
+                            den: int = 10) -> DataFrame:
+    """Pairs ``(_l, _r, similarity)`` of left and right sets with Jaccard >= num/den.
 
     Both inputs are ``(_sig, _sh)``: one row per distinct shingle set.  This
     is an exact set-similarity join by prefix filtering: shingles are ordered
@@ -312,16 +318,12 @@ def near_duplicate_keys(left: DataFrame, right: DataFrame, num: int = 9, den: in
     scored = pairs.join(lsets, "_l").join(rsets, "_r")
     inter = F.size(F.array_intersect("_lsh", "_rsh"))
     union = F.size("_lsh") + F.size("_rsh") - inter
-    return scored.where(inter * den >= union * num).select(F.col("_l").alias("_sig")).distinct()
-
+    return scored.where(inter * den >= union * num).select(
+        "_l", "_r", (inter / union).alias("similarity"))
 
-def near_duplicate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows whose source nearly matches a held-out source (word-trigram Jaccard >= 0.9).
 
-    The final dataset is tagged once with the held-out flag and a signature
-    (the lower-cased words); the similarity join runs on distinct signatures
-    only, so a sentence repeated thousands of times is compared once.
-    """
+def _tagged_sentences(spark: SparkSession, data_dir: str):
+    """Final rows tagged with the held-out flag and a word signature, and the distinct signatures."""
     b = LogBuild(spark, data_dir, materialize=False)
     rows = b.final.where(F.col("src_en").isNotNull())
     tagged = lookup(rows, b.ids.withColumn("_held", F.lit(True)), "rid").select(
@@ -331,8 +333,37 @@ def near_duplicate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = (tagged.select("_sig", "_held").distinct()
             .withColumn("_words", F.split(F.col("_sig"), " "))
             .select("_sig", "_held", word_shingles(F.col("_words")).alias("_sh")))
-    sets = b.store.save("near_duplicate_sets", sets)
+    return tagged, b.store.save("near_duplicate_sets", sets)
+
+
+def near_duplicate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows whose source nearly matches a held-out source (word-trigram Jaccard >= 0.9).
+
+    The final dataset is tagged once with the held-out flag and a signature
+    (the lower-cased words); the similarity join runs on distinct signatures
+    only, so a sentence repeated thousands of times is compared once.
+    """
+    tagged, sets = _tagged_sentences(spark, data_dir)
     flagged = near_duplicate_keys(sets.where(~F.col("_held")), sets.where(F.col("_held")))
     train = tagged.where(~F.col("_held"))
     out = lookup(train, flagged.withColumn("_hit", F.lit(True)), "_sig")
     return out.select("rid", "src_en", F.coalesce(F.col("_hit"), F.lit(False)).alias("near_dup"))
+
+
+def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training sentence with each held-out sentence it nearly matches (Jaccard >= 0.9).
+
+    One row per pair of distinct word signatures, with the similarity, how
+    many training and held-out rows carry each side, and one example
+    sentence of each: repeated rows are counted, not paired.
+    """
+    tagged, sets = _tagged_sentences(spark, data_dir)
+    pairs = near_duplicate_pairs_of(sets.where(~F.col("_held")), sets.where(F.col("_held")))
+    per_sig = tagged.groupBy("_sig", "_held").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("src_en").alias("_example"))
+    left = per_sig.where(~F.col("_held")).select(
+        F.col("_sig").alias("_l"), F.col("_n").alias("train_rows"), F.col("_example").alias("train_src"))
+    right = per_sig.where(F.col("_held")).select(
+        F.col("_sig").alias("_r"), F.col("_n").alias("heldout_rows"), F.col("_example").alias("heldout_src"))
+    out = pairs.join(left, "_l").join(right, "_r")
+    return out.select("train_src", "heldout_src", "similarity", "train_rows", "heldout_rows")

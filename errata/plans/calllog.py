@@ -271,3 +271,55 @@ SELECT label, count(*) AS n_rows, count(error_obviousness) AS n_rated,
        avg(adequacy_deviation) AS mean_adequacy
 FROM ann GROUP BY label
 """, _ANNOTATIONS_CTE)
+
+
+def call_cost_by_run_and_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, calls, output tokens, failure share and mean latency per run and task."""
+    out = _calls(spark, data_dir).groupBy("run_id", "task").agg(
+        F.count_distinct(F.struct("rid", "pass")).alias("n_requests"),
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(F.col("status") == "ok").alias("n_ok"),
+        F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("bigint").alias("output_tokens"),
+        F.avg("latency_ms").alias("mean_latency_ms"))
+    return out.withColumn("failure_share", (F.col("n_calls") - F.col("n_ok")) / F.col("n_calls"))
+
+
+CALL_COST_BY_RUN_AND_TASK_SQL = CALLS_CTE + """
+SELECT run_id, task, count(DISTINCT (coalesce(rid, chr(0)), rid IS NULL, pass)) AS n_requests,
+       count(*) AS n_calls, count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       coalesce(sum(output_tokens), 0) AS output_tokens, avg(latency_ms) AS mean_latency_ms,
+       (count(*) - count(*) FILTER (WHERE status = 'ok')) / count(*) AS failure_share
+FROM calls GROUP BY run_id, task
+"""
+
+#: Severity at or above which a rating calls the error harmful, and at or below which harmless.
+SEVERE_AT, MILD_AT = 4, 2
+
+
+def judge_agreement_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the judge's severity disagrees with the label, per label.
+
+    A clean row (``NOT``) rated severe, or a corrupted row rated mild, is a
+    disagreement: either the label or the injected error is suspect.
+    """
+    ann = _annotations(spark, data_dir).where(F.col("error_severity").isNotNull())
+    sev = F.col("error_severity")
+    disagree = F.when(F.col("label") == "NOT", sev >= SEVERE_AT).otherwise(sev <= MILD_AT)
+    out = ann.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_rated"),
+        F.count_if(sev >= SEVERE_AT).alias("n_severe"),
+        F.count_if(sev <= MILD_AT).alias("n_mild"),
+        F.count_if(disagree).alias("n_disagree"))
+    return out.withColumn("disagree_share", F.col("n_disagree") / F.col("n_rated"))
+
+
+JUDGE_AGREEMENT_BY_LABEL_SQL = with_build(f"""
+SELECT label, count(*) AS n_rated,
+       count(*) FILTER (WHERE error_severity >= {SEVERE_AT}) AS n_severe,
+       count(*) FILTER (WHERE error_severity <= {MILD_AT}) AS n_mild,
+       count(*) FILTER (WHERE CASE WHEN label = 'NOT' THEN error_severity >= {SEVERE_AT}
+                                   ELSE error_severity <= {MILD_AT} END) AS n_disagree,
+       count(*) FILTER (WHERE CASE WHEN label = 'NOT' THEN error_severity >= {SEVERE_AT}
+                                   ELSE error_severity <= {MILD_AT} END) / count(*) AS disagree_share
+FROM ann WHERE error_severity IS NOT NULL GROUP BY label
+""", _ANNOTATIONS_CTE)

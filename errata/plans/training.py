@@ -18,7 +18,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from errata.functions.joins import lookup
@@ -451,3 +451,12 @@ def verify_injected_error_type(spark: SparkSession, data_dir: str) -> DataFrame:
     r = LogBuild(spark, data_dir, materialize=False).repaired
     return error_signals(r).select("rid", "target_err", "mt_de", "mt_de_injected", "detected",
                                    "verdict")
+
+
+def verification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaired rows per requested error type and verification verdict, with their share."""
+    checked = verify_injected_error_type(spark, data_dir)
+    counts = checked.groupBy("target_err", "verdict").agg(F.count(F.lit(1)).alias("n_rows"))
+    # The window runs over the aggregated counts: a few verdicts per label.
+    total = F.sum("n_rows").over(Window.partitionBy("target_err"))
+    return counts.select("target_err", "verdict", "n_rows", (F.col("n_rows") / total).alias("share"))

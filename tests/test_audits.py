@@ -93,3 +93,30 @@ def test_near_duplicates_match_brute_force(spark, data_root, scale):
             assert row.near_dup, (row.src_en, j)
         elif j < 0.7:
             assert not row.near_dup, (row.src_en, j)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_near_duplicate_pairs_match_brute_force(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    b = tr.LogBuild(spark, data_dir)
+    train = b.train.toPandas()
+    held = b.heldout.toPandas()
+    train, held = train[train.src_en.notna()], held[held.src_en.notna()]
+
+    def sig(s):
+        return " ".join(w for w in re.split(f"[{re.escape(WS)}]+", s.lower()) if w)
+
+    tsig = train.src_en.map(sig).value_counts()
+    hsig = held.src_en.map(sig).value_counts()
+    want = set()
+    for a, na in tsig.items():
+        sa = _shingles(a)
+        for h, nh in hsig.items():
+            sh = _shingles(h)
+            j = len(sa & sh) / len(sa | sh)
+            if j >= 0.9:
+                want.add((a, h, round(j, 9), na, nh))
+    got = au.near_duplicate_pairs(spark, data_dir).toPandas()
+    have = {(sig(r.train_src), sig(r.heldout_src), round(r.similarity, 9), r.train_rows, r.heldout_rows)
+            for r in got.itertuples()}
+    assert have == want

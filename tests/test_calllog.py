@@ -19,6 +19,8 @@ CASES = [
     ("annotations_from_log", cl.annotations_from_log, cl.ANNOTATIONS_FROM_LOG_SQL),
     ("rating_distribution", cl.rating_distribution, cl.RATING_DISTRIBUTION_SQL),
     ("rating_summary_by_label", cl.rating_summary_by_label, cl.RATING_SUMMARY_BY_LABEL_SQL),
+    ("call_cost_by_run_and_task", cl.call_cost_by_run_and_task, cl.CALL_COST_BY_RUN_AND_TASK_SQL),
+    ("judge_agreement_by_label", cl.judge_agreement_by_label, cl.JUDGE_AGREEMENT_BY_LABEL_SQL),
 ]
 
 

@@ -25,3 +25,10 @@ def test_verdicts(spark):
     assert got["6"][0] == "unchanged"
     assert got["7"] == ("wrong_type", ["SEN"])
     assert got["8"][0] == "blank"
+
+
+def test_summary_shares_add_up(spark, sf001):
+    from errata.plans import training as tr
+    out = tr.verification_summary(spark, sf001).toPandas()
+    assert (out.groupby("target_err").share.sum().round(9) == 1.0).all()
+    assert out.n_rows.sum() == tr.LogBuild(spark, sf001, materialize=False).repaired.count()
