@@ -118,27 +118,43 @@ LINK_DDL = "listing_url string, site string, idx int, title string, url string"
 BODY_DDL = "url string, site string, text string"
 
 
+FETCH_DDL = "url string, page_id bigint, fetched_at timestamp"
+
+
 def streaming_corpus_harvest(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                              trigger_once: bool = True) -> DataFrame:
     """Keep the full corpus current as fetches arrive.
 
-    The stream keeps, per URL, its latest usable fetch (a later failed fetch
-    never replaces a good one; a late-arriving older fetch does not win).  Each
-    micro-batch re-parses only URLs whose usable fetch changed: listing pages
-    upsert their link rows by listing URL, article pages upsert their body by
-    URL.  The corpus is the latest links joined with the latest bodies.
+    Per URL, the latest usable fetch wins (a later failed fetch never replaces
+    a good one; a late-arriving older fetch does not win).  The state is a
+    small changelog of ``(url, page_id, fetched_at)``, not the pages: each
+    micro-batch compares its own best fetch per URL with the state as it was
+    before the batch, re-parses only the URLs whose fetch is newer (HTML
+    comes from the batch itself), and upserts link rows by listing URL and
+    bodies by URL.  The corpus is the latest links joined with the latest
+    bodies.
     """
     state_dir = state_dir or work_dir(spark, "stream-corpus")
     profiles = load(spark, data_dir, "site_profiles")
     pages = load_stream(spark, data_dir, "web_pages").where(
         (F.col("http_status") == 200) & F.col("html").isNotNull())
-    best = pages.groupBy("url").agg(F.max_by(F.struct("page_id", "fetched_at", "html"),
-                                             F.struct("fetched_at", "page_id")).alias("_b"))
+    fetches_path = f"{state_dir}/fetches"
     links_path, bodies_path = f"{state_dir}/links", f"{state_dir}/bodies"
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        changed = df.select("url", "_b.page_id", "_b.html").persist()
-        listings = web.all_listing_pages(profiles, changed)
+        best = df.groupBy("url").agg(F.max_by(F.struct("page_id", "fetched_at", "html"),
+                                              F.struct("fetched_at", "page_id")).alias("_b"))
+        best = best.select("url", "_b.page_id", "_b.fetched_at", "_b.html")
+        # The state before this batch, so that a replayed batch decides alike.
+        known = read_latest(spark, fetches_path, ["url"], FETCH_DDL,
+                            version=("fetched_at", "page_id"), before_batch=batch_id).select(
+            "url", F.struct("fetched_at", "page_id").alias("_known"))
+        newer = (best.join(known, "url", "left")
+                 .where(F.col("_known").isNull()
+                        | (F.struct("fetched_at", "page_id") > F.col("_known")))
+                 .drop("_known").persist())
+        write_batch(newer.select("url", "page_id", "fetched_at"), fetches_path, batch_id)
+        listings = web.all_listing_pages(profiles, newer)
         links = web.links_from_listings(listings).select(
             "listing_url", "site", "idx", "title", "url")
         # Listing pages whose new fetch has no links still replace their old rows.
@@ -148,14 +164,14 @@ def streaming_corpus_harvest(spark: SparkSession, data_dir: str, state_dir: str
                                  F.lit(None).cast("string").alias("url"))
         write_batch(links.unionByName(marker), links_path, batch_id)
         prof = web.with_profile_host(profiles)
-        hosted = changed.withColumn("_host", web.host_of("url"))
+        hosted = newer.withColumn("_host", web.host_of("url"))
         targets = hosted.join(prof, hosted["_host"] == prof["_prefix_host"]).where(
             F.col("url").startswith(F.col("link_prefix")))
         bodies = web.extract_bodies(targets.select("url", "site", "html", "body_selector"))
         write_batch(bodies.select("url", "site", "text"), bodies_path, batch_id)
-        changed.unpersist()
+        newer.unpersist()
 
-    _run(best.writeStream.outputMode("update").foreachBatch(upsert), state_dir, trigger_once)
+    _run(pages.writeStream.foreachBatch(upsert), state_dir, trigger_once)
     return corpus_view(spark, links_path, bodies_path)
 
 

@@ -60,9 +60,15 @@ def read_all(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema_ddl: str,
-                version: Sequence[str] = (BATCH_COL,)) -> DataFrame:
-    """The current row per key: the one with the greatest ``version`` columns."""
+                version: Sequence[str] = (BATCH_COL,), before_batch: int | None = None) -> DataFrame:
+    """The current row per key: the one with the greatest ``version`` columns.
+
+    With ``before_batch``, only batches before it count (the table as it was
+    when that batch started).
+    """
     rows = read_all(spark, path, schema_ddl + f", {BATCH_COL} bigint, attempt string")
+    if before_batch is not None:
+        rows = rows.where(F.col(BATCH_COL) < before_batch)
     values = [c for c in rows.columns if c not in keys and c not in (BATCH_COL, "attempt")]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(*version)).alias("_row"))
