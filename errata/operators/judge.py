@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from errata.functions.ratings import RATING_COLUMNS, parse_ratings
 from errata.functions.text import is_blank
+from errata.operators.dataset import cap_rows
 from errata.operators.inference import (REQUEST_COL, RetryPolicy, apply_model, messages,
                                         request_column)
 from errata.operators.inject import with_recorded
@@ -85,14 +86,20 @@ def judge_translations(rows: DataFrame, model, recorded: DataFrame | None = None
 
 def annotate(rows: DataFrame, model, bt_recorded: DataFrame | None = None,
              judge_recorded: DataFrame | None = None, policy: RetryPolicy = RetryPolicy(),
-             partitions: int | None = None, run_id: str = "", key: str = "rid") -> DataFrame:
+             partitions: int | None = None, run_id: str = "", key: str = "rid",
+             row_limit: int = 0, order_by=None) -> DataFrame:
     """Back-translate then rate every row; one output row per input row.
 
+    ``row_limit > 0`` first keeps the first rows by ``order_by`` (for a trial
+    run before paying for every row); 0 or less keeps all of them.
+
     Outcomes: both calls succeed and parse (text and ratings); the reply does
     not parse (text, null ratings); back-translation or judge fails (``""``,
     null ratings).  Columns: src_en, mt_de, bt_en, label, the five ratings,
     status, then any other input column.
     """
+    if row_limit > 0:
+        rows = cap_rows(rows, row_limit, order_by or (F.col(key).asc_nulls_last(),))
     bt = backtranslate(rows, model, bt_recorded, policy, partitions, run_id, key)
     bt = bt.withColumnRenamed("status", "_bt_status")
     judged = judge_translations(bt, model, judge_recorded, policy, None, run_id, key)

@@ -134,26 +134,41 @@ def judge_translations(spark: SparkSession, data_dir: str) -> DataFrame:
                          "status")
 
 
-def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inject, repair blanks once, assemble with clean rows and block held-out ids.
-
-    Each model stage is stored before anything branches on it; the number of
-    model calls is counted while the stages are written.
+def build_training_split(store: StageStore, to_inject: DataFrame, clean: DataFrame,
+                         ids: DataFrame, model, policy=None,
+                         inject_recorded: DataFrame | None = None,
+                         repair_recorded: DataFrame | None = None,
+                         drop_blank: bool = False) -> DataFrame:
+    """Inject, repair blanks once, assemble with clean rows and remove held-out ids.
+
+    Each model stage is stored under ``store`` before anything branches on it
+    (``model_injected``, ``model_repaired``), as are the final dataset and the
+    training split; calls and requests are counted while the model stages are
+    written (``store.metrics``).  Every stage is also written as headed TSV.
     """
-    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
-    injected = _injected(b, r)
-    repaired = b.store.save(
-        "model_repaired",
-        inj.reinject_blanks(injected, r.model, recorded=r.recorded("reinject", 2),
-                            policy=REPLAY_POLICY),
-        metrics={"calls": F.sum("attempts"), "requests": F.count_if(F.col("attempts") > 0)})
-    final = b.store.save("model_final", ds.assemble_dataset(repaired, b.clean))
-    train = b.store.save("model_train", ds.block_ids(final, b.ids))
+    kwargs = {"policy": policy} if policy is not None else {}
+    counted = {"rows": F.count(F.lit(1)), "calls": F.sum("attempts"),
+               "requests": F.count_if(F.col("attempts") > 0)}
+    injected = store.save("model_injected",
+                          inj.inject_errors(to_inject, model, recorded=inject_recorded, **kwargs),
+                          metrics=counted)
+    repaired = store.save("model_repaired",
+                          inj.reinject_blanks(injected, model, recorded=repair_recorded, **kwargs),
+                          metrics=counted)
+    final = store.save("model_final", ds.assemble_dataset(repaired, clean, drop_blank))
+    train = store.save("model_train", ds.block_ids(final, ids))
     for name in ("model_injected", "model_repaired", "model_final", "model_train"):
-        b.store.export_tsv(name)
+        store.export_tsv(name)
     return train
 
 
+def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training split built with the model stages, replaying the stored call log."""
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
+    return build_training_split(b.store, b.to_inject, b.clean, b.ids, r.model, REPLAY_POLICY,
+                                r.recorded("inject", 1), r.recorded("reinject", 2))
+
+
 def annotate_translations(spark: SparkSession, data_dir: str, input_path: str,
                           names: tuple[str, ...] = ("src_en", "mt_de", "label"),
                           row_limit: int = 0, order_by=None, key: str | None = "rid") -> DataFrame:
@@ -170,11 +185,9 @@ def annotate_translations(spark: SparkSession, data_dir: str, input_path: str,
     if key is None or key not in rows.columns:
         key = "_row_key"
         rows = rows.withColumn(key, F.sha2(F.concat_ws("\x1f", "src_en", "mt_de", "label"), 256))
-    if row_limit > 0:
-        rows = ds.cap_rows(rows, row_limit, order_by or (F.col(key).asc_nulls_last(),))
     r = Replay(spark, data_dir)
     judged = jdg.annotate(rows, r.model, r.recorded("backtranslate", 1), r.recorded("judge", 1),
-                          REPLAY_POLICY, key=key)
+                          REPLAY_POLICY, key=key, row_limit=row_limit, order_by=order_by)
     store = StageStore(spark, work_dir(spark, "annotate_translations"))
     saved = store.save("judged", judged)
     store.export_tsv("judged", saved)

@@ -168,3 +168,22 @@ def test_resume_sends_only_unfinished_requests(spark, rows):
     assert out["2"].status == "failed"
     assert out["3"].mt_de_injected.startswith("[") and out["4"].mt_de_injected.startswith("[")
     assert calls.value == 2
+
+
+def test_training_split_operator_with_a_live_model(spark, rows):
+    store = StageStore(spark, work_dir(spark, "test-split"))
+    clean = spark.createDataFrame([("500", "Clean.", "Sauber.", "NOT")], SCHEMA)
+    ids = spark.createDataFrame([("3",), ("500",)], "rid string")
+    train = ms.build_training_split(store, rows, clean, ids, doubles.DoubleModel(), NO_WAIT)
+    got = {r.rid: r for r in train.collect()}
+    assert "3" not in got and "500" not in got and len(got) == rows.count() - 1
+    assert got["1"].mt_de == f"[{got['1'].target_err}] Quelle 1 hier ist."
+    calls = store.metrics("model_injected")["calls"] + store.metrics("model_repaired")["calls"]
+    assert calls > rows.count() - 2
+
+
+def test_annotate_row_limit_keeps_first_rows(spark, rows):
+    data = rows.withColumnRenamed("target_err", "label")
+    out = jdg.annotate(data, doubles.DoubleModel(), policy=NO_WAIT, row_limit=5,
+                       order_by=(F.col("rid").asc(),))
+    assert sorted(r.rid for r in out.collect()) == sorted(r.rid for r in data.orderBy("rid").limit(5).collect())
