@@ -33,6 +33,9 @@ class Replay:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.calls = dedupe_calls(load(spark, data_dir, "model_calls"))
         self.model = ReplayModel()
+        # Concurrency of the model stages: one request at a time per task
+        # slot, as a live run would set it for its endpoint.
+        self.partitions = spark.sparkContext.defaultParallelism
 
     def recorded(self, task: str, pass_no: int) -> DataFrame:
         return recorded_attempts(self.calls, task, pass_no)
@@ -55,7 +58,8 @@ def apply_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, rec = inj.with_recorded(b.to_inject, r.recorded("inject", 1))
     req = request_column(F.col("rid"), "inject", 1, inj.injection_messages(),
                          inj.INJECT_TEMPERATURE, inj.INJECT_MAX_TOKENS, recorded=rec)
-    out = apply_model(rows.withColumn(REQUEST_COL, req), r.model, policy=REPLAY_POLICY)
+    out = apply_model(rows.withColumn(REQUEST_COL, req), r.model, policy=REPLAY_POLICY,
+                      partitions=r.partitions)
     return out.select(*PAIR_COLUMNS, "reply", "status", "attempts")
 
 
@@ -63,7 +67,7 @@ def _injected(b: LogBuild, r: Replay) -> DataFrame:
     return b.store.save(
         "model_injected",
         inj.inject_errors(b.to_inject, r.model, recorded=r.recorded("inject", 1),
-                          policy=REPLAY_POLICY),
+                          policy=REPLAY_POLICY, partitions=r.partitions),
         metrics={"rows": F.count(F.lit(1)), "calls": F.sum("attempts"),
                  "requests": F.count_if(F.col("attempts") > 0)})
 
@@ -82,13 +86,15 @@ def reinject_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = b.store.save(
         "model_repaired",
         inj.reinject_blanks(b.store.save("injected", b.injected), r.model,
-                            recorded=r.recorded("reinject", 2), policy=REPLAY_POLICY))
+                            recorded=r.recorded("reinject", 2), policy=REPLAY_POLICY,
+                            partitions=r.partitions))
     b.store.export_tsv("model_repaired", repaired)
     return repaired
 
 
 def reinject_until_filled_rounds(store: StageStore, injected: DataFrame, model,
-                                 recorded_for_pass, rounds: int = 3, policy=REPLAY_POLICY) -> DataFrame:
+                                 recorded_for_pass, rounds: int = 3, policy=REPLAY_POLICY,
+                                 partitions: int | None = None) -> DataFrame:
     """Repair rounds 1..``rounds``; each round sends only rows still blank and is stored.
 
     ``passes_used`` is 0 for rows filled before repair, the round that filled
@@ -102,7 +108,7 @@ def reinject_until_filled_rounds(store: StageStore, injected: DataFrame, model,
         if pending.isEmpty():
             break
         sent = inj.inject_errors(pending.select(*cols), model, "reinject", p + 1,
-                                 recorded_for_pass(p + 1), policy)
+                                 recorded_for_pass(p + 1), policy, partitions)
         sent = sent.select(*cols, F.when(~is_blank("mt_de_injected"), F.lit(p)).alias("passes_used"))
         done = state.where(F.col("passes_used").isNotNull())
         state = store.save(f"round{p}", done.unionByName(sent))
@@ -113,13 +119,15 @@ def reinject_until_filled(spark: SparkSession, data_dir: str, rounds: int = 3) -
     """Repeat the repair pass until no row is blank or ``rounds`` rounds have run."""
     b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     return reinject_until_filled_rounds(b.store, b.injected, r.model,
-                                        lambda p: r.recorded("reinject", p), rounds)
+                                        lambda p: r.recorded("reinject", p), rounds,
+                                        partitions=r.partitions)
 
 
 def backtranslate(spark: SparkSession, data_dir: str) -> DataFrame:
     """English back-translation of every row of the final dataset."""
     b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
-    out = jdg.backtranslate(b.final, r.model, r.recorded("backtranslate", 1), REPLAY_POLICY)
+    out = jdg.backtranslate(b.final, r.model, r.recorded("backtranslate", 1), REPLAY_POLICY,
+                            partitions=r.partitions)
     return b.store.save("model_backtranslated", out)
 
 
@@ -127,7 +135,8 @@ def judge_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five ratings for every back-translated row of the final dataset."""
     b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     bt = backtranslate(spark, data_dir)
-    judged = jdg.judge_translations(bt, r.model, r.recorded("judge", 1), REPLAY_POLICY)
+    judged = jdg.judge_translations(bt, r.model, r.recorded("judge", 1), REPLAY_POLICY,
+                                    partitions=r.partitions)
     return judged.select("rid", "src_en", "mt_de", "bt_en", "target_err",
                          *[c for c in judged.columns if c.startswith(("error_", "localization_",
                                                                       "contextual_", "adequacy_"))],
@@ -138,7 +147,7 @@ def build_training_split(store: StageStore, to_inject: DataFrame, clean: DataFra
                          ids: DataFrame, model, policy=None,
                          inject_recorded: DataFrame | None = None,
                          repair_recorded: DataFrame | None = None,
-                         drop_blank: bool = False) -> DataFrame:
+                         drop_blank: bool = False, partitions: int | None = None) -> DataFrame:
     """Inject, repair blanks once, assemble with clean rows and remove held-out ids.
 
     Each model stage is stored under ``store`` before anything branches on it
@@ -147,6 +156,7 @@ def build_training_split(store: StageStore, to_inject: DataFrame, clean: DataFra
     written (``store.metrics``).  Every stage is also written as headed TSV.
     """
     kwargs = {"policy": policy} if policy is not None else {}
+    kwargs["partitions"] = partitions
     counted = {"rows": F.count(F.lit(1)), "calls": F.sum("attempts"),
                "requests": F.count_if(F.col("attempts") > 0)}
     injected = store.save("model_injected",
@@ -166,7 +176,8 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training split built with the model stages, replaying the stored call log."""
     b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
     return build_training_split(b.store, b.to_inject, b.clean, b.ids, r.model, REPLAY_POLICY,
-                                r.recorded("inject", 1), r.recorded("reinject", 2))
+                                r.recorded("inject", 1), r.recorded("reinject", 2),
+                                partitions=r.partitions)
 
 
 def annotate_translations(spark: SparkSession, data_dir: str, input_path: str,
@@ -187,7 +198,8 @@ def annotate_translations(spark: SparkSession, data_dir: str, input_path: str,
         rows = rows.withColumn(key, F.sha2(F.concat_ws("\x1f", "src_en", "mt_de", "label"), 256))
     r = Replay(spark, data_dir)
     judged = jdg.annotate(rows, r.model, r.recorded("backtranslate", 1), r.recorded("judge", 1),
-                          REPLAY_POLICY, key=key, row_limit=row_limit, order_by=order_by)
+                          REPLAY_POLICY, partitions=r.partitions, key=key, row_limit=row_limit,
+                          order_by=order_by)
     store = StageStore(spark, work_dir(spark, "annotate_translations"))
     saved = store.save("judged", judged)
     store.export_tsv("judged", saved)
