@@ -100,9 +100,9 @@ def test_native_operators_stay_in_the_jvm(spark):
 def test_request_resolution_does_not_depend_on_partitioning(spark, sf001):
     from errata.sources.tables import load
     calls = load(spark, sf001, "model_calls")
-    one = log_ops.final_reply_per_request(calls.repartition(1))
-    many = log_ops.final_reply_per_request(calls.repartition(13, "status"))
-    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    one = log_ops.final_reply_per_request(calls.repartition(1)).collect()
+    many = log_ops.final_reply_per_request(calls.repartition(13, "status")).collect()
+    assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
 
 
 def test_injections_do_not_depend_on_partitioning(spark, sf001):
@@ -110,7 +110,7 @@ def test_injections_do_not_depend_on_partitioning(spark, sf001):
     calls = load(spark, sf001, "model_calls")
     segs = load(spark, sf001, "segments")
     requests = log_ops.resolve_requests(log_ops.dedupe_calls(calls))
-    a = log_ops.injections_from_log(ds.to_inject_rows(segs.repartition(1)), requests)
+    a = log_ops.injections_from_log(ds.to_inject_rows(segs.repartition(1)), requests).collect()
     b = log_ops.injections_from_log(ds.to_inject_rows(segs.repartition(11)),
                                     log_ops.resolve_requests(log_ops.dedupe_calls(calls.repartition(5))))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b.collect()), key=repr)
