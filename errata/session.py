@@ -56,6 +56,9 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an object-store or HDFS folder)")
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint writes under the context's folder; use the same one.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
