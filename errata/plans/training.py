@@ -119,7 +119,7 @@ class LogBuild:
         retried = log_ops.repair_from_log(ds.blank_rows(self.injected), self.requests,
                                           with_status=True).withColumn("was_blank", F.lit(True))
         return self._stage("repaired", ds.merge_repaired(kept, retried),
-                               metrics=_counts("mt_de_injected"))
+                           metrics=_counts("mt_de_injected"))
 
     @property
     def repaired(self) -> DataFrame:
@@ -135,7 +135,7 @@ class LogBuild:
     @cached_property
     def train(self) -> DataFrame:
         return self._stage("train", ds.block_ids(self.final, self.ids),
-                               metrics=_counts("mt_de"))
+                           metrics=_counts("mt_de"))
 
     @property
     def heldout(self) -> DataFrame:
@@ -153,6 +153,9 @@ class LogBuild:
 
     def stage_counts(self) -> DataFrame:
         """Rows in and out of each stage, taken while the stages were written."""
+        if not self.materialize:
+            raise ValueError("stage counts are observed while stages are stored; "
+                             "use LogBuild(..., materialize=True)")
         self.run(export_tsv=False)
         m = {k: self.store.metrics(k) for k in ("split", "injected", "repaired", "final", "train")}
         rows = [
