@@ -18,8 +18,9 @@ from errata.operators import dataset as ds
 from errata.operators import inject as inj
 from errata.operators import judge as jdg
 from errata.operators.calls import dedupe_calls
-from errata.operators.inference import (REPLAY_POLICY, REQUEST_COL, ReplayModel, apply_model,
-                                        recorded_attempts, request_column)
+from errata.operators.inference import (REPLAY_POLICY, REQUEST_COL, ReplayModel, ResumeModel,
+                                        RetryPolicy, apply_model, recorded_attempts,
+                                        request_column)
 from errata.plans.files import read_stage_file
 from errata.plans.stages import StageStore
 from errata.plans.training import LogBuild
@@ -72,6 +73,23 @@ def _injected(b: LogBuild, r: Replay) -> DataFrame:
                  "requests": F.count_if(F.col("attempts") > 0)})
 
 
+def resume_inject_errors(spark: SparkSession, data_dir: str, model,
+                         policy: RetryPolicy = RetryPolicy(),
+                         partitions: int | None = None) -> DataFrame:
+    """Finish a stopped first pass with a live ``model``, paying for no finished request.
+
+    Rows whose logged request ended ok take the logged reply, rejected ones
+    stay rejected, and only the rest are sent to ``model``.  The injected
+    table is stored and returned.
+    """
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
+    return b.store.save(
+        "resumed_injected",
+        inj.inject_errors(b.to_inject, ResumeModel(model), recorded=r.recorded("inject", 1),
+                          policy=policy, partitions=partitions),
+        metrics={"rows": F.count(F.lit(1)), "calls": F.sum("attempts")})
+
+
 def inject_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows to corrupt with the model's injected translation; written as a table and TSV."""
     b, r = _inputs(spark, data_dir), Replay(spark, data_dir)

@@ -187,3 +187,24 @@ def test_annotate_row_limit_keeps_first_rows(spark, rows):
     out = jdg.annotate(data, doubles.DoubleModel(), policy=NO_WAIT, row_limit=5,
                        order_by=(F.col("rid").asc(),))
     assert sorted(r.rid for r in out.collect()) == sorted(r.rid for r in data.orderBy("rid").limit(5).collect())
+
+
+def test_resumed_first_pass_sends_only_unfinished_requests(spark, sf001):
+    sent = spark.sparkContext.accumulator(0)
+
+    class Counting(doubles.DoubleModel):
+        def client(self):
+            inner = super().client()
+
+            def answer(req):
+                sent.add(1)
+                return inner(req)
+            return answer
+
+    out = ms.resume_inject_errors(spark, sf001, Counting(), policy=NO_WAIT)
+    logged = tr.injections_from_log(spark, sf001)
+    ok_rows = logged.where(F.col("mt_de_injected") != "").count()
+    assert out.count() == logged.count()
+    # Rows answered in the log keep the logged text; the live model saw the rest only.
+    assert out.where(F.col("status") == "ok").count() >= ok_rows
+    assert 0 < sent.value < out.count()
