@@ -14,6 +14,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from errata.plans import audits, calllog, files, model_stages, training, web
 from errata.session import build_session
 from errata.sources.tsv import write_tsv
@@ -51,13 +53,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.data_dir and args.out_dir) or args.job not in available:
         parser.error("give a job name (see --list), a data folder and a new output folder")
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session()
     result = available[args.job](spark, args.data_dir)
     if args.tsv:
         write_tsv(result, args.out_dir)
     else:
         result.write.mode("errorifexists").parquet(args.out_dir)
-    spark.stop()
+    if started_here:
+        spark.stop()
     return 0
 
 
