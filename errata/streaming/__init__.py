@@ -1,0 +1 @@
+"""Structured Streaming jobs (``jobs``) and the exactly-once changelog sink (``sinks``)."""
