@@ -114,3 +114,19 @@ def test_injections_do_not_depend_on_partitioning(spark, sf001):
     b = log_ops.injections_from_log(ds.to_inject_rows(segs.repartition(11)),
                                     log_ops.resolve_requests(log_ops.dedupe_calls(calls.repartition(5))))
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def _read_schemas(df) -> list[str]:
+    import re
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"ReadSchema: (struct<[^\n]*?>)(?:,|$|\n)", plan) or re.findall(r"ReadSchema: ([^\n]*)", plan)
+
+
+def test_reports_read_only_the_columns_they_use(spark, sf001):
+    from errata.plans import audits, calllog
+    for job in (calllog.call_outcome_summary, calllog.calls_per_row_cost, calllog.run_summary,
+                calllog.latency_quantiles):
+        schemas = _read_schemas(job(spark, sf001))
+        assert schemas and all("reply" not in s for s in schemas), (job.__name__, schemas)
+    seg = _read_schemas(audits.source_page_concentration(spark, sf001))
+    assert seg and all("src_en" not in s and "mt_de" not in s for s in seg), seg
