@@ -48,15 +48,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table and project it onto its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one stored table with its declared schema.
+
+    The file's own columns are checked first (a footer read), so a missing
+    column fails when the plan is built.  Reading with the declared schema
+    takes the stored timestamps as UTC instants whatever the session's zone.
+    """
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path).columns
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
-    missing = [f.name for f in schema if f.name not in df.columns]
+        return spark.read.parquet(path)
+    missing = [f.name for f in schema if f.name not in found]
     if missing:
         raise ValueError(f"table {name!r} lacks columns {missing}")
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    return spark.read.schema(schema).parquet(path)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
