@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from errata.llm.suffix_array import byte_words, common_prefixes, find_strings, suffix_array
-from errata.llm.words import BLOCK_BYTES, blocks, mix
+from errata.llm.words import blocks, mix
 from errata.session import ship_package
 
 PASSAGE = 200
@@ -53,7 +53,7 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     words = byte_words(buffer)
     n_keys = len(words) - KEY + 1
-    keys = mix(words[:n_keys] ^ mix(words[8:8 + n_keys] + np.uint64(1)))
+    keys = mix(words[:n_keys] ^ (words[8:8 + n_keys] * np.uint64(0x9E3779B97F4A7C15)))
     width = PASSAGE - KEY + 1
     least = _slide(keys, width, np.minimum)
     n = np.maximum(sizes - PASSAGE + 1, 0)
@@ -177,7 +177,7 @@ def find_repeats(rows: DataFrame, shards: int, array_bytes: int = ARRAY_BYTES) -
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, names = batch.text.tolist(), batch.row.tolist()
-            for a, b in blocks(texts, 4 * BLOCK_BYTES):
+            for a, b in blocks(texts):
                 yield _cut_block([(t or "").encode("utf-8", "surrogatepass") for t in texts[a:b]], names[a:b], shards)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,7 +21,7 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     n = len(data)
     first = byte_words(data)
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     # A suffix that the end cuts off within the first word sorts before its padded equals.
     cut = order[order > n - 8]
     if len(cut):
@@ -36,7 +36,7 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while len(unsorted):
         starts = order[unsorted]
         group, after = rank[starts], rank[np.minimum(starts + h, n)]
-        again = np.lexsort((after, group))
+        again = np.argsort(group * (n + 1) + after)
         starts, group, after = starts[again], group[again], after[again]
         order[unsorted] = starts
         new = np.concatenate(([True], (group[1:] != group[:-1]) | (after[1:] != after[:-1])))
@@ -54,7 +54,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, rank: np.ndarray, limit
     """
     n = len(data)
     out = np.zeros(n, np.int64)
-    step = max(64, int(np.sqrt(n)))
+    step = 512
     at = np.arange(0, n, step)
     stop = np.minimum(at + step, n)
     h = np.zeros(len(at), np.int64)
