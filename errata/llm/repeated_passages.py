@@ -80,16 +80,16 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 def _pack(contents: list[bytes], hashes: list, again: list, rows: list, starts: list) -> bytes:
     columns = [np.array(x, kind).tobytes() for x, kind in (
-        ([len(c) for c in contents], "<u4"), (hashes, "<u4"), (again, "u1"), (rows, "<i8"), (starts, "<i8"))]
+        ([len(c) for c in contents], "<u4"), (hashes, "<u4"), (again, "u1"), (rows, "<i8"), (starts, "<i4"))]
     head = np.array([len(contents)], "<u4").tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(head + b"".join(columns) + b"".join(contents))
+    return zstandard.ZstdCompressor(level=3).compress(head + b"".join(columns) + b"".join(contents))
 
 
 def _unpack(blob: bytes) -> Iterator[tuple[bytes, int, bool, int, int]]:
     data = zstandard.ZstdDecompressor().decompress(blob)
     n, at = int(np.frombuffer(data, "<u4", 1)[0]), 4
     columns = []
-    for kind in ("<u4", "<u4", "u1", "<i8", "<i8"):
+    for kind in ("<u4", "<u4", "u1", "<i8", "<i4"):
         columns.append(np.frombuffer(data, kind, n, at).tolist())
         at += n * np.dtype(kind).itemsize
     for size, value, again, row, start in zip(*columns, strict=True):
