@@ -17,7 +17,6 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +27,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from errata.llm.words import blocks
 from errata.session import ship_package
 
 MAGIC = b"TOKENS01"
 #: Documents from which the dictionary is trained, their longest text, and the dictionary's size.
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 65_536
 #: Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 700_000
 
-# White space and the word behind it; no match of a byte-level split pattern reaches over the end of one.
-_WORD = re.compile(r"\s*\S+|\s+")
+#: Unicode white space.
+SPACE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Pieces at whose ends the split pattern of byte-level BPE always ends a match: before white space, and between
+# letters or digits and the sign behind them.  A sign stays with the letters behind it, as in 's.
+_PIECE = re.compile(rf"[{SPACE}]*(?:[^\W_]+|(?:_|[^\w{SPACE}])+[^\W_]*)|[{SPACE}]+")
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
@@ -51,20 +54,19 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
         self.width = "<u2" if self.library.get_vocab_size() <= 65_536 else "<u4"
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text; special tokens are never added, and their names in a text are plain text."""
-        for text in texts:
-            words = _WORD.findall(text)
-            new = list({w for w in words if w not in self.ids})
-            if new:
-                if len(self.ids) > REMEMBERED_WORDS:
-                    self.ids.clear()
-                    new = list(set(words))
-                made = self.library.encode_batch_fast(new, add_special_tokens=False)
-                self.ids.update((w, e.ids) for w, e in zip(new, made, strict=True))
-            yield np.fromiter(chain.from_iterable(map(self.ids.__getitem__, words)), self.width)
+        for first, last in blocks(texts):
+            split = [_PIECE.findall(text) for text in texts[first:last]]
+            if len(self.ids) > REMEMBERED_WORDS:
+                self.ids.clear()
+            new = list(set().union(*split).difference(self.ids))
+            made = self.library.encode_batch_fast(new, add_special_tokens=False)
+            self.ids.update((w, np.array(e.ids, self.width).tobytes()) for w, e in zip(new, made, strict=True))
+            for words in split:
+                yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), self.width)
 
 
 def _tokenizer(definition: str) -> WordTokenizer:
