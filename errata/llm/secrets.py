@@ -32,11 +32,12 @@ SENSITIVE = re.compile(r"(?ai:passw|passphrase|secret|token|api.?key|credential|
 CONTEXT_CHARS = 80
 MIN_CANDIDATE = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}")
-#: Marginal compressed bytes per character from which a candidate counts as novel; random base64 adds 0.75.
-NOVELTY = 0.7
+#: Marginal compressed bytes per character from which a candidate counts as novel; random letters and digits add about 1.
+NOVELTY = 0.8
 
 #: Identifiers and values that are common in code and configuration.
 IDENTIFIERS = """
+get_user_name_by_id get_user_by_name set_user_id user_id user_name first_name last_name
 username password authentication authorization application configuration connection
 environment development production staging localhost database repository organization
 description implementation initialize constructor prototype undefined function return
