@@ -65,4 +65,4 @@ def is_error_label(c: str | Column) -> Column:
 
 def ascii_digits(c: str | Column) -> Column:
     """True when the value is one or more ASCII digits."""
-    return col_of(c).rlike("^[0-9]+$")
+    return col_of(c).rlike(r"^[0-9]+\z")

@@ -11,7 +11,7 @@ pool or session is shared by the rows of a partition.  A request is a dict::
 The callable raises :class:`PermanentModelError` for a request that must not
 be retried (a rejected request); any other exception is retried.  Requests
 are built with native expressions and handed to Python as one JSON column,
-so only ``mapInPandas`` leaves the JVM.
+and Arrow carries all other columns past Python unchanged.
 
 Concurrency is bounded by the number of partitions of the input (each task
 sends one request at a time), so ``partitions`` is the knob for the rate a
@@ -25,16 +25,18 @@ from __future__ import annotations
 
 import json
 import random
+import sys
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from errata.functions.text import WHITESPACE
+from errata.operators.calls import MAX_ATTEMPTS
 from errata.session import ship_package
 
 REQUEST_COL = "_request"
@@ -108,21 +110,27 @@ def apply_model(df: DataFrame, model, request_col: str = REQUEST_COL,
     """Append ``reply``, ``status`` and ``attempts`` for each row's request.
 
     A null request is not sent: status ``skipped``, attempts 0.  Output rows
-    are the input rows, one each, with their columns unchanged.
+    are the input rows, one each, with their columns unchanged.  With
+    ``partitions``, rows are dealt out by a hash of the request, and rows
+    without one by a hash of their other values, so that they spread as well.
     """
     ship_package(df.sparkSession)
     if partitions:
-        df = df.repartition(partitions, F.xxhash64(F.col(request_col)))
+        request = F.col(request_col)
+        others = F.xxhash64(*[F.col(c) for c in df.columns if c != request_col])
+        df = df.repartition(partitions, F.when(request.isNull(), others).otherwise(F.xxhash64(request)))
     out_schema = T.StructType(df.schema.fields + [
         T.StructField("reply", T.StringType()), T.StructField("status", T.StringType()),
         T.StructField("attempts", T.IntegerType())])
 
+    request_at = df.columns.index(request_col)
+
     def run(batches):
         client = model.client()
-        for pdf in batches:
+        for batch in batches:
             replies, statuses, attempts = [], [], []
-            for raw in pdf[request_col]:
-                if raw is None or (isinstance(raw, float) and pd.isna(raw)):
+            for raw in batch.column(request_at).to_pylist():
+                if raw is None:
                     replies.append(None)
                     statuses.append("skipped")
                     attempts.append(0)
@@ -131,10 +139,11 @@ def apply_model(df: DataFrame, model, request_col: str = REQUEST_COL,
                 replies.append(reply)
                 statuses.append(status)
                 attempts.append(n)
-            yield pdf.assign(reply=replies, status=statuses,
-                             attempts=pd.array(attempts, dtype="int32"))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(replies, pa.string()), pa.array(statuses, pa.string()),
+                 pa.array(attempts, pa.int32())], names=[f.name for f in out_schema.fields])
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 # --- replaying a stored call log ------------------------------------------------
@@ -161,37 +170,36 @@ def recorded_attempts(calls: DataFrame, task: str, pass_no: int) -> DataFrame:
 class ReplayModel:
     """A model that answers each request from its recorded attempts.
 
-    Attempt ``k`` gets the ``k``-th logged outcome: an ok reply is returned, a
-    rejected request raises :class:`PermanentModelError`, anything else is a
-    retryable failure.  A request with no recorded attempt left fails
-    permanently: there is nothing to replay.  Replays have no rate limit, so
-    they are run with ``RetryPolicy(wait=False)``.
+    Attempt ``k`` gets the ``k``-th logged outcome: the latest ok reply is
+    returned (a null one is empty text), a rejected request raises
+    :class:`PermanentModelError`, anything else is a retryable failure.  The
+    last recorded attempt ends the request: there is nothing more to replay.
+    Replays have no rate limit and are as long as the log, so they are run
+    with :data:`REPLAY_POLICY`.
     """
 
     def client(self):
         def answer(request: dict) -> str:
             recorded = request.get("recorded") or []
             k = request["attempt"]
-            if k > len(recorded):
-                raise PermanentModelError("no recorded attempt")
-            rec = recorded[k - 1]
-            if rec["status"] == "ok":
-                return rec["reply"] or ""
-            if rec["status"] == "bad_request":
-                raise PermanentModelError("rejected")
-            raise RetryableModelError(rec["status"])
+            replies = [i for i, rec in enumerate(recorded, 1) if rec["status"] == "ok"]
+            if replies and k == replies[-1]:
+                return recorded[k - 1].get("reply") or ""
+            if k >= len(recorded) or not replies and recorded[k - 1]["status"] == "bad_request":
+                raise PermanentModelError("rejected, or no recorded attempt left")
+            raise RetryableModelError(recorded[k - 1]["status"])
         return answer
 
 
-REPLAY_POLICY = RetryPolicy(wait=False)
+REPLAY_POLICY = RetryPolicy(max_attempts=sys.maxsize, wait=False)
 
 
 class ResumeModel:
     """A live model behind the call log: finished requests are not sent again.
 
-    A request whose recorded attempts include an ok reply gets that reply; one
-    that was rejected stays rejected; every other request (never sent,
-    stopped early, or out of attempts in an earlier run) goes to ``model``.
+    A request whose recorded attempts include ok replies gets the latest one;
+    one that was rejected, or used up its attempts, stays failed; every other
+    request (never sent or stopped early) goes to ``model``.
     """
 
     def __init__(self, model):
@@ -202,11 +210,11 @@ class ResumeModel:
 
         def answer(request: dict) -> str:
             recorded = request.get("recorded") or []
-            for rec in recorded:
+            for rec in reversed(recorded):
                 if rec["status"] == "ok":
-                    return rec["reply"] or ""
-            if any(rec["status"] == "bad_request" for rec in recorded):
-                raise PermanentModelError("rejected in an earlier run")
+                    return rec.get("reply") or ""
+            if len(recorded) >= MAX_ATTEMPTS or any(rec["status"] == "bad_request" for rec in recorded):
+                raise PermanentModelError("finished without a reply in an earlier run")
             return live(request)
         return answer
 

@@ -61,8 +61,8 @@ def injection_requests(to_inject: DataFrame) -> DataFrame:
 
 
 def with_recorded(df: DataFrame, recorded: DataFrame | None) -> tuple[DataFrame, Column | None]:
-    """Attach each row's recorded attempts (for a replaying model) by rid; none without a table."""
-    if recorded is None:
+    """Attach each row's recorded attempts (for a replaying model) by rid; none without a table or a rid."""
+    if recorded is None or "rid" not in df.columns:
         return df, None
     return lookup(df, recorded.select("rid", F.col("recorded").alias("_recorded")), "rid"), F.col("_recorded")
 
@@ -81,7 +81,7 @@ def inject_errors(rows: DataFrame, model, task: str = "inject", pass_no: int = 1
     req = request_column(F.col("rid"), task, pass_no, injection_messages(), INJECT_TEMPERATURE,
                          INJECT_MAX_TOKENS, run_id, rec,
                          skip_when=F.col("src_en").isNull() | F.col("mt_de").isNull())
-    answered = apply_model(base.withColumn(REQUEST_COL, req), model, policy=policy,
+    answered = apply_model(base.withColumn(REQUEST_COL, req).drop("_recorded"), model, policy=policy,
                            partitions=partitions)
     return answered.select(*cols, F.coalesce(F.col("reply"), F.lit("")).alias("mt_de_injected"),
                            "status", "attempts")

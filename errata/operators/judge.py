@@ -54,7 +54,7 @@ def backtranslate(rows: DataFrame, model, recorded: DataFrame | None = None,
     req = request_column(F.col(key), "backtranslate", 1, msgs, BACKTRANSLATE_TEMPERATURE,
                          BACKTRANSLATE_MAX_TOKENS, run_id, rec,
                          skip_when=F.col("mt_de").isNull())
-    out = apply_model(base.withColumn(REQUEST_COL, req), model, policy=policy,
+    out = apply_model(base.withColumn(REQUEST_COL, req).drop("_recorded"), model, policy=policy,
                       partitions=partitions)
     return out.select(*cols, F.coalesce(F.col("reply"), F.lit("")).alias("bt_en"), "status")
 
@@ -76,7 +76,7 @@ def judge_translations(rows: DataFrame, model, recorded: DataFrame | None = None
     skip = is_blank("bt_en") | F.col("src_en").isNull() | F.col("mt_de").isNull()
     req = request_column(F.col(key), "judge", 1, judge_messages(), JUDGE_TEMPERATURE,
                          JUDGE_MAX_TOKENS, run_id, rec, skip_when=skip)
-    out = apply_model(base.withColumn(REQUEST_COL, req), model, policy=policy,
+    out = apply_model(base.withColumn(REQUEST_COL, req).drop("_recorded"), model, policy=policy,
                       partitions=partitions)
     ratings = parse_ratings("reply")
     status = (F.when(F.col("status") != "ok", F.col("status"))
@@ -102,7 +102,7 @@ def annotate(rows: DataFrame, model, bt_recorded: DataFrame | None = None,
         rows = cap_rows(rows, row_limit, order_by or (F.col(key).asc_nulls_last(),))
     bt = backtranslate(rows, model, bt_recorded, policy, partitions, run_id, key)
     bt = bt.withColumnRenamed("status", "_bt_status")
-    judged = judge_translations(bt, model, judge_recorded, policy, None, run_id, key)
+    judged = judge_translations(bt, model, judge_recorded, policy, partitions, run_id, key)
     failed = F.col("status") == "failed"
     status = F.when(F.col("_bt_status") == "skipped", F.lit("skipped")).when(
         F.col("_bt_status") == "failed", F.lit("failed")).otherwise(F.col("status"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from errata.session import shared_root
-from errata.sources.tsv import READ_OPTIONS
+from errata.sources.tsv import read_tsv
 
 PROFILE_SCHEMA = "dataset string, metric string, key string, value bigint, error string"
 
@@ -74,7 +74,7 @@ def _profile_one(name: str, df: DataFrame, label_col: str) -> DataFrame:
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A stage table: tab-separated (``.tsv``, header names) or Parquet."""
     if path.rstrip("/").endswith(".tsv"):
-        return spark.read.options(**READ_OPTIONS).option("header", "true").csv(path)
+        return read_tsv(spark, path)
     return spark.read.parquet(path)
 
 
@@ -91,9 +91,8 @@ def profile_datasets(spark: SparkSession, paths: Mapping[str, str],
         try:
             parts.append(_profile_one(name, read_dataset(spark, path), label_col))
         except Exception as exc:
-            message = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
             parts.append(spark.createDataFrame(
-                [(name, "error", "", None, message[:1000])], PROFILE_SCHEMA))
+                [(name, "error", "", None, f"{type(exc).__name__}: {exc}")], PROFILE_SCHEMA))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

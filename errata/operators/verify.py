@@ -47,7 +47,7 @@ def error_signals(df: DataFrame) -> DataFrame:
     # per element, and an expression there would be re-evaluated each time.
     df = df.withColumns({"_mt_w": words(mt), "_inj_w": words(inj), "_src_w": words(F.col("src_en"))})
     mt_w, inj_w, src_w = F.col("_mt_w"), F.col("_inj_w"), F.col("_src_w")
-    names = F.filter(F.slice(src_w, 2, 1_000_000),
+    names = F.filter(src_w,
                      lambda w: w.rlike(r"^\p{Lu}") & F.array_contains(mt_w, w))
     num = numbers(mt) != numbers(inj)
     nam = F.exists(names, lambda w: ~F.array_contains(inj_w, w))

@@ -171,26 +171,16 @@ def cap_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
 CAP_ROWS_SQL = f"SELECT * FROM segments ORDER BY {PREVIEW_ORDER_SQL} LIMIT 1000"
 
 
-def approx_distinct_sentences(spark: SparkSession, data_dir: str,
-                              exact_below: int = 1000) -> DataFrame:
-    """Rows and an estimate of distinct source sentences per label.
-
-    The estimate is HyperLogLog++ with 1% standard error.  A register
-    collision that is harmless for a large group is a large relative error
-    for a group of ten, so groups whose estimate is under ``exact_below`` are
-    counted exactly; by construction that exact pass only sees small groups.
+def approx_distinct_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct source sentences per label, from one sketch per label.
+
+    The sketch (HyperLogLog, 2^16 registers) has a standard error of about
+    0.3 % and counts small groups exactly.
     """
-    seg = _segments(spark, data_dir)
-    est = seg.groupBy("target_err").agg(
+    sketch = F.hll_sketch_agg("src_en", F.lit(16))
+    return _segments(spark, data_dir).groupBy("target_err").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("src_en", rsd=0.01).alias("_approx"))
-    small = est.where(F.col("_approx") < exact_below).select(F.col("target_err").alias("_label"))
-    in_small = seg.join(small, seg["target_err"].eqNullSafe(small["_label"]), "left_semi")
-    exact = (in_small.where(F.col("src_en").isNotNull()).select("target_err", "src_en").distinct()
-             .groupBy(F.col("target_err").alias("_label")).agg(F.count(F.lit(1)).alias("_exact")))
-    out = est.join(exact, est["target_err"].eqNullSafe(exact["_label"]), "left")
-    return out.select("target_err", "n_rows",
-                      F.coalesce(F.col("_exact"), F.col("_approx")).alias("approx_distinct"))
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from errata.functions.joins import lookup
 from errata.functions.ratings import RATING_COLUMNS, parse_failure, parse_ratings
-from errata.functions.text import strip_ws
+from errata.functions.text import is_error_label, strip_ws
 from errata.operators import calls as log_ops
 from errata.plans.sqltext import (rating_parts_sql, ratings_select_sql, ratings_valid_sql,
                                   strip_sql, with_build)
@@ -299,12 +299,12 @@ SEVERE_AT, MILD_AT = 4, 2
 def judge_agreement_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the judge's severity disagrees with the label, per label.
 
-    A clean row (``NOT``) rated severe, or a corrupted row rated mild, is a
+    A clean row (``NOT`` or no label) rated severe, or a corrupted row rated mild, is a
     disagreement: either the label or the injected error is suspect.
     """
     ann = _annotations(spark, data_dir).where(F.col("error_severity").isNotNull())
     sev = F.col("error_severity")
-    disagree = F.when(F.col("label") == "NOT", sev >= SEVERE_AT).otherwise(sev <= MILD_AT)
+    disagree = F.when(is_error_label("label"), sev <= MILD_AT).otherwise(sev >= SEVERE_AT)
     out = ann.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_rated"),
         F.count_if(sev >= SEVERE_AT).alias("n_severe"),
@@ -317,9 +317,9 @@ JUDGE_AGREEMENT_BY_LABEL_SQL = with_build(f"""
 SELECT label, count(*) AS n_rated,
        count(*) FILTER (WHERE error_severity >= {SEVERE_AT}) AS n_severe,
        count(*) FILTER (WHERE error_severity <= {MILD_AT}) AS n_mild,
-       count(*) FILTER (WHERE CASE WHEN label = 'NOT' THEN error_severity >= {SEVERE_AT}
+       count(*) FILTER (WHERE CASE WHEN coalesce(label, 'NOT') = 'NOT' THEN error_severity >= {SEVERE_AT}
                                    ELSE error_severity <= {MILD_AT} END) AS n_disagree,
-       count(*) FILTER (WHERE CASE WHEN label = 'NOT' THEN error_severity >= {SEVERE_AT}
+       count(*) FILTER (WHERE CASE WHEN coalesce(label, 'NOT') = 'NOT' THEN error_severity >= {SEVERE_AT}
                                    ELSE error_severity <= {MILD_AT} END) / count(*) AS disagree_share
 FROM ann WHERE error_severity IS NOT NULL GROUP BY label
 """, _ANNOTATIONS_CTE)

@@ -4,8 +4,8 @@ Each job here is the production stage (:mod:`errata.operators.inject`,
 :mod:`errata.operators.judge`) with :class:`~errata.operators.inference.ReplayModel`
 as the model: every request is answered from the attempts the call log
 recorded for it, which is how a stage is re-run reproducibly or resumed
-without paying for calls twice.  Swap in a live model object to call an
-endpoint instead; nothing else changes.
+without paying for calls twice.  Pass a live model object to call an
+endpoint instead: every job takes one as ``model``.
 """
 
 from __future__ import annotations
@@ -29,17 +29,17 @@ from errata.sources.tables import INJECTED_COLUMNS, PAIR_COLUMNS, load
 
 
 class Replay:
-    """Recorded attempts per task and pass, read once from the deduplicated log."""
+    """The caller's model, or without one the attempts that the stored log recorded per task and pass."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.calls = dedupe_calls(load(spark, data_dir, "model_calls"))
-        self.model = ReplayModel()
-        # Concurrency of the model stages: one request at a time per task
-        # slot, as a live run would set it for its endpoint.
-        self.partitions = spark.sparkContext.defaultParallelism
+    def __init__(self, spark: SparkSession, data_dir: str, model=None, partitions: int | None = None):
+        self.calls = None if model else dedupe_calls(load(spark, data_dir, "model_calls"))
+        self.model = model or ReplayModel()
+        self.policy = RetryPolicy() if model else REPLAY_POLICY
+        # Several tasks per slot, so that a lost one repeats few calls.
+        self.partitions = partitions or 4 * spark.sparkContext.defaultParallelism
 
-    def recorded(self, task: str, pass_no: int) -> DataFrame:
-        return recorded_attempts(self.calls, task, pass_no)
+    def recorded(self, task: str, pass_no: int) -> DataFrame | None:
+        return self.calls and recorded_attempts(self.calls, task, pass_no)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> LogBuild:
@@ -53,13 +53,14 @@ def injection_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return inj.injection_requests(_inputs(spark, data_dir).to_inject)
 
 
-def apply_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_model_job(spark: SparkSession, data_dir: str, model=None,
+                    partitions: int | None = None) -> DataFrame:
     """Rows to corrupt with their injection request sent: reply, status and attempts."""
-    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir, model, partitions)
     rows, rec = inj.with_recorded(b.to_inject, r.recorded("inject", 1))
     req = request_column(F.col("rid"), "inject", 1, inj.injection_messages(),
                          inj.INJECT_TEMPERATURE, inj.INJECT_MAX_TOKENS, recorded=rec)
-    out = apply_model(rows.withColumn(REQUEST_COL, req), r.model, policy=REPLAY_POLICY,
+    out = apply_model(rows.withColumn(REQUEST_COL, req), r.model, policy=r.policy,
                       partitions=r.partitions)
     return out.select(*PAIR_COLUMNS, "reply", "status", "attempts")
 
@@ -68,7 +69,7 @@ def _injected(b: LogBuild, r: Replay) -> DataFrame:
     return b.store.save(
         "model_injected",
         inj.inject_errors(b.to_inject, r.model, recorded=r.recorded("inject", 1),
-                          policy=REPLAY_POLICY, partitions=r.partitions),
+                          policy=r.policy, partitions=r.partitions),
         metrics={"rows": F.count(F.lit(1)), "calls": F.sum("attempts"),
                  "requests": F.count_if(F.col("attempts") > 0)})
 
@@ -90,21 +91,23 @@ def resume_inject_errors(spark: SparkSession, data_dir: str, model,
         metrics={"rows": F.count(F.lit(1)), "calls": F.sum("attempts")})
 
 
-def inject_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def inject_errors(spark: SparkSession, data_dir: str, model=None,
+                  partitions: int | None = None) -> DataFrame:
     """Rows to corrupt with the model's injected translation; written as a table and TSV."""
-    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir, model, partitions)
     injected = _injected(b, r)
     b.store.export_tsv("model_injected", injected)
     return injected
 
 
-def reinject_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
+def reinject_blanks(spark: SparkSession, data_dir: str, model=None,
+                    partitions: int | None = None) -> DataFrame:
     """One repair pass over the stored first pass: only blank rows are sent again."""
-    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir, model, partitions)
     repaired = b.store.save(
         "model_repaired",
         inj.reinject_blanks(b.store.save("injected", b.injected), r.model,
-                            recorded=r.recorded("reinject", 2), policy=REPLAY_POLICY,
+                            recorded=r.recorded("reinject", 2), policy=r.policy,
                             partitions=r.partitions))
     b.store.export_tsv("model_repaired", repaired)
     return repaired
@@ -141,19 +144,21 @@ def reinject_until_filled(spark: SparkSession, data_dir: str, rounds: int = 3) -
                                         partitions=r.partitions)
 
 
-def backtranslate(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtranslate(spark: SparkSession, data_dir: str, model=None,
+                  partitions: int | None = None) -> DataFrame:
     """English back-translation of every row of the final dataset."""
-    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
-    out = jdg.backtranslate(b.final, r.model, r.recorded("backtranslate", 1), REPLAY_POLICY,
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir, model, partitions)
+    out = jdg.backtranslate(b.final, r.model, r.recorded("backtranslate", 1), r.policy,
                             partitions=r.partitions)
     return b.store.save("model_backtranslated", out)
 
 
-def judge_translations(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_translations(spark: SparkSession, data_dir: str, model=None,
+                       partitions: int | None = None) -> DataFrame:
     """Five ratings for every back-translated row of the final dataset."""
-    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
-    bt = backtranslate(spark, data_dir)
-    judged = jdg.judge_translations(bt, r.model, r.recorded("judge", 1), REPLAY_POLICY,
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir, model, partitions)
+    bt = backtranslate(spark, data_dir, model, partitions)
+    judged = jdg.judge_translations(bt, r.model, r.recorded("judge", 1), r.policy,
                                     partitions=r.partitions)
     return judged.select("rid", "src_en", "mt_de", "bt_en", "target_err",
                          *[c for c in judged.columns if c.startswith(("error_", "localization_",
@@ -185,22 +190,28 @@ def build_training_split(store: StageStore, to_inject: DataFrame, clean: DataFra
                           metrics=counted)
     final = store.save("model_final", ds.assemble_dataset(repaired, clean, drop_blank))
     train = store.save("model_train", ds.block_ids(final, ids))
+    # Calls and requests of each model stage, for the cost of the build.
+    store.save("model_counts", store.spark.createDataFrame(
+        [(name, *(store.metrics(name)[k] or 0 for k in counted)) for name in ("model_injected", "model_repaired")],
+        "stage string, rows bigint, calls bigint, requests bigint"))
     for name in ("model_injected", "model_repaired", "model_final", "model_train"):
         store.export_tsv(name)
     return train
 
 
-def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_set(spark: SparkSession, data_dir: str, model=None,
+                       partitions: int | None = None) -> DataFrame:
     """The training split built with the model stages, replaying the stored call log."""
-    b, r = _inputs(spark, data_dir), Replay(spark, data_dir)
-    return build_training_split(b.store, b.to_inject, b.clean, b.ids, r.model, REPLAY_POLICY,
+    b, r = _inputs(spark, data_dir), Replay(spark, data_dir, model, partitions)
+    return build_training_split(b.store, b.to_inject, b.clean, b.ids, r.model, r.policy,
                                 r.recorded("inject", 1), r.recorded("reinject", 2),
                                 partitions=r.partitions)
 
 
 def annotate_translations(spark: SparkSession, data_dir: str, input_path: str,
                           names: tuple[str, ...] = ("src_en", "mt_de", "label"),
-                          row_limit: int = 0, order_by=None, key: str | None = "rid") -> DataFrame:
+                          row_limit: int = 0, order_by=None, key: str | None = "rid",
+                          model=None, partitions: int | None = None) -> DataFrame:
     """The judged table for a headerless judge-input file, one row per input row.
 
     The file is read without header (line 1 is data) with columns ``names``;
@@ -214,11 +225,11 @@ def annotate_translations(spark: SparkSession, data_dir: str, input_path: str,
     if key is None or key not in rows.columns:
         key = "_row_key"
         rows = rows.withColumn(key, F.sha2(F.concat_ws("\x1f", "src_en", "mt_de", "label"), 256))
-    r = Replay(spark, data_dir)
+    r = Replay(spark, data_dir, model, partitions)
     judged = jdg.annotate(rows, r.model, r.recorded("backtranslate", 1), r.recorded("judge", 1),
-                          REPLAY_POLICY, partitions=r.partitions, key=key, row_limit=row_limit,
+                          r.policy, partitions=r.partitions, key=key, row_limit=row_limit,
                           order_by=order_by)
     store = StageStore(spark, work_dir(spark, "annotate_translations"))
-    saved = store.save("judged", judged)
+    saved = store.save("judged", judged.drop("_row_key"))
     store.export_tsv("judged", saved)
     return saved

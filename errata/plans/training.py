@@ -176,10 +176,6 @@ def _counts(col: str) -> dict:
 
 # --- jobs over (spark, data_dir) -------------------------------------------------
 
-#: Labels named in the assembly log line (the largest first).
-LOGGED_LABELS = 50
-
-
 def split_inject_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence pairs tagged ``to_inject`` or ``clean``; both parts are written as tables."""
     return LogBuild(spark, data_dir).split.select("part", *PAIR_COLUMNS)
@@ -249,12 +245,12 @@ PROMOTE_INJECTED_SQL = with_build(
 
 
 def assemble_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final four-column dataset, written as headed TSV, with its label counts logged."""
+    """The final four-column dataset, written as headed TSV, with its row count logged and its label counts stored."""
     b = LogBuild(spark, data_dir)
     b.store.export_tsv("final", b.final)
-    labels = label_distribution(b.final).limit(LOGGED_LABELS).collect()
-    log.info("final dataset: %d rows; rows per label: %s", b.store.metrics("final")["rows"],
-             ", ".join(f"{r.target_err}={r['count']}" for r in labels))
+    b.store.save("final_labels", label_distribution(b.final))
+    log.info("final dataset: %d rows; rows per label in %s", b.store.metrics("final")["rows"],
+             b.store.path("final_labels"))
     return b.final
 
 

@@ -103,10 +103,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def glob_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches the glob ``pattern`` on its file system."""
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the glob ``pattern`` on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(hpath)
-    return found is not None and len(found) > 0
+    return [status.getPath().toString() for status in found or ()]

@@ -28,12 +28,12 @@ NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
              "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
              "nan", "null")
 
-_SPARE = "__extra_field"
+_RECORD = "__record"
 
 READ_OPTIONS = {
     "sep": "\t", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE", "encoding": "UTF-8",
+    "mode": "PERMISSIVE", "encoding": "UTF-8", "columnPruning": "false",
 }
 
 WRITE_OPTIONS = {
@@ -44,48 +44,55 @@ WRITE_OPTIONS = {
 }
 
 
-def _string_schema(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in [*names, _SPARE]])
+def _read(spark: SparkSession, path: str, columns: Sequence[str], header: bool) -> DataFrame:
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in [*columns, _RECORD]])
+    df = spark.read.schema(schema).options(**READ_OPTIONS).option("header", header) \
+        .option("columnNameOfCorruptRecord", _RECORD).csv(path)
+    # Spark keeps the text of records with more or fewer fields than columns.  Tabs outside quoted cells
+    # tell the two apart; the check is a filter, so it runs inside the scan that consumes the file.
+    bare = F.regexp_replace(F.col(_RECORD), r'(^|\t)"(?:[^"]|"")*+"', "$1")
+    fields = F.length(bare) - F.length(F.replace(bare, F.lit("\t"))) + 1
+    return df.where(F.when(F.col(_RECORD).isNull() | (fields <= len(columns)), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(f"record with an extra field in {path}: "),
+                             F.coalesce(F.col(f"`{columns[0]}`"), F.lit(""))))))
 
 
-def _finish(df: DataFrame, names: Sequence[str], na_values: Sequence[str], path: str) -> DataFrame:
-    # A record with an extra field fills the spare column; fail the read then.
-    # The check is a filter, so it runs inside the scan that consumes the file.
-    checked = df.where(F.when(F.col(_SPARE).isNull(), F.lit(True)).otherwise(
-        F.raise_error(F.lit(f"record with an extra field in {path}"))))
+def _cells(df: DataFrame, names: Sequence[str], na_values: Sequence[str]) -> DataFrame:
     na = [v for v in na_values if v != ""]
 
     def cell(n):
-        c = F.col(n)
+        c = F.col(f"`{n}`")
         if na:
             c = F.when(c.isin(*na), F.lit(None).cast("string")).otherwise(c)
         if "" not in na_values:
             c = F.coalesce(c, F.lit(""))
         return c.alias(n)
 
-    return checked.select(*[cell(n) for n in names])
+    return df.select(*[cell(n) for n in names])
 
 
-def read_tsv(spark: SparkSession, path: str, names: Sequence[str],
+def read_tsv(spark: SparkSession, path: str, names: Sequence[str] | None = None,
              na_values: Sequence[str] = NA_TOKENS) -> DataFrame:
-    """Read a headed stage file with declared (all-text) columns ``names``.
+    """Read the (all-text) columns ``names`` of a headed stage file, or all of them.
 
-    Blank lines are skipped; missing tokens become null.  With
+    Columns are found by their name in the header, whatever their order; one
+    that is not there raises.  Blank lines are skipped; missing tokens become
+    null, as do the last cells of a record with too few fields.  With
     ``na_values=()`` nothing is nulled and empty fields read as ``""``.  A
     missing path raises when the plan is built; a record with an extra field
     raises when the data is read.
     """
-    df = (spark.read.schema(_string_schema(names)).options(**READ_OPTIONS)
-          .option("header", "true").csv(path))
-    return _finish(df, names, na_values, path)
+    found = spark.read.options(**READ_OPTIONS).option("header", "true").csv(path).columns
+    missing = [n for n in names or () if n not in found]
+    if missing and found:
+        raise ValueError(f"no column {', '.join(missing)} in {path}")
+    return _cells(_read(spark, path, found or names or [], True), names or found, na_values)
 
 
 def read_tsv_headerless(spark: SparkSession, path: str, names: Sequence[str],
                         na_values: Sequence[str] = NA_TOKENS) -> DataFrame:
-    """As :func:`read_tsv` for a file without header: line 1 is data."""
-    df = (spark.read.schema(_string_schema(names)).options(**READ_OPTIONS)
-          .option("header", "false").csv(path))
-    return _finish(df, names, na_values, path)
+    """As :func:`read_tsv` for a file without header: line 1 is data, columns go by position."""
+    return _cells(_read(spark, path, names, False), names, na_values)
 
 
 def write_tsv(df: DataFrame, path: str, header: bool = True) -> None:

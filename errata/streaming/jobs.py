@@ -22,7 +22,7 @@ from errata.operators import web
 from errata.operators.calls import dedupe_calls
 from errata.operators.inference import REPLAY_POLICY, ReplayModel, recorded_attempts
 from errata.plans.stages import StageStore
-from errata.session import work_dir
+from errata.session import path_exists, work_dir
 from errata.sources.tables import PAIR_COLUMNS, load, load_stream
 from errata.streaming.sinks import ChangelogSink, read_all, read_latest, write_batch
 
@@ -37,10 +37,11 @@ def _run(query_builder, state_dir: str, trigger_once: bool = True):
 
 
 def streaming_label_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                           trigger_once: bool = True) -> DataFrame:
+                           trigger_once: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of sentence pairs per exact label (null its own group)."""
     state_dir = state_dir or work_dir(spark, "stream-label-counts")
-    counts = load_stream(spark, data_dir, "segments").groupBy("target_err").agg(
+    counts = load_stream(spark, data_dir, "segments", max_files_per_trigger).groupBy("target_err").agg(
         F.count(F.lit(1)).alias("count"))
     sink = ChangelogSink(f"{state_dir}/table")
     _run(counts.writeStream.outputMode("update").foreachBatch(sink), state_dir, trigger_once)
@@ -53,21 +54,25 @@ CALL_DDL = ("call_id bigint, rid string, task string, pass int, attempt int, "
 
 
 def streaming_dedupe_calls(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                           trigger_once: bool = True) -> DataFrame:
+                           trigger_once: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The call log landed with each ``call_id`` once, however late a copy arrives."""
     state_dir = state_dir or work_dir(spark, "stream-dedupe-calls")
-    calls = load_stream(spark, data_dir, "model_calls").dropDuplicates(["call_id"])
+    calls = load_stream(spark, data_dir, "model_calls", max_files_per_trigger).dropDuplicates(["call_id"])
     table = f"{state_dir}/table"
     _run(calls.select(*CALL_COLUMNS).writeStream.outputMode("append").format("parquet")
          .option("path", table), state_dir, trigger_once)
-    return read_all(spark, table, CALL_DDL).select(*CALL_COLUMNS)
+    # Spark's own file sink keeps a log of committed files and reads by it.
+    landed = spark.read.parquet(table) if path_exists(spark, table) else spark.createDataFrame([], CALL_DDL)
+    return landed.select(*CALL_COLUMNS)
 
 
 def streaming_call_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                           trigger_once: bool = True) -> DataFrame:
+                           trigger_once: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Calls and failed calls per task in one-hour windows (UTC), late rows counted."""
     state_dir = state_dir or work_dir(spark, "stream-call-monitor")
-    calls = load_stream(spark, data_dir, "model_calls").dropDuplicates(["call_id"])
+    calls = load_stream(spark, data_dir, "model_calls", max_files_per_trigger).dropDuplicates(["call_id"])
     per_hour = calls.groupBy(F.window("requested_at", "1 hour").alias("w"), "task").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count_if(F.col("status") != "ok").alias("n_failed"))
@@ -84,7 +89,8 @@ INJECTED_DDL = ("rid string, src_en string, mt_de string, target_err string, "
 
 
 def streaming_inject_segments(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                              model=None, trigger_once: bool = True) -> DataFrame:
+                              model=None, trigger_once: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Inject errors into rows to corrupt as they arrive; each row once, across restarts.
 
     Without ``model`` the stored call log is replayed.  A micro-batch whose
@@ -101,7 +107,7 @@ def streaming_inject_segments(spark: SparkSession, data_dir: str, state_dir: str
             "recorded", recorded_attempts(dedupe_calls(load(spark, data_dir, "model_calls")),
                                           "inject", 1))
         policy = REPLAY_POLICY
-    rows = load_stream(spark, data_dir, "segments").where(is_error_label("target_err")).select(
+    rows = load_stream(spark, data_dir, "segments", max_files_per_trigger).where(is_error_label("target_err")).select(
         *PAIR_COLUMNS)
 
     def inject_batch(df: DataFrame, _batch_id: int) -> DataFrame:
@@ -122,7 +128,8 @@ FETCH_DDL = "url string, page_id bigint, fetched_at timestamp"
 
 
 def streaming_corpus_harvest(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                             trigger_once: bool = True) -> DataFrame:
+                             trigger_once: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the full corpus current as fetches arrive.
 
     Per URL, the latest usable fetch wins (a later failed fetch never replaces
@@ -136,7 +143,7 @@ def streaming_corpus_harvest(spark: SparkSession, data_dir: str, state_dir: str
     """
     state_dir = state_dir or work_dir(spark, "stream-corpus")
     profiles = load(spark, data_dir, "site_profiles")
-    pages = load_stream(spark, data_dir, "web_pages").where(
+    pages = load_stream(spark, data_dir, "web_pages", max_files_per_trigger).where(
         (F.col("http_status") == 200) & F.col("html").isNotNull())
     fetches_path = f"{state_dir}/fetches"
     links_path, bodies_path = f"{state_dir}/links", f"{state_dir}/bodies"

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errata.session import glob_exists, path_exists
+from errata.session import glob_paths
 
 BATCH_COL = "batch"
 
@@ -41,11 +41,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     A batch replayed after a restart finds its committed attempt (the folder
     with ``_SUCCESS``) and is neither recomputed nor written again, so model
     calls are not repeated and no row appears twice.  An attempt that failed
-    never committed its files, so readers do not see them; nothing is
-    deleted.
+    has no ``_SUCCESS``, so readers pass it over; nothing is deleted.
     """
     spark = df.sparkSession
-    if glob_exists(spark, f"{path}/{BATCH_COL}={batch_id}/attempt=*/_SUCCESS"):
+    if glob_paths(spark, f"{path}/{BATCH_COL}={batch_id}/attempt=*/_SUCCESS"):
         return
     out = transform(df, batch_id) if transform else df
     out.write.mode("errorifexists").parquet(
@@ -54,9 +53,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
 
 def read_all(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """Every row written by a :class:`ChangelogSink` (empty with ``schema_ddl`` if none yet)."""
-    if not path_exists(spark, path):
+    committed = glob_paths(spark, f"{path}/{BATCH_COL}=*/attempt=*/_SUCCESS")
+    if not committed:
         return spark.createDataFrame([], schema_ddl)
-    return spark.read.parquet(path)
+    return spark.read.option("basePath", path).parquet(*[p.rpartition("/")[0] for p in committed])
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema_ddl: str,
@@ -79,9 +79,11 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema_ddl: str
             target: str) -> DataFrame:
     """Write the current rows of a changelog to the new folder ``target`` and return them.
 
-    Readers switch to ``target`` as the base table; the batch folders it
-    folded in can then be archived by whoever owns them.
+    ``target`` is a changelog whose first batch has the number of the last one
+    folded in, so the same stream can go on with it; the old batch folders can
+    then be archived by whoever owns them.
     """
+    last = read_all(spark, path, schema_ddl + f", {BATCH_COL} bigint").agg(F.max(BATCH_COL)).first()[0]
     latest = read_latest(spark, path, keys, schema_ddl)
-    latest.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    latest.write.mode("errorifexists").parquet(f"{target}/{BATCH_COL}={last or 0}/attempt=compacted")
+    return read_latest(spark, target, keys, schema_ddl)

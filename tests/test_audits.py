@@ -120,3 +120,9 @@ def test_near_duplicate_pairs_match_brute_force(spark, data_root, scale):
     have = {(sig(r.train_src), sig(r.heldout_src), round(r.similarity, 9), r.train_rows, r.heldout_rows)
             for r in got.itertuples()}
     assert have == want
+
+
+def test_ids_with_a_line_end_are_bad(spark):
+    from errata.functions.text import ascii_digits
+    rows = spark.createDataFrame([("123",), ("123\n",), ("12a",)], "rid string")
+    assert [r[0] for r in rows.select(ascii_digits("rid")).collect()] == [True, False, False]

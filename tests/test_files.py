@@ -103,3 +103,25 @@ def test_label_distribution_and_missing_counts(spark):
     assert [tuple(r) for r in profile.label_distribution(df).collect()] == [("NAM", 2), ("NOT", 1)]
     assert sorted(tuple(r) for r in profile.missing_counts(df).collect()) == [("target_err", 1),
                                                                               ("text", 1)]
+
+
+def _file(text: str) -> str:
+    path = _fresh() + ".tsv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    return path
+
+
+def test_columns_go_by_header_name(spark):
+    path = _file("b\ta\n2\t1\n")
+    assert [tuple(r) for r in read_tsv(spark, path, ["a", "b"]).collect()] == [("1", "2")]
+    with pytest.raises(ValueError, match="no column c"):
+        read_tsv(spark, path, ["c"])
+
+
+def test_extra_fields_raise_whatever_they_hold_and_short_records_end_in_nulls(spark):
+    # Made-up records: an empty extra field before a filled one, and tabs inside quoted cells.
+    with pytest.raises(Exception, match="extra field"):
+        read_tsv(spark, _file("a\tb\n5\t6\t\t7\n"), ["a"]).collect()
+    rows = read_tsv(spark, _file('a\tb\n"x\t""y"\n1\t"2\t3"\n'), ["a", "b"]).collect()
+    assert [tuple(r) for r in rows] == [('x\t"y', None), ("1", "2\t3")]

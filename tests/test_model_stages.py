@@ -208,3 +208,36 @@ def test_resumed_first_pass_sends_only_unfinished_requests(spark, sf001):
     # Rows answered in the log keep the logged text; the live model saw the rest only.
     assert out.where(F.col("status") == "ok").count() >= ok_rows
     assert 0 < sent.value < out.count()
+
+
+def test_replay_gives_null_and_late_replies():
+    # Made-up attempts: the log leaves out null fields.
+    def answer(*recorded):
+        request = {"idempotency_key": "k", "recorded": list(recorded)}
+        return inf.call_with_retries(inf.ReplayModel().client(), request, inf.REPLAY_POLICY)
+
+    busy = {"status": "timeout"}
+    assert answer({"status": "ok"}) == ("", "ok", 1)
+    assert answer(*[busy] * 6, {"status": "ok", "reply": "late"}) == ("late", "ok", 7)
+    assert answer({"status": "ok", "reply": "a"}, {"status": "ok", "reply": "b"}) == ("b", "ok", 2)
+    assert answer(busy, busy) == (None, "failed", 2)
+    resumed = inf.ResumeModel(doubles.AlwaysRetryable()).client()
+    assert resumed({"recorded": [busy, {"status": "ok"}]}) == ""
+    with pytest.raises(inf.PermanentModelError):
+        resumed({"recorded": [busy] * 6})
+
+
+def test_large_integers_and_skipped_rows_stay_whole(spark):
+    rows = spark.range(400).selectExpr("IF(id % 2 = 0, 9007199254740993, null) AS big", "id", "CAST(null AS string) AS _request")
+    out = inf.apply_model(rows, doubles.DoubleModel(), partitions=4)
+    assert out.where("big = 9007199254740993").count() == 200
+    assert out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
+def test_rows_without_ids_are_annotated_by_the_callers_model(spark, tmp_path):
+    path = str(tmp_path / "judge.tsv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("One.\tEins.\tNOT\nOne.\tEins.\tNOT\nTwo.\t\tNUM\n")
+    out = ms.annotate_translations(spark, "unused", path, model=doubles.DoubleModel(), partitions=2)
+    assert out.count() == 3 and "_row_key" not in out.columns
+    assert {r.status for r in out.where("mt_de IS NULL").collect()} == {"skipped"}
