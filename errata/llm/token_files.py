@@ -16,6 +16,7 @@ import io
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,19 +34,37 @@ from errata.session import ship_package
 MAGIC = b"TOKENS01"
 #: Documents from which the dictionary is trained, their longest text, and the dictionary's size.
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 65_536
-#: Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 700_000
+#: Distinct pieces whose ids a worker remembers, and bytes of text that it encodes at once.
+REMEMBERED_PIECES, BLOCK_BYTES = 700_000, 8_000_000
 
-#: Unicode white space.
-SPACE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Pieces at whose ends the split pattern of byte-level BPE always ends a match: before white space, and between
-# letters or digits and the sign behind them.  A sign stays with the letters behind it, as in 's.
-_PIECE = re.compile(rf"[{SPACE}]*(?:[^\W_]+|(?:_|[^\w{SPACE}])+[^\W_]*)|[{SPACE}]+")
-_TOKENIZERS: dict[str, WordTokenizer] = {}
+# What a byte stands for: white space, a letter or digit, a sign, or part of a character beyond ASCII.
+_SPACE, _WORD, _SIGN, _BEYOND = range(4)
+_KIND = np.full(256, _BEYOND, np.uint8)
+_KIND[:128] = [_SPACE if chr(b).isspace() and b not in range(28, 32) else _WORD if chr(b).isalnum() else _SIGN
+               for b in range(128)]
+# Bytes before the last one in the UTF-8 form of white space beyond ASCII.
+_IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
+_TOKENIZERS: dict[str, PieceTokenizer] = {}
 
 
-class WordTokenizer:
-    """Ids of whole texts by the tokenizers library, which sees each distinct word once."""
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Marks bytes of UTF-8 ``data`` at which the split pattern of byte-level BPE always begins a match.
+
+    These are white space behind anything else, and a sign behind a letter or
+    digit.  Behind a character that may be white space beyond ASCII none is
+    taken; pieces are then longer, with the same ids.
+    """
+    kind = _KIND[data]
+    before, here = kind[:-1], kind[1:]
+    wide = before == _BEYOND
+    wide[1:] &= _IN_WIDE_SPACE[data[:-2]]
+    starts = np.zeros(len(data), bool)
+    starts[1:] = (here == _SPACE) & (before != _SPACE) & ~wide | (here == _SIGN) & (before == _WORD)
+    return starts
+
+
+class PieceTokenizer:
+    """Ids of whole texts by the tokenizers library, which sees each distinct piece once."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -58,21 +77,40 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text; special tokens are never added, and their names in a text are plain text."""
-        for first, last in blocks(texts):
-            split = [_PIECE.findall(text) for text in texts[first:last]]
-            if len(self.ids) > REMEMBERED_WORDS:
-                self.ids.clear()
-            new = list(set().union(*split).difference(self.ids))
-            made = self.library.encode_batch_fast(new, add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, self.width).tobytes()) for w, e in zip(new, made, strict=True))
-            for words in split:
-                yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), self.width)
-
-
-def _tokenizer(definition: str) -> WordTokenizer:
+        for first, last in blocks(texts, BLOCK_BYTES):
+            data = [text.encode() for text in texts[first:last]]
+            ends = np.cumsum([0, *map(len, data)])
+            buffer = np.frombuffer(b"".join(data), np.uint8)
+            starts = np.append(piece_starts(buffer), True)
+            starts[ends] = True
+            cuts = np.flatnonzero(starts)
+            pieces = pa.LargeStringArray.from_buffers(
+                len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(buffer)).dictionary_encode()
+            ids = self._piece_ids(pieces.dictionary.to_pylist())
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(self.width).itemsize
+            # The ids of all pieces in order, picked from those of the distinct pieces.
+            which = pieces.indices.to_numpy()
+            size = sizes[which]
+            until = np.cumsum(size)
+            place = np.repeat((np.cumsum(sizes) - sizes)[which] - until + size, size) + np.arange(size.sum())
+            tokens = np.frombuffer(b"".join(ids), self.width)[place]
+            bounds = np.append(0, until)[np.searchsorted(cuts, ends)]
+            yield from (tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        if len(self.ids) > REMEMBERED_PIECES:
+            self.ids.clear()
+        new = [piece for piece in pieces if piece not in self.ids]
+        code = np.dtype(self.width).char
+        made = self.library.encode_batch_fast(new, add_special_tokens=False)
+        self.ids.update((p, array(code, e.ids).tobytes()) for p, e in zip(new, made, strict=True))
+        return list(map(self.ids.__getitem__, pieces))
+
+
+def _tokenizer(definition: str) -> PieceTokenizer:
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _TOKENIZERS:
-        _TOKENIZERS[key] = WordTokenizer(definition)
+        _TOKENIZERS[key] = PieceTokenizer(definition)
     return _TOKENIZERS[key]
 
 
