@@ -163,6 +163,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
         batch = next(batches, None)
         if batch is None:
             return
+        end = np.array(end_id, tokenizer.width).tobytes()
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.tokens"
         fs, root = _files(folder)
         ids, offsets, sizes, starts, counts, total = [], [], [], [], [], 0
@@ -172,7 +173,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
             while batch is not None:
                 ids.append(batch.column(0))
                 for tokens in tokenizer.encode([t or "" for t in batch.column(1).to_pylist()]):
-                    frame = compressor.compress(np.append(tokens, end_id).astype(tokenizer.width).tobytes())
+                    frame = compressor.compress(tokens.tobytes() + end)
                     out.write(frame)
                     for column, value in ((offsets, at), (sizes, len(frame)), (starts, total), (counts, len(tokens) + 1)):
                         column.append(value)
@@ -223,11 +224,12 @@ def read_token_files(spark: SparkSession, folder: str, id_type: str = "bigint")
         fs, root = _files(folder)
         with fs.open_input_file(f"{root}/dictionary") as file:
             dictionary = file.read()
+        decompressor = zstandard.ZstdDecompressor(**_dictionary(dictionary))
         for row in (r for batch in batches for r in batch.to_pylist()):
             with fs.open_input_file(f"{root}/{row['file']}") as file:
                 index = read_index(file, dictionary)
                 for part in index.to_batches(max_chunksize=500):
-                    ids = [read_ids(file, dictionary, d["offset"], d["size"], row["width"]).astype("<u4").tobytes()
+                    ids = [read_ids(file, decompressor, d["offset"], d["size"], row["width"]).astype("<u4").tobytes()
                            for d in part.select(["offset", "size"]).to_pylist()]
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"], pc.add(part["start"], row["base"]), part["n_tokens"], pa.array(ids, pa.binary())],
@@ -249,7 +251,8 @@ def read_index(file: pa.NativeFile, dictionary: bytes) -> pa.Table:
     return pa.ipc.open_stream(file.read(end - at)).read_all()
 
 
-def read_ids(file: pa.NativeFile, dictionary: bytes, offset: int, size: int, width: str) -> np.ndarray:
-    """The ids of one document by its index entry."""
+def read_ids(file: pa.NativeFile, decompressor: zstandard.ZstdDecompressor, offset: int, size: int,
+             width: str) -> np.ndarray:
+    """The ids of one document by its index entry; ``decompressor`` has the folder's dictionary."""
     file.seek(offset)
-    return np.frombuffer(zstandard.ZstdDecompressor(**_dictionary(dictionary)).decompress(file.read(size)), width)
+    return np.frombuffer(decompressor.decompress(file.read(size)), width)
