@@ -278,24 +278,24 @@ def near_duplicate_pairs_of(left: DataFrame, right: DataFrame, num: int = 9,
 
     Both inputs are ``(_sig, _sh)``: one row per distinct shingle set.  This
     is an exact set-similarity join by prefix filtering: shingles are ordered
-    globally by rarity; two sets with Jaccard >= t must share a shingle among
+    by how many right sets have them; two sets with Jaccard >= t must share a shingle among
     the first ``|s| - ceil(t |s|) + 1`` of each, so only pairs sharing such a
-    prefix shingle (and passing the size bound) are compared.  Rare shingles
-    come first, so a common shingle rarely joins many sets, and identical
-    sentences were collapsed before, so repeated boilerplate forms one pair.
+    prefix shingle (and passing the size bound) are compared.  Shingles that no
+    right set has come first and join nothing, so most left sets drop out
+    there; only the right side, the smaller one, is counted.
     """
     sets = left.select("_sig", "_sh", F.lit("l").alias("_side")).unionByName(
         right.select("_sig", "_sh", F.lit("r").alias("_side")))
     tokens = sets.select("_side", "_sig", F.explode("_sh").alias("_tok"))
-    freq = tokens.groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = tokens.join(freq, "_tok").groupBy("_side", "_sig").agg(
-        F.array_sort(F.collect_list(F.struct("_freq", "_tok"))).alias("_ordered"))
+    freq = right.select(F.explode("_sh").alias("_tok")).groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
+    ranked = tokens.join(freq, "_tok", "left").groupBy("_side", "_sig").agg(F.array_sort(F.collect_list(
+        F.struct(F.coalesce("_freq", F.lit(0)).alias("_freq"), "_tok"))).alias("_ordered"))
     size = F.size("_ordered")
     # ceil(size * num / den) in integers: exact, so no prefix is cut short.
     keep = size - F.floor((size * num + (den - 1)) / den).cast("int") + 1
     prefixes = ranked.select("_side", "_sig", size.alias("_n"),
                              F.explode(F.slice("_ordered", 1, keep)).alias("_p"))
-    prefixes = prefixes.select("_side", "_sig", "_n", F.col("_p._tok").alias("_tok"))
+    prefixes = prefixes.where(F.col("_p._freq") > 0).select("_side", "_sig", "_n", F.col("_p._tok").alias("_tok"))
     lp = prefixes.where(F.col("_side") == "l").select(
         F.col("_sig").alias("_l"), F.col("_n").alias("_ln"), "_tok")
     rp = prefixes.where(F.col("_side") == "r").select(
@@ -341,19 +341,23 @@ def near_duplicate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training sentence with each held-out sentence it nearly matches (Jaccard >= 0.9).
+    """Each training sentence that nearly matches held-out ones (Jaccard >= 0.9), with its best match.
 
-    One row per pair of distinct word signatures, with the similarity, how
-    many training and held-out rows carry each side, and one example
-    sentence of each: repeated rows are counted, not paired.
+    One row per distinct word signature of the training rows: an example
+    sentence of both sides, their similarity, how many training and held-out
+    rows carry them, and ``n_matches``, the distinct held-out signatures that
+    match.  Of equally similar ones the greatest signature is shown.
     """
     tagged, sets = _tagged_sentences(spark, data_dir)
     pairs = near_duplicate_pairs_of(sets.where(~F.col("_held")), sets.where(F.col("_held")))
+    best = pairs.groupBy("_l").agg(
+        F.max(F.struct("similarity", "_r")).alias("_best"), F.count(F.lit(1)).alias("n_matches")).select(
+        "_l", "_best.*", "n_matches")
     per_sig = tagged.groupBy("_sig", "_held").agg(
         F.count(F.lit(1)).alias("_n"), F.min("src_en").alias("_example"))
     left = per_sig.where(~F.col("_held")).select(
         F.col("_sig").alias("_l"), F.col("_n").alias("train_rows"), F.col("_example").alias("train_src"))
     right = per_sig.where(F.col("_held")).select(
         F.col("_sig").alias("_r"), F.col("_n").alias("heldout_rows"), F.col("_example").alias("heldout_src"))
-    out = pairs.join(left, "_l").join(right, "_r")
-    return out.select("train_src", "heldout_src", "similarity", "train_rows", "heldout_rows")
+    out = best.join(left, "_l").join(right, "_r")
+    return out.select("train_src", "heldout_src", "similarity", "train_rows", "heldout_rows", "n_matches")

@@ -7,7 +7,7 @@ so a null rid is one value, as it is in the log's own notion of a request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from errata.functions.joins import lookup
@@ -23,8 +23,10 @@ from errata.sources.tables import load
 CALLS_CTE = "WITH calls AS (SELECT DISTINCT * FROM model_calls)\n"
 
 
-def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.dedupe_calls(load(spark, data_dir, "model_calls"))
+def _calls(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """Each call once.  Copies of a call are identical, so ``only`` filters them at the scan."""
+    calls = load(spark, data_dir, "model_calls")
+    return log_ops.dedupe_calls(calls if only is None else calls.where(only))
 
 
 def _export(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ FROM (SELECT task, count(DISTINCT (coalesce(rid, chr(0)), rid IS NULL, pass)) AS
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th-percentile latency of successful calls per task and model."""
-    ok = _calls(spark, data_dir).where(F.col("status") == "ok")
+    ok = _calls(spark, data_dir, F.col("status") == "ok")
     q = F.percentile_approx("latency_ms", [0.5, 0.95], 10000)
     return (ok.groupBy("task", "model")
             .agg(F.count(F.lit(1)).alias("n_calls"), q.alias("_q"))
@@ -148,8 +150,7 @@ WHERE r.outcome IN ('bad_request', 'exhausted')
 
 
 def _judge_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    calls = _calls(spark, data_dir)
-    return calls.where((F.col("task") == "judge") & (F.col("status") == "ok"))
+    return _calls(spark, data_dir, (F.col("task") == "judge") & (F.col("status") == "ok"))
 
 
 def parse_judge_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +208,8 @@ def annotations(segments: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = log_ops.resolve_requests(_calls(spark, data_dir))
+    calls = _calls(spark, data_dir, F.col("task").isin("backtranslate", "judge") & (F.col("pass") == 1))
+    requests = log_ops.resolve_requests(calls)
     return annotations(load(spark, data_dir, "segments"), requests)
 
 

@@ -408,10 +408,13 @@ WHERE r.outcome IS NULL OR r.outcome = 'unfinished'
 def heldout_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts of the training split against the held-out rows."""
     b = LogBuild(spark, data_dir, materialize=False)
-    flagged = lookup(b.final, b.ids.withColumn("_held", F.lit(True)), "rid")
+    # Counted before the lookup: no text is read, and rows without an id become one row per label.
+    rows = b.final.groupBy("rid", "target_err").agg(F.count(F.lit(1)).alias("_n"))
+    flagged = lookup(rows, b.ids.withColumn("_held", F.lit(True)), "rid")
     held = F.coalesce(F.col("_held"), F.lit(False))
     out = flagged.groupBy("target_err").agg(
-        F.count_if(~held).alias("n_train"), F.count_if(held).alias("n_heldout"))
+        F.sum(F.when(held, 0).otherwise(F.col("_n"))).alias("n_train"),
+        F.sum(F.when(held, F.col("_n")).otherwise(0)).alias("n_heldout"))
     return out.withColumn(
         "heldout_share", F.col("n_heldout") / (F.col("n_train") + F.col("n_heldout")))
 

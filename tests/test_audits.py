@@ -111,15 +111,20 @@ def test_near_duplicate_pairs_match_brute_force(spark, data_root, scale):
     want = set()
     for a, na in tsig.items():
         sa = _shingles(a)
+        matches = []
         for h, nh in hsig.items():
             sh = _shingles(h)
             j = len(sa & sh) / len(sa | sh)
             if j >= 0.9:
-                want.add((a, h, round(j, 9), na, nh))
+                matches.append((j, h, nh))
+        if matches:
+            j, h, nh = max(matches, key=lambda m: (m[0], m[1].encode()))
+            want.add((a, h, round(j, 9), na, nh, len(matches)))
     got = au.near_duplicate_pairs(spark, data_dir).toPandas()
-    have = {(sig(r.train_src), sig(r.heldout_src), round(r.similarity, 9), r.train_rows, r.heldout_rows)
+    have = {(sig(r.train_src), sig(r.heldout_src), round(r.similarity, 9), r.train_rows, r.heldout_rows, r.n_matches)
             for r in got.itertuples()}
     assert have == want
+    assert len(got) == len(want)
 
 
 def test_ids_with_a_line_end_are_bad(spark):
