@@ -47,7 +47,7 @@ class LogBuild:
     is then a lazy plan and the report is one Spark job, in which identical
     sub-plans (the resolved requests read by both passes, the first pass read
     by both sides of the repair split) share their shuffle output; only the
-    final dataset, which both sides of the held-out split read, is stored.
+    final dataset is stored, and only for reports that read it more than once.
     Nothing in the build is random, so both modes give the same rows.
     """
 
@@ -125,12 +125,15 @@ class LogBuild:
     def repaired(self) -> DataFrame:
         return self.repaired_with_status.select(*INJECTED_COLUMNS)
 
+    @property
+    def assembled(self) -> DataFrame:
+        """The final dataset as a plan, for reports that read it once."""
+        return ds.assemble_dataset(self.repaired, self.clean)
+
     @cached_property
     def final(self) -> DataFrame:
-        # Stored in both modes: the training split and the held-out rows are
-        # both read from it, and it is the root of every report on the split.
-        return self.store.save("final", ds.assemble_dataset(self.repaired, self.clean),
-                               metrics=_counts("mt_de"))
+        # Stored in both modes: the training split and the held-out rows are both read from it.
+        return self.store.save("final", self.assembled, metrics=_counts("mt_de"))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -295,7 +298,8 @@ BUILD_TRAINING_SET_FROM_LOG_SQL = BLOCK_HELDOUT_ROWS_SQL
 
 def training_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per label and how many of them still lack a translation."""
-    return label_blank_summary(LogBuild(spark, data_dir, materialize=False).train)
+    b = LogBuild(spark, data_dir, materialize=False)
+    return label_blank_summary(ds.block_ids(b.assembled, b.ids))
 
 
 def label_blank_summary(train: DataFrame) -> DataFrame:
@@ -408,8 +412,8 @@ WHERE r.outcome IS NULL OR r.outcome = 'unfinished'
 def heldout_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts of the training split against the held-out rows."""
     b = LogBuild(spark, data_dir, materialize=False)
-    # Counted before the lookup: no text is read, and rows without an id become one row per label.
-    rows = b.final.groupBy("rid", "target_err").agg(F.count(F.lit(1)).alias("_n"))
+    # Counted before the lookup: no text is shuffled there, and rows without an id become one row per label.
+    rows = b.assembled.groupBy("rid", "target_err").agg(F.count(F.lit(1)).alias("_n"))
     flagged = lookup(rows, b.ids.withColumn("_held", F.lit(True)), "rid")
     held = F.coalesce(F.col("_held"), F.lit(False))
     out = flagged.groupBy("target_err").agg(

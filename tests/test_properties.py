@@ -130,3 +130,20 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
         assert schemas and all("reply" not in s for s in schemas), (job.__name__, schemas)
     seg = _read_schemas(audits.source_page_concentration(spark, sf001))
     assert seg and all("src_en" not in s and "mt_de" not in s for s in seg), seg
+
+
+def test_reports_that_read_the_dataset_once_do_not_store_it(spark, sf001, monkeypatch):
+    from errata.plans import stages, training
+
+    def save(*args, **kwargs):
+        raise AssertionError("a stage table was written")
+
+    monkeypatch.setattr(stages.StageStore, "save", save)
+    for job in (training.training_label_summary, training.heldout_label_balance):
+        assert job(spark, sf001).count() > 0
+
+
+def test_task_filters_reach_the_call_log_scan(spark, sf001):
+    from errata.plans import calllog
+    plan = calllog.parse_judge_ratings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(task,judge)" in plan and "EqualTo(status,ok)" in plan
