@@ -16,12 +16,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from errata.plans import audits, calllog, files, model_stages, training, web
+from errata.plans import audits, calllog, files, model_stages, release, training, web
 from errata.session import build_session
 from errata.sources.tsv import write_tsv
 from errata.streaming import jobs as streaming
 
-MODULES = (training, calllog, audits, web, model_stages, files, streaming)
+MODULES = (training, calllog, release, audits, web, model_stages, files, streaming)
 
 
 def jobs() -> dict:

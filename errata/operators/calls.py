@@ -67,6 +67,20 @@ def request_replies(requests: DataFrame, task: str, pass_no: int) -> DataFrame:
             .select("rid", "outcome", "attempts", "reply"))
 
 
+def chosen_calls(calls: DataFrame) -> DataFrame:
+    """Per rid, the calls whose replies the build uses: ``inject`` (first pass) and ``reinject`` (second).
+
+    Each is a struct of the latest ok call (ties: larger ``call_id``), null without one.  Copies
+    of a call are identical, so the log needs no deduplication here.
+    """
+    sent = F.struct("requested_at", "call_id")
+    call = F.struct("task", "call_id", "run_id", "model", "reply")
+    passes = {"inject": 1, "reinject": 2}
+    used = {task: (F.col("task") == task) & (F.col("pass") == n) for task, n in passes.items()}
+    ok = calls.where((F.col("status") == "ok") & F.col("rid").isNotNull() & (used["inject"] | used["reinject"]))
+    return ok.groupBy("rid").agg(*[F.max_by(call, F.when(used[task], sent)).alias(task) for task in passes])
+
+
 def attach_replies(rows: DataFrame, requests: DataFrame, task: str, pass_no: int) -> DataFrame:
     """Each row with the raw reply and outcome of its request; null when it has none."""
     replies = request_replies(requests, task, pass_no).select("rid", "reply", "outcome")

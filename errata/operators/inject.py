@@ -90,14 +90,17 @@ def inject_errors(rows: DataFrame, model, task: str = "inject", pass_no: int = 1
 def reinject_blanks(injected: DataFrame, model, pass_no: int = 2,
                     recorded: DataFrame | None = None, policy: RetryPolicy = RetryPolicy(),
                     partitions: int | None = None, run_id: str = "") -> DataFrame:
-    """Resend blank rows once; filled rows pass through unchanged with status null, 0 attempts.
+    """Resend blank rows once; filled rows pass through unchanged.
+
+    Their ``status`` and ``attempts``, if the input has none, are null and 0.
 
     ``injected`` must be a stored table: it is read twice (blank and filled
     rows), and both reads must see the same rows.
     """
     cols = [c for c in injected.columns if c not in ("status", "attempts")]
+    defaults = {"status": F.lit(None).cast("string"), "attempts": F.lit(0)}
     filled = injected.where(~is_blank("mt_de_injected")).select(
-        *cols, F.lit(None).cast("string").alias("status"), F.lit(0).alias("attempts"))
+        *cols, *[F.col(c) if c in injected.columns else v.alias(c) for c, v in defaults.items()])
     blank = injected.where(is_blank("mt_de_injected")).select(*cols)
     retried = inject_errors(blank, model, "reinject", pass_no, recorded, policy, partitions, run_id)
     return filled.unionByName(retried.select(*cols, "status", "attempts"))

@@ -8,7 +8,7 @@ that does not parse is kept as ``unparsed`` and not requested again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from errata.functions.ratings import RATING_COLUMNS, parse_ratings
@@ -44,16 +44,20 @@ Rate the translation on five scales from 1 to 5. Prefer 2, 3 or 4, and use 1 or
 Reply with the five integers only, in this order, separated by tabs."""
 
 
+def backtranslate_request(key: str = "rid", run_id: str = "", recorded: Column | None = None) -> Column:
+    """The back-translation request of a row; null (not sent) without a translation."""
+    msgs = messages(("user", F.concat(F.lit(BACKTRANSLATE_PROMPT), F.col("mt_de"))))
+    return request_column(F.col(key), "backtranslate", 1, msgs, BACKTRANSLATE_TEMPERATURE,
+                          BACKTRANSLATE_MAX_TOKENS, run_id, recorded, skip_when=F.col("mt_de").isNull())
+
+
 def backtranslate(rows: DataFrame, model, recorded: DataFrame | None = None,
                   policy: RetryPolicy = RetryPolicy(), partitions: int | None = None,
                   run_id: str = "", key: str = "rid") -> DataFrame:
     """Add ``bt_en`` (``""`` on failure) and ``status``; null ``mt_de`` is skipped."""
     cols = rows.columns
     base, rec = with_recorded(rows, recorded)
-    msgs = messages(("user", F.concat(F.lit(BACKTRANSLATE_PROMPT), F.col("mt_de"))))
-    req = request_column(F.col(key), "backtranslate", 1, msgs, BACKTRANSLATE_TEMPERATURE,
-                         BACKTRANSLATE_MAX_TOKENS, run_id, rec,
-                         skip_when=F.col("mt_de").isNull())
+    req = backtranslate_request(key, run_id, rec)
     out = apply_model(base.withColumn(REQUEST_COL, req).drop("_recorded"), model, policy=policy,
                       partitions=partitions)
     return out.select(*cols, F.coalesce(F.col("reply"), F.lit("")).alias("bt_en"), "status")
@@ -67,15 +71,20 @@ def judge_messages():
     return messages(("user", content))
 
 
+def judge_request(key: str = "rid", run_id: str = "", recorded: Column | None = None) -> Column:
+    """The rating request of a row; null (not sent) when a text is missing or ``bt_en`` is blank."""
+    skip = is_blank("bt_en") | F.col("src_en").isNull() | F.col("mt_de").isNull()
+    return request_column(F.col(key), "judge", 1, judge_messages(), JUDGE_TEMPERATURE,
+                          JUDGE_MAX_TOKENS, run_id, recorded, skip_when=skip)
+
+
 def judge_translations(rows: DataFrame, model, recorded: DataFrame | None = None,
                        policy: RetryPolicy = RetryPolicy(), partitions: int | None = None,
                        run_id: str = "", key: str = "rid") -> DataFrame:
     """Add the five ratings and ``status`` (ok, unparsed, failed, or skipped for blank ``bt_en``)."""
     cols = [c for c in rows.columns if c != "status"]
     base, rec = with_recorded(rows.select(*cols), recorded)
-    skip = is_blank("bt_en") | F.col("src_en").isNull() | F.col("mt_de").isNull()
-    req = request_column(F.col(key), "judge", 1, judge_messages(), JUDGE_TEMPERATURE,
-                         JUDGE_MAX_TOKENS, run_id, rec, skip_when=skip)
+    req = judge_request(key, run_id, rec)
     out = apply_model(base.withColumn(REQUEST_COL, req).drop("_recorded"), model, policy=policy,
                       partitions=partitions)
     ratings = parse_ratings("reply")

@@ -185,32 +185,34 @@ FROM judged WHERE NOT coalesce({ratings_valid_sql('parts')}, false)
 """
 
 
-def annotations(segments: DataFrame, requests: DataFrame) -> DataFrame:
-    """The judged table from resolved back-translation and judge requests.
+def annotations_by_rid(requests: DataFrame) -> DataFrame:
+    """``bt_en`` and the five ratings of every rid that has a back-translation request.
 
-    One row per sentence pair whose rid has a back-translation request.  When
-    either call has no ok attempt, ``bt_en`` is ``""`` and the ratings null.
+    When either call has no ok attempt, ``bt_en`` is ``""`` and the ratings null.
     """
     bt = log_ops.request_replies(requests, "backtranslate", 1).select(
         "rid", F.col("outcome").alias("_bt_outcome"), F.col("reply").alias("_bt_reply"))
     jd = log_ops.request_replies(requests, "judge", 1).select(
         "rid", F.col("outcome").alias("_j_outcome"), F.col("reply").alias("_j_reply"))
     per_rid = bt.join(jd, "rid", "left")
-    rows = lookup(segments.select("rid", "src_en", "mt_de", "target_err"), per_rid, "rid", "inner")
     both_ok = (F.col("_bt_outcome") == "ok") & F.coalesce(F.col("_j_outcome") == "ok", F.lit(False))
     ratings = parse_ratings("_j_reply")
-    return rows.select(
-        "src_en", "mt_de",
-        F.when(both_ok, strip_ws("_bt_reply")).otherwise(F.lit("")).alias("bt_en"),
-        F.col("target_err").alias("label"),
-        *[F.when(both_ok, r).alias(n) for r, n in zip(ratings, RATING_COLUMNS)],
-        "rid")
+    return per_rid.select(
+        "rid", F.when(both_ok, strip_ws("_bt_reply")).otherwise(F.lit("")).alias("bt_en"),
+        *[F.when(both_ok, r).alias(n) for r, n in zip(ratings, RATING_COLUMNS)])
+
+
+def annotation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resolved first-pass back-translation and judge requests of the log."""
+    return log_ops.resolve_requests(_calls(
+        spark, data_dir, F.col("task").isin("backtranslate", "judge") & (F.col("pass") == 1)))
 
 
 def _annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    calls = _calls(spark, data_dir, F.col("task").isin("backtranslate", "judge") & (F.col("pass") == 1))
-    requests = log_ops.resolve_requests(calls)
-    return annotations(load(spark, data_dir, "segments"), requests)
+    """The judged table: one row per sentence pair whose rid has a back-translation request."""
+    segments = load(spark, data_dir, "segments").select("rid", "src_en", "mt_de", "target_err")
+    rows = lookup(segments, annotations_by_rid(annotation_requests(spark, data_dir)), "rid", "inner")
+    return rows.select("src_en", "mt_de", "bt_en", F.col("target_err").alias("label"), *RATING_COLUMNS, "rid")
 
 
 def annotations_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +220,7 @@ def annotations_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, "annotations", _annotations(spark, data_dir))
 
 
-_ANNOTATIONS_CTE = f"""
+ANNOTATIONS_CTE = f"""
 bt AS (SELECT rid, outcome AS bt_outcome, reply AS bt_reply FROM resolved
        WHERE task = 'backtranslate' AND pass = 1 AND rid IS NOT NULL),
 jd AS (SELECT rid, outcome AS j_outcome, reply AS j_reply FROM resolved
@@ -235,7 +237,7 @@ ann AS (
   FROM (SELECT *, {ratings_select_sql('parts', RATING_COLUMNS)} FROM ann0))
 """
 
-ANNOTATIONS_FROM_LOG_SQL = with_build("SELECT * FROM ann", _ANNOTATIONS_CTE)
+ANNOTATIONS_FROM_LOG_SQL = with_build("SELECT * FROM ann", ANNOTATIONS_CTE)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +254,7 @@ SELECT label, scale, score, count(*) AS count FROM (
   ON error_obviousness, error_severity, localization_complexity, contextual_dependency, adequacy_deviation
   INTO NAME scale VALUE score)
 GROUP BY label, scale, score
-""", _ANNOTATIONS_CTE)
+""", ANNOTATIONS_CTE)
 
 
 def rating_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +274,7 @@ SELECT label, count(*) AS n_rows, count(error_obviousness) AS n_rated,
        avg(localization_complexity) AS mean_localization, avg(contextual_dependency) AS mean_context,
        avg(adequacy_deviation) AS mean_adequacy
 FROM ann GROUP BY label
-""", _ANNOTATIONS_CTE)
+""", ANNOTATIONS_CTE)
 
 
 def call_cost_by_run_and_task(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,4 +326,47 @@ SELECT label, count(*) AS n_rated,
        count(*) FILTER (WHERE CASE WHEN coalesce(label, 'NOT') = 'NOT' THEN error_severity >= {SEVERE_AT}
                                    ELSE error_severity <= {MILD_AT} END) / count(*) AS disagree_share
 FROM ann WHERE error_severity IS NOT NULL GROUP BY label
-""", _ANNOTATIONS_CTE)
+""", ANNOTATIONS_CTE)
+
+
+#: The end of each scale that contradicts a clean label, and a corrupted one.  A real error may be
+#: hidden, short or plain without context, so the other scales have no direction there.
+CONTRADICTS_CLEAN = {"error_obviousness": "low", "error_severity": "high",
+                     "localization_complexity": "high", "adequacy_deviation": "high"}
+CONTRADICTS_ERROR = {"error_severity": "low", "adequacy_deviation": "low"}
+
+
+def judge_agreement_by_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low and high scores per label and rating scale, and how many contradict the label."""
+    rated = _annotations(spark, data_dir).where(F.col(RATING_COLUMNS[0]).isNotNull())
+    score = F.col("score")
+    counts = rated.unpivot(["label"], list(RATING_COLUMNS), "scale", "score").groupBy("label", "scale").agg(
+        F.count(F.lit(1)).alias("n_rated"),
+        F.count_if(score <= MILD_AT).alias("n_low"),
+        F.count_if(score >= SEVERE_AT).alias("n_high"))
+
+    def contradicting(ends: dict[str, str]) -> Column:
+        return F.coalesce(*[F.when(F.col("scale") == scale, F.col(f"n_{end}")) for scale, end in ends.items()])
+
+    disagree = F.when(is_error_label("label"), contradicting(CONTRADICTS_ERROR)).otherwise(
+        contradicting(CONTRADICTS_CLEAN))
+    return counts.withColumn("n_disagree", disagree).withColumn(
+        "disagree_share", F.col("n_disagree") / F.col("n_rated"))
+
+
+JUDGE_AGREEMENT_BY_SCALE_SQL = with_build("""
+SELECT label, scale, n_rated, n_low, n_high, n_disagree, n_disagree / n_rated AS disagree_share
+FROM (
+  SELECT *, CASE WHEN coalesce(label, 'NOT') <> 'NOT'
+                 THEN CASE WHEN scale IN ('error_severity', 'adequacy_deviation') THEN n_low END
+                 WHEN scale = 'error_obviousness' THEN n_low
+                 WHEN scale <> 'contextual_dependency' THEN n_high END AS n_disagree
+  FROM (
+    SELECT label, scale, count(*) AS n_rated, count(*) FILTER (WHERE score <= 2) AS n_low,
+           count(*) FILTER (WHERE score >= 4) AS n_high
+    FROM (
+      UNPIVOT (SELECT * FROM ann WHERE error_obviousness IS NOT NULL)
+      ON error_obviousness, error_severity, localization_complexity, contextual_dependency, adequacy_deviation
+      INTO NAME scale VALUE score)
+    GROUP BY label, scale))
+""", ANNOTATIONS_CTE)

@@ -10,22 +10,28 @@ endpoint instead: every job takes one as ``model``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errata.functions.text import is_blank
+from errata.functions.joins import lookup
+from errata.functions.ratings import RATING_COLUMNS, parse_ratings
+from errata.functions.text import is_blank, strip_ws
 from errata.operators import dataset as ds
 from errata.operators import inject as inj
 from errata.operators import judge as jdg
-from errata.operators.calls import dedupe_calls
+from errata.operators.calls import dedupe_calls, request_replies
 from errata.operators.inference import (REPLAY_POLICY, REQUEST_COL, ReplayModel, ResumeModel,
                                         RetryPolicy, apply_model, recorded_attempts,
                                         request_column)
+from errata.plans.calllog import annotation_requests
 from errata.plans.files import read_stage_file
 from errata.plans.stages import StageStore
 from errata.plans.training import LogBuild
 from errata.session import work_dir
 from errata.sources.tables import INJECTED_COLUMNS, PAIR_COLUMNS, load
+from errata.streaming.sinks import read_all, write_batch
 
 
 class Replay:
@@ -101,14 +107,15 @@ def inject_errors(spark: SparkSession, data_dir: str, model=None,
 
 
 def reinject_blanks(spark: SparkSession, data_dir: str, model=None,
-                    partitions: int | None = None) -> DataFrame:
-    """One repair pass over the stored first pass: only blank rows are sent again."""
+                    partitions: int | None = None, passes: int = 1) -> DataFrame:
+    """Up to ``passes`` repair passes over the stored first pass: only blank rows are sent again."""
     b, r = _inputs(spark, data_dir), Replay(spark, data_dir, model, partitions)
-    repaired = b.store.save(
-        "model_repaired",
-        inj.reinject_blanks(b.store.save("injected", b.injected), r.model,
-                            recorded=r.recorded("reinject", 2), policy=r.policy,
-                            partitions=r.partitions))
+    repaired = b.store.save("injected", b.injected)
+    for pass_no in range(2, passes + 2):
+        repaired = b.store.save(
+            f"model_repaired_{pass_no}",
+            inj.reinject_blanks(repaired, r.model, pass_no, r.recorded("reinject", pass_no), r.policy,
+                                r.partitions))
     b.store.export_tsv("model_repaired", repaired)
     return repaired
 
@@ -186,7 +193,8 @@ def build_training_split(store: StageStore, to_inject: DataFrame, clean: DataFra
                           inj.inject_errors(to_inject, model, recorded=inject_recorded, **kwargs),
                           metrics=counted)
     repaired = store.save("model_repaired",
-                          inj.reinject_blanks(injected, model, recorded=repair_recorded, **kwargs),
+                          inj.reinject_blanks(injected.drop("status", "attempts"), model,
+                                              recorded=repair_recorded, **kwargs),
                           metrics=counted)
     final = store.save("model_final", ds.assemble_dataset(repaired, clean, drop_blank))
     train = store.save("model_train", ds.block_ids(final, ids))
@@ -233,3 +241,70 @@ def annotate_translations(spark: SparkSession, data_dir: str, input_path: str,
     saved = store.save("judged", judged.drop("_row_key"))
     store.export_tsv("judged", saved)
     return saved
+
+
+REPLY_DDL = "ask string, reply string, status string, batch bigint, attempt string"
+
+
+def _finish_requests(store: StageStore, replies_path: str, rows: DataFrame, logged: DataFrame, task: str,
+                     request: Column, answer: str, model, policy: RetryPolicy,
+                     partitions: int | None, blocks: int) -> DataFrame:
+    """Add each row's reply to its request as ``answer`` and count a newly sent request in ``requests_sent``.
+
+    ``answer`` is null without an ok reply.  Requests that the log shows as finished are not
+    sent.  The others go out in ``blocks`` parts whose replies are stored under
+    ``replies_path`` as each part ends, and a request whose reply is there is not sent
+    again.  Equal requests are sent once.
+    """
+    logged = logged.select("rid", F.col("outcome").alias("_outcome"), F.col("reply").alias("_logged"))
+    open_request = F.when(F.coalesce(F.col("_outcome"), F.lit("unfinished")) == "unfinished", request)
+    asked = lookup(rows, logged, "rid").withColumn(REQUEST_COL, open_request)
+    asked = store.save(f"{task}_asked", asked.withColumn("ask", F.sha2(REQUEST_COL, 256)))
+
+    first_batch = time.time_ns()
+    known = read_all(store.spark, replies_path, REPLY_DDL).select("ask")
+    pending = asked.where(F.col("ask").isNotNull()).select("ask", REQUEST_COL).dropDuplicates(["ask"])
+    # Sorted, so that each part skips the pages of the others when it reads the table.
+    pending = store.save(f"{task}_pending", pending.join(known, "ask", "left_anti").withColumn(
+        "block", F.pmod(F.xxhash64("ask"), F.lit(blocks))).sortWithinPartitions("block"))
+    for block in range(blocks if not pending.isEmpty() else 0):
+        answered = apply_model(pending.where(F.col("block") == block).drop("block"), model, policy=policy,
+                               partitions=partitions)
+        write_batch(answered.select("ask", "reply", "status"), replies_path, first_batch + block)
+
+    replies = read_all(store.spark, replies_path, REPLY_DDL).select(
+        "ask", F.when(F.col("status") == "ok", F.coalesce("reply", F.lit(""))).alias("_new"),
+        (F.col("batch") >= first_batch).cast("int").alias("_sent"))
+    text = F.when(F.col("_outcome") == "ok", F.coalesce(strip_ws("_logged"), F.lit(""))).otherwise(F.col("_new"))
+    return lookup(asked, replies, "ask").withColumns({
+        answer: text, "requests_sent": F.col("requests_sent") + F.coalesce("_sent", F.lit(0)),
+    }).select(*[c for c in rows.columns if c != "requests_sent"], answer, "requests_sent")
+
+
+def resume_annotation(spark: SparkSession, data_dir: str, model, state_dir: str | None = None,
+                      policy: RetryPolicy = RetryPolicy(), partitions: int | None = None,
+                      blocks: int = 8) -> DataFrame:
+    """Finish a stopped annotation run with a live ``model``: the judged table of all sentence pairs.
+
+    Back-translations and ratings that the log holds are used as they are, and only the rest is
+    requested.  Pass the same ``state_dir`` again to also reuse the replies of a resumed run that
+    stopped; at most one of its ``blocks`` parts is then repeated.  ``bt_en`` is ``""`` when
+    either request failed.
+    """
+    state_dir = state_dir or work_dir(spark, "annotation-replies")
+    store = StageStore(spark, work_dir(spark, "resume_annotation"))
+    requests = store.save("requests", annotation_requests(spark, data_dir))
+    rows = load(spark, data_dir, "segments").select(*PAIR_COLUMNS, F.lit(0).alias("requests_sent"))
+    sending = {"model": model, "policy": policy, "partitions": partitions, "blocks": blocks}
+    rows = _finish_requests(store, f"{state_dir}/backtranslate", rows, request_replies(requests, "backtranslate", 1),
+                            "backtranslate", jdg.backtranslate_request(), "bt_en", **sending)
+    rows = _finish_requests(store, f"{state_dir}/judge", rows, request_replies(requests, "judge", 1),
+                            "judge", jdg.judge_request(), "_rating", **sending)
+    both = F.col("bt_en").isNotNull() & F.col("_rating").isNotNull()
+    judged = store.save("judged", rows.select(
+        "rid", "src_en", "mt_de", F.when(both, F.col("bt_en")).otherwise(F.lit("")).alias("bt_en"),
+        F.col("target_err").alias("label"),
+        *[F.when(both, r).alias(n) for r, n in zip(parse_ratings("_rating"), RATING_COLUMNS)],
+        "requests_sent"))
+    store.export_tsv("judged", judged)
+    return judged

@@ -16,6 +16,7 @@ registered under their own names; the tests compare the two.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,10 +50,14 @@ class LogBuild:
     by both sides of the repair split) share their shuffle output; only the
     final dataset is stored, and only for reports that read it more than once.
     Nothing in the build is random, so both modes give the same rows.
+
+    ``tables`` replaces stored input tables by name, for a build over part of
+    the data or over tables that a stream has landed.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 materialize: bool = True):
+                 materialize: bool = True, tables: Mapping[str, DataFrame] | None = None):
+        self.tables = tables or {}
         self.spark = spark
         self.data_dir = data_dir
         self.materialize = materialize
@@ -65,18 +70,21 @@ class LogBuild:
         return self.store.save(name, df, metrics=metrics, partition_by=partition_by)
 
     # inputs -----------------------------------------------------------------
+    def _table(self, name: str) -> DataFrame:
+        return self.tables[name] if name in self.tables else load(self.spark, self.data_dir, name)
+
     @cached_property
     def segments(self) -> DataFrame:
-        return load(self.spark, self.data_dir, "segments")
+        return self._table("segments")
 
     @cached_property
     def calls(self) -> DataFrame:
-        return load(self.spark, self.data_dir, "model_calls")
+        return self._table("model_calls")
 
     @cached_property
     def ids(self) -> DataFrame:
         """The held-out ids; fails when the list is missing."""
-        return ds.ids_from_lines(load(self.spark, self.data_dir, "heldout_ids"))
+        return ds.ids_from_lines(self._table("heldout_ids"))
 
     # stages -----------------------------------------------------------------
     @cached_property

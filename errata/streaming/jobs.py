@@ -1,4 +1,4 @@
-"""Incremental jobs over tables that grow by new files: label counts, the call log, injection, corpus.
+"""Incremental jobs over tables that grow by new files: label counts, call log, injection, corpus, training split.
 
 Each job reads its table as a file stream, keeps its progress in a
 checkpoint folder (``state_dir``; pass the same one to resume after a stop)
@@ -20,8 +20,10 @@ from errata.functions.text import is_error_label
 from errata.operators import inject as inj
 from errata.operators import web
 from errata.operators.calls import dedupe_calls
+from errata.operators.dataset import block_ids
 from errata.operators.inference import REPLAY_POLICY, ReplayModel, recorded_attempts
 from errata.plans.stages import StageStore
+from errata.plans.training import LogBuild
 from errata.session import path_exists, work_dir
 from errata.sources.tables import PAIR_COLUMNS, load, load_stream
 from errata.streaming.sinks import ChangelogSink, read_all, read_latest, write_batch
@@ -192,3 +194,28 @@ def corpus_view(spark: SparkSession, links_path: str, bodies_path: str) -> DataF
     out = current.join(bodies, ["url", "site"], "left")
     return out.select(F.col("site").alias("source"), "title",
                       F.coalesce(F.col("text"), F.lit("")).alias("text"), "url")
+
+
+def streaming_training_set(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                           trigger_once: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The training split of all sentence pairs, model replies and held-out ids that have arrived.
+
+    Three streams land the columns that the build needs.  The split is read from what has
+    landed: a request's latest sent reply counts and an id blocks all its rows, whenever
+    they arrive, so neither order nor copies of a call change the result.
+    """
+    state_dir = state_dir or work_dir(spark, "stream-training-set")
+    feeds = {
+        "segments": (PAIR_COLUMNS, "rid string, src_en string, mt_de string, target_err string", F.lit(True)),
+        "model_calls": (CALL_COLUMNS, CALL_DDL, F.col("task").isin("inject", "reinject")),
+        "heldout_ids": (["line"], "line string", F.lit(True)),
+    }
+    landed = {}
+    for name, (columns, ddl, wanted) in feeds.items():
+        rows = load_stream(spark, data_dir, name, max_files_per_trigger).where(wanted).select(*columns)
+        sink = ChangelogSink(f"{state_dir}/{name}/table")
+        _run(rows.writeStream.foreachBatch(sink), f"{state_dir}/{name}", trigger_once)
+        landed[name] = read_all(spark, sink.path, ddl).select(*columns)
+    build = LogBuild(spark, data_dir, materialize=False, tables=landed)
+    return block_ids(build.assembled, build.ids)

@@ -14,6 +14,8 @@ gives a wrong reply.  By row key k (an integer id):
 
 from __future__ import annotations
 
+import uuid
+
 from errata.operators.inference import PermanentModelError, RetryableModelError
 
 
@@ -58,3 +60,16 @@ class AlwaysRetryable:
         def answer(req):
             raise RetryableModelError("busy")
         return answer
+
+
+class CountingModel:
+    """Made-up replies; every request leaves a file, so that the test can count them."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def client(self):
+        def answer(request):
+            open(f"{self.folder}/{uuid.uuid4().hex}", "w").close()
+            return "1 2 3 4 5" if request["task"] == "judge" else "made-up back-translation"
+        return answer

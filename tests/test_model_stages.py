@@ -1,5 +1,7 @@
-from pyspark import cloudpickle
+import datetime
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import tests.model_double as doubles
@@ -11,6 +13,7 @@ from errata.plans import model_stages as ms
 from errata.plans import training as tr
 from errata.plans.stages import StageStore
 from errata.session import work_dir
+from errata.sources.tables import SCHEMAS
 
 cloudpickle.register_pickle_by_value(doubles)
 
@@ -69,7 +72,8 @@ def test_results_do_not_depend_on_partitioning(spark, rows):
 def test_repair_sends_blank_rows_only(spark, rows):
     store = StageStore(spark, work_dir(spark, "test-repair"))
     first = store.save("first", inj.inject_errors(rows, doubles.DoubleModel(), policy=NO_WAIT))
-    repaired = inj.reinject_blanks(first, doubles.DoubleModel(), policy=NO_WAIT).toPandas()
+    # Without the first pass's own counts, every attempt in the result is one of the repair pass.
+    repaired = inj.reinject_blanks(first.drop("status", "attempts"), doubles.DoubleModel(), policy=NO_WAIT).toPandas()
     assert len(repaired) == first.count()
     sent = repaired[repaired.attempts > 0]
     blank_first = first.where(F.col("mt_de_injected") == "").count()
@@ -241,3 +245,49 @@ def test_rows_without_ids_are_annotated_by_the_callers_model(spark, tmp_path):
     out = ms.annotate_translations(spark, "unused", path, model=doubles.DoubleModel(), partitions=2)
     assert out.count() == 3 and "_row_key" not in out.columns
     assert {r.status for r in out.where("mt_de IS NULL").collect()} == {"skipped"}
+
+
+def test_resume_annotation_sends_only_what_is_missing(spark, tmp_path):
+    at = datetime.datetime(2025, 1, 1)
+    texts = {  # rid: back-translation attempts, judge attempts
+        "both": (["ok:stored"], ["ok:5 4 3 2 1"]), "unparsed": (["ok:stored"], ["ok:no idea"]),
+        "rejected": (["bad_request:"], ["ok:5 4 3 2 1"]), "no judge": (["ok:stored"], ["timeout:"]),
+        "blank": (["ok: "], []), "spent": (["timeout:"] * 6, []), "none": ([], []),
+    }
+    segments = [(rid, "source", "text", "NAM", "s", "u", at) for rid in texts] + [
+        ("none", "source", "text", "NAM", "s", "u", at), (None, "source", "text", None, "s", "u", at),
+        ("no text", "source", None, "NOT", "s", "u", at), ("no source", None, "text", "NOT", "s", "u", at)]
+    calls = []
+    for rid, tasks in texts.items():
+        for task, attempts in zip(("backtranslate", "judge"), tasks):
+            for n, attempt in enumerate(attempts, 1):
+                status, reply = attempt.split(":")
+                calls.append((len(calls), rid, task, 1, n, at, status, reply or None, 1, 1, "r", "m", 0.0, 9))
+    root = str(tmp_path)
+    spark.createDataFrame(segments, SCHEMAS["segments"]).write.parquet(f"{root}/segments.parquet")
+    spark.createDataFrame(calls, SCHEMAS["model_calls"]).write.parquet(f"{root}/model_calls.parquet")
+    sent = tmp_path / "sent"
+    sent.mkdir()
+
+    def run():
+        out = ms.resume_annotation(spark, root, doubles.CountingModel(str(sent)), state_dir=f"{root}/state")
+        return sorted((r.rid or "", r.bt_en, r.error_obviousness, r.requests_sent) for r in out.collect())
+
+    new = "made-up back-translation"
+    want = sorted([("both", "stored", 5, 0), ("unparsed", "stored", None, 0), ("rejected", "", None, 0),
+                   ("no judge", "stored", 1, 1), ("blank", "", None, 0), ("spent", "", None, 0),
+                   ("none", new, 1, 2), ("none", new, 1, 2), ("", new, 1, 2), ("no text", "", None, 0),
+                   ("no source", "", None, 1)])
+    assert run() == want
+    assert len(list(sent.iterdir())) == 6  # equal rows share their two requests
+    assert run() == [(*row[:3], 0) for row in want]
+    assert len(list(sent.iterdir())) == 6
+
+
+def test_filled_rows_keep_their_status_in_a_repair(spark):
+    rows = spark.createDataFrame([("1", "a", "b", "NAM", "c", "ok", 3), ("2", "a", "b", "NAM", "", "failed", 6)],
+                                 "rid string, src_en string, mt_de string, target_err string, "
+                                 "mt_de_injected string, status string, attempts int")
+    out = {r.rid: r for r in inj.reinject_blanks(rows, doubles.DoubleModel()).collect()}
+    assert (out["1"].status, out["1"].attempts) == ("ok", 3)
+    assert (out["2"].mt_de_injected, out["2"].status, out["2"].attempts) == ("[NAM] b", "ok", 1)

@@ -6,6 +6,7 @@ import pytest
 
 from errata.plans import model_stages as ms
 from errata.plans import web as W
+from errata.plans.training import BLOCK_HELDOUT_ROWS_SQL
 from errata.streaming import jobs as sj
 from tests.oracle import assert_same, duck, rows_of
 
@@ -107,3 +108,19 @@ def test_compaction_keeps_the_current_rows(spark, sf001):
     folded = compact(spark, f"{state}/table", ["target_err"], "target_err string, count bigint",
                      f"{state}/compacted")
     assert rows_of(folded.toPandas()) == rows_of(current.toPandas())
+
+
+def test_call_monitor_after_restart(spark, stream_src, sf001):
+    got = _restart_run(spark, stream_src, sj.streaming_call_monitor)
+    assert_same(got, duck(sf001), "SELECT date_trunc('hour', requested_at) AS window_start, task, count(*) AS n_calls, "
+                                  "count(*) FILTER (WHERE status <> 'ok') AS n_failed "
+                                  "FROM (SELECT DISTINCT * FROM model_calls) GROUP BY 1, 2")
+
+
+def test_training_set_whatever_arrives_last(spark, stream_src, sf001):
+    root, held = stream_src
+    ids = pd.read_parquet(f"{sf001}/heldout_ids.parquet")
+    held["heldout_ids"] = ids  # ids arrive after their rows were published
+    os.rename(f"{root}/heldout_ids.parquet/part-0.parquet", f"{root}/heldout_ids.parquet/.part-0.parquet")
+    got = _restart_run(spark, (root, held), sj.streaming_training_set, max_files_per_trigger=1)
+    assert_same(got, duck(sf001), BLOCK_HELDOUT_ROWS_SQL)
