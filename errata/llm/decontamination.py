@@ -1,9 +1,8 @@
 """Benchmark decontamination: find test items in training texts, copied or edited.
 
-Word trigrams of the test items are counted over all training texts.  Of every
-few trigrams in a row, the rarest is a seed; so any copy that keeps a few words
-in a row shares a seed, and common phrases are seeds only where an item has
-nothing rarer.  Where seeds of an item occur in a text, Smith-Waterman
+Every word trigram of a test item is a seed, so any copy that keeps three words
+in a row shares one.  Where a seed occurs in a text, the words around it bound
+the score that an alignment could reach.  If that is enough, Smith-Waterman
 alignment of the words scores how much of the item is there.
 """
 
@@ -22,13 +21,13 @@ from errata.llm.words import Words, blocks
 from errata.session import ship_package
 
 SEED_WORDS = 3
-#: Of so many trigrams in a row, the rarest is a seed.
-SEED_SPREAD = 4
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 #: Least alignment score, as a share of a full match of the item.
 MIN_SCORE = 0.5
 #: Items searched for in one pass; further ones take further passes over the texts.
 ITEMS_PER_PASS = 20_000
+#: Item words that are compared with the words around seeds at once.
+BOUND_WORDS = 1_000_000
 
 
 @dataclass
@@ -49,22 +48,8 @@ def _trigrams(items: list) -> Items:
     item = np.repeat(np.arange(len(items)), n)
     place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     grams = w.grams(SEED_WORDS)[w.bounds[item] + place] if n.sum() else np.zeros(0, np.uint64)
-    return Items([r.item_id for r in items], words, grams, item, place)
-
-
-def _pick_seeds(items: Items, counts: dict[int, int]) -> Items:
-    """Keep the rarest trigram of each :data:`SEED_SPREAD` in a row, by number in the training texts."""
-    number = np.array([counts.get(g, 0) for g in items.seeds.view(np.int64).tolist()], np.int64)
-    keep = np.zeros(len(number), bool)
-    for i in range(len(items.ids)):
-        own = np.flatnonzero(items.item == i) if len(items.ids) < 50 else \
-            np.arange(*np.searchsorted(items.item, [i, i + 1]))
-        for start in range(max(1, len(own) - SEED_SPREAD + 1)):
-            run = own[start:start + SEED_SPREAD]
-            if len(run):
-                keep[run[np.argmin(number[run])]] = True
-    order = np.flatnonzero(keep)[np.argsort(items.seeds[keep], kind="stable")]
-    return Items(items.ids, items.words, items.seeds[order], items.item[order], items.place[order])
+    order = np.argsort(grams, kind="stable")
+    return Items([r.item_id for r in items], words, grams[order], item[order], place[order])
 
 
 def _hits(grams: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -90,6 +75,28 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item)) if len(item) else 0.0
 
 
+def _may_align(hashes: np.ndarray, items: list[np.ndarray], item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Whether an alignment through a seed can reach :data:`MIN_SCORE`; ``begin`` is where the item would begin.
+
+    An alignment that strays ``d`` words from the seed's diagonal has ``d`` gaps
+    or more, and matches only item words that occur within ``d`` words of their place.
+    """
+    sizes = np.array([len(w) for w in items])[item]
+    possible = np.zeros(len(item), bool)
+    chunk = np.cumsum(sizes) // BOUND_WORDS
+    for own in np.split(np.arange(len(item)), np.flatnonzero(np.diff(chunk)) + 1) if len(item) else ():
+        size = sizes[own]
+        first = np.cumsum(size) - size
+        wanted = np.concatenate([items[i] for i in item[own]])
+        place = np.repeat(begin[own] - first, size) + np.arange(len(wanted))
+        near = np.zeros(len(wanted), bool)
+        for d in range(int(size.max()) + 1):
+            for at in (place - d, place + d):
+                near |= (hashes[np.clip(at, 0, len(hashes) - 1)] == wanted)
+            possible[own] |= MATCH * np.add.reduceat(near, first, dtype=np.int64) + GAP * d >= MIN_SCORE * MATCH * size
+    return possible
+
+
 def _search(words: Words, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
     """(text, item, score, first word, last word) of each text and item that align well enough."""
     grams = words.grams(SEED_WORDS)
@@ -103,9 +110,11 @@ def _search(words: Words, items: Items) -> Iterator[tuple[int, int, float, int,
     # Where the item would begin if nothing before the seed were added or left out.
     found = pd.DataFrame({"text": np.repeat(text, n), "item": items.item[seed],
                           "begin": np.repeat(at, n) - items.place[seed]}).drop_duplicates()
+    found = found[_may_align(words.hashes, items.words, found["item"].to_numpy(), found["begin"].to_numpy())]
     for (d, i), begins in found.sort_values(["text", "item", "begin"]).groupby(["text", "item"], sort=False)["begin"]:
         item, starts = items.words[i], begins.to_numpy()
-        slack = len(item) // 2 + 2
+        # With more gaps than the item has words, no alignment scores enough.
+        slack = len(item)
         best = (0.0, 0, 0)
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > slack) + 1):
             a = max(words.bounds[d], run[0] - slack)
@@ -138,22 +147,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def _find_some(rows: DataFrame, part: list, item_type: str) -> DataFrame:
     spark = rows.sparkSession
-    all_grams = _trigrams(part)
-    wanted = spark.sparkContext.broadcast(np.unique(all_grams.seeds))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch.text.tolist()
-            for a, b in blocks(texts):
-                grams = Words(texts[a:b], lower=True).grams(SEED_WORDS)
-                if len(grams) and len(wanted.value):
-                    gram, n = np.unique(grams[_hits(grams, wanted.value)], return_counts=True)
-                    yield pd.DataFrame({"gram": gram.view(np.int64), "n": n})
-
-    # One row per trigram of the items of this pass.
-    counts = {r.gram: r.n for r in rows.mapInPandas(count, "gram bigint, n bigint")
-              .groupBy("gram").agg(F.sum("n").alias("n")).collect()}
-    shared = spark.sparkContext.broadcast(_pick_seeds(all_grams, counts))
+    shared = spark.sparkContext.broadcast(_trigrams(part))
 
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         items = shared.value
