@@ -189,8 +189,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
             F.count("*").alias("docs"), F.sum("n").alias("weight"), F.bit_xor(F.xxhash64("id")).alias("x"),
             F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")).where("docs > 1")
         fits = (F.col("docs") <= 2) | (F.col("docs") <= NODE_DOCS) & (F.col("weight") <= NODE_SHINGLES)
-        # Nodes with the same members, from several trees, are compared once.
-        sizes = sizes.groupBy("docs", "weight", "x", "y").agg(F.min("node").alias("node"))
+        # Nodes with the same members, from several trees, are compared once; those that branch again stay independent.
+        branching = F.when(~fits, F.col("node")) if depth < DEPTH - 1 else F.lit(None)
+        sizes = sizes.groupBy("docs", "weight", "x", "y", branching.alias("branching")).agg(F.min("node").alias("node")) \
+            .drop("branching")
         level = stored(nodes.join(sizes, "node").select("node", "id", "n", "docs", "weight", fits.alias("fits")),
                        f"level-{depth}")
         found = level.where("fits").select("node", F.lit(0).alias("part"), "id")

@@ -60,6 +60,18 @@ def test_groups_match_brute_force(spark, monkeypatch, small_nodes):
     assert found(near_duplicate_groups(docs, 3, 85)) == groups_by_brute_force(texts, 3, 85)
 
 
+def test_close_copies_do_not_hide_a_farther_one(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_SHINGLES", 150)  # three texts are too many for one comparison
+    draw = random.Random(8)
+    texts = {}
+    for i in range(0, 900, 3):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(82)]
+        texts[i], texts[i + 1] = " ".join(words), " ".join([*words[:-1], "end"])
+        texts[i + 2] = " ".join([*words[:-8], *[f"e{k}" for k in range(8)]])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {i: c for i, (_, c) in found(near_duplicate_groups(docs, 3, 80)).items()} == {i: i - i % 3 for i in texts}
+
+
 def test_odd_documents(spark, odd):
     rows = near_duplicate_groups(odd, 3, 85).collect()
     assert len(rows) == odd.count()
