@@ -10,7 +10,9 @@ add nearly as many as they have.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,7 +35,10 @@ CONTEXT_CHARS = 80
 MIN_CANDIDATE = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}")
 #: Marginal compressed bytes per character from which a candidate counts as novel; random letters and digits add about 1.
+#: Long ones teach the compressor their alphabet; they need this share of what a random string adds in their place.
 NOVELTY = 0.8
+ALPHABETS = (string.digits + "ABCDEF", string.digits + "abcdef", string.digits + string.ascii_uppercase,
+             string.digits + string.ascii_lowercase, string.digits + string.ascii_letters + "+/")
 
 #: Identifiers and values that are common in code and configuration.
 IDENTIFIERS = """
@@ -87,9 +92,15 @@ class Scanner:
         """Whether the candidate adds many compressed bytes to its surroundings and is no plain word."""
         if not (re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate)):
             return False
-        around = len(self.compressor.compress(f"{after}\n{before}".encode()))
-        with_it = len(self.compressor.compress(f"{after}\n{before}{candidate}".encode()))
-        return with_it - around >= self.novelty * len(candidate)
+        # Other candidates would make random strings that stand together look alike.
+        around = CANDIDATE.sub("", after) + "\n" + CANDIDATE.sub("", before)
+        size = len(self.compressor.compress(around.encode()))
+        added = len(self.compressor.compress((around + candidate).encode())) - size
+        if added >= self.novelty * len(candidate):
+            return True
+        alphabet = next((a for a in ALPHABETS if set(candidate) <= set(a)), ALPHABETS[-1])
+        chance = "".join(random.Random(len(candidate)).choices(alphabet, k=len(candidate)))
+        return added >= self.novelty * (len(self.compressor.compress((around + chance).encode())) - size)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
