@@ -1,8 +1,9 @@
 """Secret scanning: fixed patterns, and strings that stay incompressible next to known code.
 
 The patterns find assignments to password-like names, access keys and long
-hexadecimal strings.  Other candidates are long tokens shortly after a word
-such as "credential".  For each, zstandard compresses the text around it with
+hexadecimal strings.  Other candidates are long tokens near a word such as
+"credential", and those that follow each other closely from there, like the
+lines of a private key.  For each, zstandard compresses the text around it with
 and without the candidate, primed with a dictionary of common identifiers:
 names and paths that follow from the surroundings add few bytes, random keys
 add nearly as many as they have.
@@ -13,7 +14,9 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 import zstandard
@@ -29,11 +32,15 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 MIN_ASSIGNED = 12
 
-#: Words that announce a secret, and how many characters behind them count as their context.
+#: Words that announce a secret, and how many characters on both sides count as their context.
 SENSITIVE = re.compile(r"(?ai:passw|passphrase|secret|token|api.?key|credential|private.?key|bearer|auth_|signature|client_id)")
 CONTEXT_CHARS = 80
+#: Most characters between candidates that share their context: a line break with quotes and indentation.
+CLOSE_CHARS = 20
 MIN_CANDIDATE = 20
-CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}")
+_BREAK = r"(?:\s|\\[nr]){1,8}"
+#: The short last line of a key in PEM form belongs to the line before it.
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}(?:{_BREAK}[A-Za-z0-9+/=]{{1,{MIN_CANDIDATE - 1}}}(?={_BREAK}-----END))?")
 #: Marginal compressed bytes per character from which a candidate counts as novel; random letters and digits add about 1.
 #: Long ones teach the compressor their alphabet; they need this share of what a random string adds in their place.
 NOVELTY = 0.8
@@ -54,6 +61,31 @@ placeholder your_password_here your_api_key_here changeme xxxxxxxxxxxxxxxxxxxx
 """
 
 
+def _candidates(text: str) -> list[tuple[int, int]]:
+    """Long tokens near a sensitive word, and those that are linked to them by small gaps."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    begins, ends = zip(*words, strict=True)
+    tokens = []
+    for m in CANDIDATE.finditer(text):
+        # A sensitive word within a token parts the name from the value.
+        i = bisect_right(ends, m.start())
+        cut = [(m.start(), begins[i]), (ends[i], m.end())] if i < len(ends) and ends[i] <= m.end() else [m.span()]
+        tokens += [(a, b) for a, b in cut if b - a >= MIN_CANDIDATE]
+    near = []
+    for a, b in tokens:
+        before, after = bisect_right(ends, a), bisect_left(begins, b)
+        near.append(before > 0 and a - ends[before - 1] <= CONTEXT_CHARS
+                    or after < len(begins) and begins[after] - b <= CONTEXT_CHARS)
+    close = [b[0] - a[1] <= CLOSE_CHARS for a, b in pairwise(tokens)]
+    for i, linked in enumerate(close):
+        near[i + 1] |= linked and near[i]
+    for i in reversed(range(len(close))):
+        near[i] |= close[i] and near[i + 1]
+    return [t for t, n in zip(tokens, near, strict=True) if n]
+
+
 class Scanner:
     """Finds (kind, start, end, value start) spans, code points, end exclusive."""
 
@@ -75,17 +107,11 @@ class Scanner:
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
     def _novel(self, text: str, known: list[tuple[str, int, int, int]]) -> list[tuple[str, int, int, int]]:
-        found, at = [], 0
-        for word in SENSITIVE.finditer(text):
-            at, stop = max(at, word.end()), word.end() + CONTEXT_CHARS + MIN_CANDIDATE
-            # A candidate begins in the context and may end behind it.
-            while seen := CANDIDATE.search(text, at, stop):
-                m = CANDIDATE.match(text, seen.start())
-                at = m.end()
-                if not any(a < m.end() and m.start() < b for _, a, b, _ in known) and self.is_novel(
-                        text[max(0, m.start() - 4 * CONTEXT_CHARS):m.start()], m.group(),
-                        text[m.end():m.end() + 4 * CONTEXT_CHARS]):
-                    found.append(("novel", m.start(), m.end(), m.start()))
+        found = []
+        for start, end in _candidates(text):
+            if not any(a < end and start < b for _, a, b, _ in known) and self.is_novel(
+                    text[max(0, start - 4 * CONTEXT_CHARS):start], text[start:end], text[end:end + 4 * CONTEXT_CHARS]):
+                found.append(("novel", start, end, start))
         return found
 
     def is_novel(self, before: str, candidate: str, after: str) -> bool:
