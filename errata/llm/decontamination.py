@@ -24,6 +24,8 @@ SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 #: Least alignment score, as a share of a full match of the item.
 MIN_SCORE = 0.5
+#: Half of a short item is a common phrase: a copy needs so many words, or this share of an item that has few.
+MIN_WORDS, SHORT_SCORE = 7, 0.8
 #: Items searched for in one pass; further ones take further passes over the texts.
 ITEMS_PER_PASS = 20_000
 #: Item words that are compared with the words around seeds at once.
@@ -120,7 +122,7 @@ def _search(words: Words, items: Items) -> Iterator[tuple[int, int, float, int,
             a = max(words.bounds[d], run[0] - slack)
             b = min(words.bounds[d + 1], run[-1] + len(item) + slack)
             best = max(best, (align(item, words.hashes[a:b]), int(a - words.bounds[d]), int(b - words.bounds[d])))
-        if best[0] >= MIN_SCORE:
+        if best[0] >= max(MIN_SCORE, min(SHORT_SCORE, MIN_WORDS / len(item))):
             yield int(d), int(i), *best
 
 
