@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errata.llm import (bpe, chat, decontamination, near_duplicates, quality, repeated_passages, secrets,
-                        sharding, token_files, toxicity)
+from errata.llm import (bpe, centroids, chat, decontamination, near_duplicates, periodic_runs, quality,
+                        repeated_passages, secrets, sharding, token_files, toxicity)
 from errata.session import work_dir
 
 #: Shards of the document corpus.
@@ -104,3 +104,25 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return bpe.decode_documents(encoded, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    run = F.col("longest")
+    # The greatest length wins, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    listed = F.concat(listed, F.when(F.size("runs") > 0, "\n").otherwise(""))
+    start, length, period = -run["back"], run["length"], -run["short"]
+    return periodic_runs.collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored vectors with their cluster, their distance to its centroid and a digest of that centroid."""
+    found = centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
