@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errata.llm import (bpe, centroids, chat, decontamination, near_duplicates, periodic_runs, quality,
-                        repeated_passages, secrets, sharding, token_files, toxicity)
+from errata.llm import (bpe, centroids, chat, decontamination, near_duplicates, periodic_runs, personal_data,
+                        quality, repeated_passages, secrets, sharding, token_files, toxicity)
 from errata.session import work_dir
 
 #: Shards of the document corpus.
@@ -59,15 +59,29 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
+def _named(spans: F.Column) -> F.Column:
+    """kind:start:end of all spans, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much personal data each pattern finds, a digest of its places, and all spans."""
+    docs, found = _table(spark, data_dir, "documents"), F.col("found")
+    count = lambda kind: F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return personal_data.find_personal_data(docs, personal_data.train_field(docs)).select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(_named(F.filter(found, lambda s: s["kind"].isin(*personal_data.KINDS))), 256).alias("base_sha256"),
+        _named(found).alias("spans"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each pattern finds, a digest of their places, and all spans."""
     spans = F.col("secrets")
-    named = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return secrets.find_secrets(_table(spark, data_dir, "documents")).select(
         "doc_id", count("assign"), count("access"), count("hex"),
-        F.sha2(named(F.filter(spans, lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
-        named(spans).alias("spans"), count("novel"))
+        F.sha2(_named(F.filter(spans, lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+        _named(spans).alias("spans"), count("novel"))
 
 
 def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
