@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from errata.llm.words import blocks
 from errata.session import ship_package
 
 #: Split pattern of the GPT-2 family; a rank file belongs to one pattern.
@@ -19,8 +23,9 @@ PIECE_CHARS = 100_000
 
 # A match never reaches from a printed ASCII character over the white space after it.
 _BOUNDARY = re.compile(r"(?<=[!-~])(?=[ \n])")
-# The library's pattern engine overflows its stack on white space of about a million characters.
-_LONG_SPACE = re.compile(r"[ \t\n\r\f\v]{10000,}")
+# The library's pattern engine overflows its stack on white space of about a million characters.  These are the
+# characters that the pattern's \s stands for; Python's own has four more.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 _ENCODERS: dict[int, Encoder] = {}
 
@@ -49,10 +54,8 @@ class Encoder:
     def _encode_piece(self, text: str) -> list[int]:
         ids, start = [], 0
         for run in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
-            # White space before a word leaves its last character to the next match.
-            end = run.end() - (run.end() < len(text) and not text[run.end()].isspace())
-            if run.start() and text[run.start() - 1].isspace() or run.end() < len(text) and text[run.end()].isspace():
-                continue
+            # White space before anything else leaves its last character to the next match.
+            end = run.end() - (run.end() < len(text))
             ids += self.library.encode_ordinary(text[start:run.start()])
             ids += self.library._encode_single_piece(text[run.start():end])
             start = end
@@ -76,32 +79,49 @@ def worker_encoder(ranks: bytes) -> Encoder:
     return _ENCODERS[key]
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    """Token ids as 32-bit numbers; as Python objects they would take nine times the memory."""
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
+
+
+def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
+                     decoded: bool = False) -> DataFrame:
     """One row (doc_id, ids) per row of ``docs``: the token ids of its whole text.
 
-    A null or empty text has no ids.  Rows are independent, so repeated rows
-    and ids stay as they are, and other columns are ignored.
+    With ``decoded`` there is also the binary column of that name, the bytes
+    that the ids stand for, from the same pass.  A null or empty text has no
+    ids.  Rows are independent, so repeated rows and ids stay as they are, and
+    other columns are ignored.
     """
     spark: SparkSession = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)
+    rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
 
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(shared.value)
-        return texts.map(lambda t: encoder.encode(t or ""))
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for a, b in blocks(texts):
+                ids = [np.array(encoder.encode(t or ""), np.int32) for t in texts[a:b]]
+                columns = {"doc_id": batch.column(0).slice(a, b - a), "ids": _id_lists(ids)}
+                if decoded:
+                    columns["decoded"] = pa.array([encoder.decode(i.tolist()) for i in ids], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    # Not to be planned twice, for the ids and for what decodes them.
-    encoded = F.pandas_udf(encode, "array<int>").asNondeterministic()
-    return docs.select(docs[id_col].alias("doc_id"), encoded(docs[text_col]).alias("ids"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(encode, f"doc_id {kind}, ids array<int>" + (", decoded binary" if decoded else ""))
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """``encoded`` (doc_id, ids) with ``decoded``, the bytes that the ids stand for."""
+    """``encoded`` (doc_id, ids) with ``decoded``, the bytes that the ids stand for; null ids stay null."""
+    ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
         encoder = worker_encoder(shared.value)
-        return ids.map(lambda x: encoder.decode(x.tolist()))
+        return ids.map(lambda x: None if x is None else encoder.decode(x.tolist()))
 
     return encoded.withColumn("decoded", decode("ids"))

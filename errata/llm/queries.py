@@ -114,8 +114,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number and digest of its token ids, and a digest of the bytes they decode to."""
     ranks = bpe.read_ranks(f"{_tokenizer_dir(tokenizer_dir)}/byte_bpe_50k.tiktoken")
-    encoded = bpe.encode_documents(_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode_documents(encoded, ranks).select(
+    return bpe.encode_documents(_table(spark, data_dir, "documents"), ranks, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -1,9 +1,11 @@
 """Token ids: round trips and comparison with the libraries on whole texts."""
 
+import hashlib
+
 import numpy as np
 from tokenizers import Tokenizer
 
-from errata.llm import bpe, token_files
+from errata.llm import bpe, queries, token_files
 from errata.session import work_dir
 
 
@@ -20,10 +22,26 @@ def test_encoding_equals_the_library_and_decodes(spark, odd, tokenizer_dir):
 
 def test_very_long_white_space(tokenizer_dir):
     encoder = bpe.Encoder(bpe.read_ranks(f"{tokenizer_dir}/byte_bpe_50k.tiktoken"))
-    short = "a" + " " * 20_000 + "b c" + "\n" * 15_000
-    assert encoder._encode_piece(short) == encoder.library.encode_ordinary(short)
-    long = " " * 1_500_000 + "x"  # the library alone fails on this
-    assert encoder.decode(encoder.encode(long)) == long.encode()
+    for space in (" ", "\n", "\xa0", "\u3000", "\t\xa0", " \u2003\n", "\x1c", " \x1f"):
+        for end in ("", "x", " x", "\n7", "\x1c"):
+            short = "a" + space * 12_000 + "b c" + space * 11_000 + end
+            assert encoder._encode_piece(short) == encoder.library.encode_ordinary(short)
+    for space in (" ", "\xa0", "\u3000", "\t\xa0", " \n\u2028"):
+        long = space * (1_500_000 // len(space)) + "x"  # the library alone fails on this
+        assert encoder.decode(encoder.encode(long)) == long.encode()
+
+
+def test_token_digests_are_those_of_the_library(spark, tokenizer_dir, tmp_path):
+    texts = {1: "Ünder the 中 sky, we'll see 1234!", 2: None, 3: "", 4: "tab\t\tand  two spaces \n", 5: "word " * 50_000}
+    spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id bigint, text string, ids int") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    library = bpe.Encoder(bpe.read_ranks(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")).library
+    rows = {r.doc_id: tuple(r)[1:] for r in queries.document_tokens(spark, str(tmp_path), tokenizer_dir).collect()}
+    for i, text in texts.items():
+        ids = library.encode_ordinary(text or "")
+        assert rows.pop(i) == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                               hashlib.sha256((text or "").encode()).hexdigest())
+    assert not rows
 
 
 def test_files_hold_all_documents_in_order(spark, odd, tokenizer_dir):
