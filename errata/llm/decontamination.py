@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from errata.llm.words import Words, blocks
-from errata.session import ship_package
+from errata.session import ship_package, work_dir
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
@@ -167,6 +167,14 @@ def _find_some(rows: DataFrame, part: list, item_type: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is not that of a text with a test item."""
-    found = find_benchmark_items(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(found, id_col, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose id is not that of a text with a test item.
+
+    Null and empty texts stay, and so does every row without an id, whatever
+    its text holds.  Of repeated rows all go or all stay.
+    """
+    folder = f"{work_dir(docs.sparkSession, 'decontamination')}/ids"
+    # Stored first: a small table of ids is joined without a shuffle of the texts.
+    find_benchmark_items(docs, benchmark, id_col, text_col).where("doc_id IS NOT NULL") \
+        .select(F.col("doc_id").alias("listed")).distinct().write.parquet(folder)
+    listed = docs.sparkSession.read.parquet(folder)
+    return docs.join(listed, docs[id_col] == listed["listed"], "left_anti")

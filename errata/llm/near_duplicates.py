@@ -120,6 +120,16 @@ def _compare(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         .sortWithinPartitions("node", "part", "id").mapInPandas(links, "a bigint, b bigint")
 
 
+def _comparable(members: DataFrame, percent: int) -> DataFrame:
+    """Members (node, part, id) with another one of a similar size; where sizes are too far apart to link, a node parts."""
+    by_size = Window.partitionBy("node").orderBy("n", "id")
+    near = lambda less, more: F.coalesce(100 * less >= percent * more, F.lit(False))
+    sized = members.select("node", "id", "n", near(F.lag("n").over(by_size), F.col("n")).alias("follows"),
+                           near(F.col("n"), F.lead("n").over(by_size)).alias("leads"))
+    part = F.count_if(~F.col("follows")).over(by_size).cast("int")
+    return sized.withColumn("part", part).where("follows OR leads").select("node", "part", "id")
+
+
 def _dense_blocks(dense: DataFrame) -> DataFrame:
     """Members (node, part, id) of blocks of dense nodes; some documents of a node are in all its blocks."""
     parts = F.greatest(F.ceil(F.col("docs") / (NODE_DOCS // 2)), F.ceil(F.col("weight") / (NODE_SHINGLES // 2)))
@@ -195,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
             .drop("branching")
         level = stored(nodes.join(sizes, "node").select("node", "id", "n", "docs", "weight", fits.alias("fits")),
                        f"level-{depth}")
-        found = level.where("fits").select("node", F.lit(0).alias("part"), "id")
+        found = _comparable(level.where("fits"), percent)
         small = found if small is None else small.unionAll(found)
         dense = level.where("NOT fits")
         if dense.isEmpty():
@@ -205,10 +215,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
             F.xxhash64("node", F.lit(j), token(F.pmod(F.xxhash64("node", F.lit(j)), F.lit(TOKENS)).cast("int")))
             for j in range(BRANCHES)])).alias("node"))
     groups = small if dense is None else small.unionAll(_dense_blocks(dense))
-    links = stored(_compare(groups, texts, size, percent), "links")
+    # As long as the stored table is small, the texts it needs are found without a shuffle of all texts.
+    links = stored(_compare(stored(groups, "groups"), texts, size, percent), "links")
     components = connected_components(links, f"{folder}/components")
     if dense is not None:
-        more = stored(_compare(_rest_blocks(dense, components), texts, size, percent), "more-links")
+        rest = stored(_rest_blocks(dense, components), "rest-groups")
+        more = stored(_compare(rest, texts, size, percent), "more-links")
         components = connected_components(links.unionAll(more), f"{folder}/all-components")
     whole = sets.select("set_a", "set_b", "id").join(components, "id", "left") \
         .select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
@@ -226,7 +238,16 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
 
     Of rows that share an id one stays; rows without an id all stay.
     """
-    kept = near_duplicate_groups(docs, size, percent, id_col, text_col).where("kept AND doc_id IS NOT NULL") \
-        .select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.where(docs[id_col].isNotNull()).join(kept, id_col, "left_semi").dropDuplicates([id_col]) \
-        .select(*docs.columns).unionAll(docs.where(docs[id_col].isNull()))
+    spark = docs.sparkSession
+    folder = f"{work_dir(spark, 'near-duplicates')}/ids"
+    # Most ids occur once and stay; only the others are looked up, so the texts need no shuffle while these are few.
+    near_duplicate_groups(docs, size, percent, id_col, text_col).where("doc_id IS NOT NULL").groupBy("doc_id") \
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1") \
+        .select(F.col("doc_id").alias("listed"), "kept").write.parquet(folder)
+    listed = spark.read.parquet(folder)
+    repeated = listed.where("kept").select("listed")
+    same = lambda ids: docs[id_col].cast("bigint") == ids["listed"]
+    rest = docs.join(listed, same(listed), "left_anti")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionAll(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col]))
