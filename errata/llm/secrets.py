@@ -15,8 +15,10 @@ import random
 import re
 import string
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from math import log2
 
 import pandas as pd
 import zstandard
@@ -44,8 +46,8 @@ CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}(?:{_BREAK}[A-Za-z
 #: Marginal compressed bytes per character from which a candidate counts as novel; random letters and digits add about 1.
 #: Long ones teach the compressor their alphabet; they need this share of what a random string adds in their place.
 NOVELTY = 0.8
-ALPHABETS = (string.digits + "ABCDEF", string.digits + "abcdef", string.digits + string.ascii_uppercase,
-             string.digits + string.ascii_lowercase, string.digits + string.ascii_letters + "+/")
+ALPHABETS = (string.digits + "ABCDEF", string.digits + "abcdef", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters,
+             string.digits + string.ascii_uppercase, string.digits + string.ascii_lowercase, string.digits + string.ascii_letters + "+/")
 
 #: Identifiers and values that are common in code and configuration.
 IDENTIFIERS = """
@@ -61,6 +63,41 @@ placeholder your_password_here your_api_key_here changeme xxxxxxxxxxxxxxxxxxxx
 """
 
 
+#: Common words of several languages, to tell words from random letters.
+PROSE = """
+the and that with this from have which their would there about other information because government international
+people through between development responsibility management environment organization understanding something
+der die und das nicht ein eine mit sich auf für werden aber auch nach wenn über durch zwischen gesellschaft versicherung
+möglichkeit entwicklung zusammenarbeit rechtsschutz geschwindigkeit bundesregierung arbeitsplatz verantwortung
+le la les des une est pas que dans pour qui sur avec plus comme mais tout cette être faire gouvernement développement
+aujourd'hui responsabilité connaissance travailleurs environnement politique entreprise quelques
+el los las una que por con para como más pero sus este cuando entre también hasta desde gobierno desarrollo trabajadores
+conocimiento responsabilidad organización información importante diferentes nuestro
+"""
+#: Mean surprise in bits, from letter to letter, from which letters don't make words; random ones have about 6.
+UNSPELLABLE = 5.0
+
+
+def _pairs(text: str) -> Counter[str]:
+    # Capitals within a word are rare, so they stay what they are there.
+    return Counter(a + b for a, b in pairwise(re.sub(r"(?<![A-Za-z])[A-Z]+|(?<=[a-z])[A-Z](?=[a-z]{2})", lambda m: m[0].lower(), text))
+                   if a.isalpha() and b.isalpha())
+
+
+def surprise(candidate: str, around: str) -> float:
+    """Mean bits that each letter of the candidate adds, given the one before and the words that are usual there."""
+    known = _COMMON + _pairs(around)
+    after: Counter[str] = Counter()
+    for pair, n in known.items():
+        after[pair[0]] += n
+    found = _pairs(candidate)
+    bits = [n * log2((after[pair[0]] + 52 * 0.2) / (known[pair] + 0.2)) for pair, n in found.items()]
+    return sum(bits) / max(1, found.total())
+
+
+_COMMON = _pairs(PROSE + IDENTIFIERS)
+
+
 def _candidates(text: str) -> list[tuple[int, int]]:
     """Long tokens near a sensitive word, and those that are linked to them by small gaps."""
     words = [m.span() for m in SENSITIVE.finditer(text)]
@@ -108,20 +145,26 @@ class Scanner:
 
     def _novel(self, text: str, known: list[tuple[str, int, int, int]]) -> list[tuple[str, int, int, int]]:
         found = []
+        spans = sorted((a, b) for _, a, b, _ in known)
+        starts, reach = [a for a, _ in spans], [0, *accumulate((b for _, b in spans), max)]
         for start, end in _candidates(text):
-            if not any(a < end and start < b for _, a, b, _ in known) and self.is_novel(
+            # None of the spans that begin before the candidate's end reaches over its start.
+            if reach[bisect_left(starts, end)] <= start and self.is_novel(
                     text[max(0, start - 4 * CONTEXT_CHARS):start], text[start:end], text[end:end + 4 * CONTEXT_CHARS]):
                 found.append(("novel", start, end, start))
         return found
 
     def is_novel(self, before: str, candidate: str, after: str) -> bool:
-        """Whether the candidate adds many compressed bytes to its surroundings and is no plain word."""
-        if not (re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate)):
+        """Whether the candidate adds many compressed bytes to its surroundings and is neither a number nor words."""
+        if not re.search("[A-Za-z]", candidate):
             return False
         # Other candidates would make random strings that stand together look alike.
         around = CANDIDATE.sub("", after) + "\n" + CANDIDATE.sub("", before)
         size = len(self.compressor.compress(around.encode()))
         added = len(self.compressor.compress((around + candidate).encode())) - size
+        # A long word compresses hardly better than random letters, but its letters follow each other as in words.
+        if not re.search("[0-9]", candidate) and surprise(candidate, around) < UNSPELLABLE:
+            return False
         if added >= self.novelty * len(candidate):
             return True
         alphabet = next((a for a in ALPHABETS if set(candidate) <= set(a)), ALPHABETS[-1])
@@ -147,7 +190,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret value in ``text_col`` replaced by ``mark``; names before a value stay."""
+    """``docs`` with every secret value in ``text_col`` replaced by ``mark``; names before a value stay.
+
+    Null and empty texts stay as they are, and so do all other columns; repeated rows are changed alike.
+    """
     ship_package(docs.sparkSession)
 
     def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
