@@ -1,7 +1,10 @@
 """Exact removal of passages that occur more than once, by sharded suffix arrays.
 
 A passage of :data:`PASSAGE` bytes belongs to the shard of its smallest 16-byte
-hash, so equal passages of all documents meet in one shard.  Neighbouring
+hash, so equal passages of all documents meet in one shard.  Hashes of strings
+that very many documents share, such as those of a common footer, count as the
+largest: a passage that has any other text goes by that, and the rest is the
+same in all these documents.  Neighbouring
 passages mostly share that hash and travel as one stretch of text.  Stretches
 that are equal throughout are found at once, in a batch before the shuffle and
 in the shard after it; the rest goes into suffix arrays, in which neighbours
@@ -31,6 +34,8 @@ KEY = 16
 STRETCH = 1024
 #: Start of a stretch whose places are known repeats already.
 KNOWN = -1
+#: Documents in which common strings are looked for, and how many of these share a common one.
+SAMPLE_DOCS, COMMON_DOCS = 5000, 10
 #: Bytes of stretches per shard, and of text in one suffix array.
 SHARD_BYTES, ARRAY_BYTES = 8_000_000, 3_000_000
 
@@ -44,16 +49,54 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def _keys(buffer: np.ndarray) -> np.ndarray:
+    """A 63-bit hash of the :data:`KEY` bytes from each position on."""
+    words = byte_words(buffer)
+    n = max(0, len(words) - KEY + 1)
+    return mix(words[:n] ^ (words[8:8 + n] * np.uint64(0x9E3779B97F4A7C15))) >> np.uint64(1)
+
+
+class CommonKeys:
+    """Hashes that come after all others when the smallest of a passage is chosen."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.sort(keys)
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[(self.keys & np.uint64(0xFFFFF)).astype(np.int64)] = True
+
+    def last(self, keys: np.ndarray) -> np.ndarray:
+        if len(self.keys):
+            at = np.flatnonzero(self.maybe[(keys & np.uint64(0xFFFFF)).astype(np.int64)])
+            place = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
+            keys[at[self.keys[place] == keys[at]]] |= np.uint64(1 << 63)
+        return keys
+
+
+NO_KEYS = CommonKeys(np.zeros(0, np.uint64))
+
+
+def common_keys(rows: DataFrame, number: int) -> CommonKeys:
+    """Hashes that several of some :data:`SAMPLE_DOCS` among ``number`` rows share; they only decide where passages meet."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [np.unique(_keys(np.frombuffer((t or "").encode("utf-8", "surrogatepass"), np.uint8))) for t in batch.text]
+            keys, n = np.unique(np.concatenate(own), return_counts=True) if own else (np.zeros(0, np.uint64),) * 2
+            yield pd.DataFrame({"key": keys[n > 2].astype(np.int64), "n": n[n > 2]})
+
+    sample = rows.where(F.pmod("row", F.lit(max(1, number // SAMPLE_DOCS))) == 0).select("text").limit(2 * SAMPLE_DOCS)
+    found = sample.repartition(4).mapInPandas(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")) \
+        .where(F.col("n") >= COMMON_DOCS).select("key").collect()
+    return CommonKeys(np.array([r.key for r in found], np.int64).astype(np.uint64))
+
+
+def stretches(texts: list[bytes], common: CommonKeys = NO_KEYS) -> tuple[np.ndarray, ...]:
     """Stretches of passages with one smallest hash: text, start, passages, hash, and whether it may repeat itself."""
     buffer = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     base = np.cumsum(sizes) - sizes
     if not len(buffer) or sizes.max() < PASSAGE:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    words = byte_words(buffer)
-    n_keys = len(words) - KEY + 1
-    keys = mix(words[:n_keys] ^ (words[8:8 + n_keys] * np.uint64(0x9E3779B97F4A7C15)))
+    keys = common.last(_keys(buffer))
     width = PASSAGE - KEY + 1
     least = _slide(keys, width, np.minimum)
     n = np.maximum(sizes - PASSAGE + 1, 0)
@@ -172,13 +215,16 @@ def _search_shard(blobs: Iterator[bytes], array_bytes: int) -> Iterator[tuple[in
             yield from ((row, start, start + len(content)) for row, start in owners if start >= 0)
 
 
-def find_repeats(rows: DataFrame, shards: int, array_bytes: int = ARRAY_BYTES) -> DataFrame:
+def find_repeats(rows: DataFrame, shards: int, array_bytes: int = ARRAY_BYTES, common: CommonKeys = NO_KEYS) -> DataFrame:
     """(row, begin, end): the repeated bytes of ``rows`` (row, text)."""
+    shared = rows.sparkSession.sparkContext.broadcast(common)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, names = batch.text.tolist(), batch.row.tolist()
             for a, b in blocks(texts):
-                yield _cut_block([(t or "").encode("utf-8", "surrogatepass") for t in texts[a:b]], names[a:b], shards)
+                yield _cut_block([(t or "").encode("utf-8", "surrogatepass") for t in texts[a:b]], names[a:b], shards,
+                                 shared.value)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = (r for batch in batches for r in zip(batch.shard, batch.data, batch.row, batch.begin, batch.end, strict=True))
@@ -190,11 +236,11 @@ def find_repeats(rows: DataFrame, shards: int, array_bytes: int = ARRAY_BYTES) -
         .repartition("shard").sortWithinPartitions("shard").mapInPandas(search, "row bigint, begin bigint, end bigint")
 
 
-def _cut_block(texts: list[bytes], names: list[int], shards: int) -> pd.DataFrame:
+def _cut_block(texts: list[bytes], names: list[int], shards: int, common: CommonKeys) -> pd.DataFrame:
     """Stretches by shard, each content once; those found twice here are known repeats and need no search."""
     seen: dict[bytes, list] = {}
     known = []
-    for d, start, count, value, again in zip(*(x.tolist() for x in stretches(texts)), strict=True):
+    for d, start, count, value, again in zip(*(x.tolist() for x in stretches(texts, common)), strict=True):
         content = texts[d][start:start + count + PASSAGE - 1]
         first = seen.setdefault(content, [value, again, names[d], None])
         if first[3] is None:
@@ -225,9 +271,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")) \
         .withColumn("row", F.xxhash64("doc_id", "text"))
-    size = docs.select(F.sum(F.octet_length(docs[text_col]))).first()[0] or 0
+    number, size = docs.select(F.count("*"), F.coalesce(F.sum(F.octet_length(docs[text_col])), F.lit(0))).first()
     # Stretches overlap; together they have about three times the bytes of the texts.
-    found = find_repeats(rows.select("row", "text"), max(1, 3 * size // SHARD_BYTES))
+    found = find_repeats(rows.select("row", "text"), max(1, 3 * size // SHARD_BYTES), common=common_keys(rows, number))
     spans = found.groupBy("row").agg(F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end"))
 
     def remove(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from errata.llm import near_duplicates
+from errata.llm import near_duplicates, repeated_passages
 from errata.llm.components import connected_components
 from errata.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from errata.llm.repeated_passages import PASSAGE, remove_repeats, repeated_places
@@ -119,6 +119,25 @@ def test_repeats_match_brute_force(spark, odd):
     assert remove_repeats(odd).count() == odd.count() and remove_repeats(odd.limit(0)).count() == 0
 
 
+def test_a_common_footer_fills_no_shard_alone(spark):
+    draw = random.Random(12)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=7)) for _ in range(3000)]
+    prose = lambda n: " ".join(draw.choices(words, k=n))
+    footer = prose(45)
+    texts = [f"{prose(60)} {footer} {prose(20)}" for _ in range(3000)] + [f"{prose(30)} {footer}"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "row bigint, text string")
+    common = repeated_passages.common_keys(docs, len(texts))
+    data = [t.encode() for t in texts]
+    largest = []
+    for keys in (repeated_passages.NO_KEYS, common):
+        found = repeated_passages._cut_block(data, list(range(len(data))), 50, keys)
+        size = found[found.shard >= 0].data.map(len).groupby(found.shard).sum()
+        largest.append(size.max() / size.median())
+    assert largest[0] > 2 > 1.3 > largest[1]
+    rows = {r.doc_id: r.n_removed for r in remove_repeats(docs.withColumnRenamed("row", "doc_id")).collect()}
+    assert min(rows.values()) >= len(footer) and rows[3000] == rows[3001] == len(texts[3000])
+
+
 def test_arrays_of_one_shard_are_merged():
     draw = random.Random(5)
     contents = sorted({bytes(draw.choice(b"ab") for _ in range(draw.randrange(5))) + s + bytes([i])
