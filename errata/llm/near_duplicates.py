@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from errata.llm.components import connected_components
+from errata.llm.id_filter import not_listed, possibly_listed
 from errata.llm.words import Words, blocks, mix
 from errata.session import ship_package, work_dir
 
@@ -116,7 +117,9 @@ def _compare(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                 out = []
         yield pd.DataFrame(out, columns=["a", "b"])
 
-    return groups.join(texts, "id").select("node", "part", "id", "text").repartition("node", "part") \
+    # Both sides grow with the documents, so neither is broadcast.
+    wanted = possibly_listed(texts, "id", groups.select(F.col("id").alias("listed")))
+    return groups.hint("merge").join(wanted, "id").select("node", "part", "id", "text").repartition("node", "part") \
         .sortWithinPartitions("node", "part", "id").mapInPandas(links, "a bigint, b bigint")
 
 
@@ -215,7 +218,6 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
             F.xxhash64("node", F.lit(j), token(F.pmod(F.xxhash64("node", F.lit(j)), F.lit(TOKENS)).cast("int")))
             for j in range(BRANCHES)])).alias("node"))
     groups = small if dense is None else small.unionAll(_dense_blocks(dense))
-    # As long as the stored table is small, the texts it needs are found without a shuffle of all texts.
     links = stored(_compare(stored(groups, "groups"), texts, size, percent), "links")
     components = connected_components(links, f"{folder}/components")
     if dense is not None:
@@ -240,14 +242,13 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     """
     spark = docs.sparkSession
     folder = f"{work_dir(spark, 'near-duplicates')}/ids"
-    # Most ids occur once and stay; only the others are looked up, so the texts need no shuffle while these are few.
+    # Most ids occur once and stay; only the others are looked up.
     near_duplicate_groups(docs, size, percent, id_col, text_col).where("doc_id IS NOT NULL").groupBy("doc_id") \
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1") \
         .select(F.col("doc_id").alias("listed"), "kept").write.parquet(folder)
     listed = spark.read.parquet(folder)
     repeated = listed.where("kept").select("listed")
-    same = lambda ids: docs[id_col].cast("bigint") == ids["listed"]
-    rest = docs.join(listed, same(listed), "left_anti")
+    rest = not_listed(docs, id_col, listed.select("listed"))
     if repeated.isEmpty():
         return rest
-    return rest.unionAll(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col]))
+    return rest.unionAll(docs.join(repeated, docs[id_col].cast("bigint") == repeated["listed"], "left_semi").dropDuplicates([id_col]))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from errata.llm import near_duplicates, repeated_passages
+from errata.llm import id_filter, near_duplicates, repeated_passages
 from errata.llm.components import connected_components
 from errata.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from errata.llm.repeated_passages import PASSAGE, remove_repeats, repeated_places
@@ -85,6 +85,15 @@ def test_odd_documents(spark, odd):
     assert near_duplicate_groups(odd.limit(0)).count() == 0
 
 
+def test_listed_ids_are_dropped_whatever_the_bitmap_holds(spark, monkeypatch):
+    rows = spark.createDataFrame([(i if i else None, "text", 0) for i in range(300)] * 2, "id int, text string, listed int")
+    listed = spark.createDataFrame([(i,) for i in range(0, 400, 7)], "listed bigint")
+    for bits in (64, 1 << 10, 1 << 24):
+        monkeypatch.setattr(id_filter, "BITS", bits)
+        left = sorted(r.id or 0 for r in id_filter.not_listed(rows, "id", listed).collect())
+        assert left == sorted([i for i in range(300) if i % 7 or not i] * 2)
+
+
 def test_components_of_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 150), (None, 3)]
     out = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), work_dir(spark, "test"))
