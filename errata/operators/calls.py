@@ -22,6 +22,9 @@ MAX_ATTEMPTS = 6
 
 REQUEST_KEY = ["rid", "task", "pass"]
 
+#: Tasks whose replies are injected translations, with the pass that each belongs to.
+INJECTION_PASSES = {"inject": 1, "reinject": 2}
+
 
 def dedupe_calls(calls: DataFrame) -> DataFrame:
     """One row per ``call_id``; copies of a call are identical."""
@@ -75,10 +78,9 @@ def chosen_calls(calls: DataFrame) -> DataFrame:
     """
     sent = F.struct("requested_at", "call_id")
     call = F.struct("task", "call_id", "run_id", "model", "reply")
-    passes = {"inject": 1, "reinject": 2}
-    used = {task: (F.col("task") == task) & (F.col("pass") == n) for task, n in passes.items()}
+    used = {task: (F.col("task") == task) & (F.col("pass") == n) for task, n in INJECTION_PASSES.items()}
     ok = calls.where((F.col("status") == "ok") & F.col("rid").isNotNull() & (used["inject"] | used["reinject"]))
-    return ok.groupBy("rid").agg(*[F.max_by(call, F.when(used[task], sent)).alias(task) for task in passes])
+    return ok.groupBy("rid").agg(*[F.max_by(call, F.when(used[task], sent)).alias(task) for task in INJECTION_PASSES])
 
 
 def attach_replies(rows: DataFrame, requests: DataFrame, task: str, pass_no: int) -> DataFrame:

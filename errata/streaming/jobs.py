@@ -20,13 +20,12 @@ from errata.functions.text import is_error_label
 from errata.operators import inject as inj
 from errata.operators import web
 from errata.operators.calls import dedupe_calls
-from errata.operators.dataset import block_ids
 from errata.operators.inference import REPLAY_POLICY, ReplayModel, recorded_attempts
 from errata.plans.stages import StageStore
-from errata.plans.training import LogBuild
-from errata.session import path_exists, work_dir
+from errata.session import RECOMMENDED_CONF, path_exists, work_dir
 from errata.sources.tables import PAIR_COLUMNS, load, load_stream
 from errata.streaming.sinks import ChangelogSink, read_all, read_latest, write_batch
+from errata.streaming.training_rows import EMITTED, training_rows
 
 
 def _run(query_builder, state_dir: str, trigger_once: bool = True):
@@ -201,21 +200,28 @@ def streaming_training_set(spark: SparkSession, data_dir: str, state_dir: str |
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The training split of all sentence pairs, model replies and held-out ids that have arrived.
 
-    Three streams land the columns that the build needs.  The split is read from what has
-    landed: a request's latest sent reply counts and an id blocks all its rows, whenever
-    they arrive, so neither order nor copies of a call change the result.
+    Every micro-batch publishes the rows of the row ids that it changed under
+    ``<state_dir>/table``: a late reply fills its row, a better one replaces
+    it, and an id listed later takes its rows back.  A batch costs what it
+    brings, however many rows have been published, and neither the order of
+    arrival nor a restart changes the result.
     """
     state_dir = state_dir or work_dir(spark, "stream-training-set")
-    feeds = {
-        "segments": (PAIR_COLUMNS, "rid string, src_en string, mt_de string, target_err string", F.lit(True)),
-        "model_calls": (CALL_COLUMNS, CALL_DDL, F.col("task").isin("inject", "reinject")),
-        "heldout_ids": (["line"], "line string", F.lit(True)),
-    }
-    landed = {}
-    for name, (columns, ddl, wanted) in feeds.items():
-        rows = load_stream(spark, data_dir, name, max_files_per_trigger).where(wanted).select(*columns)
-        sink = ChangelogSink(f"{state_dir}/{name}/table")
-        _run(rows.writeStream.foreachBatch(sink), f"{state_dir}/{name}", trigger_once)
-        landed[name] = read_all(spark, sink.path, ddl).select(*columns)
-    build = LogBuild(spark, data_dir, materialize=False, tables=landed)
-    return block_ids(build.assembled, build.ids)
+    feeds = [load_stream(spark, data_dir, name, max_files_per_trigger) for name in ("segments", "model_calls", "heldout_ids")]
+    sink = ChangelogSink(f"{state_dir}/table")
+    # Keyed state of this kind needs the RocksDB store, whatever the session uses for other queries.
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store, None)
+    spark.conf.set(store, RECOMMENDED_CONF[store])
+    try:
+        _run(training_rows(*feeds).writeStream.outputMode("update").foreachBatch(sink), state_dir, trigger_once)
+    finally:
+        spark.conf.set(store, before) if before else spark.conf.unset(store)
+    return published_training_set(spark, state_dir)
+
+
+def published_training_set(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The training split as the last finished micro-batch of :func:`streaming_training_set` left it."""
+    latest = read_latest(spark, f"{state_dir}/table", ["key"], EMITTED)
+    rows = latest.select("rid", F.explode("pairs").alias("pair"))
+    return rows.select("rid", "pair.*", F.explode(F.sequence(F.lit(1), F.col("pair.copies")))).select(*PAIR_COLUMNS)

@@ -124,3 +124,35 @@ def test_training_set_whatever_arrives_last(spark, stream_src, sf001):
     os.rename(f"{root}/heldout_ids.parquet/part-0.parquet", f"{root}/heldout_ids.parquet/.part-0.parquet")
     got = _restart_run(spark, (root, held), sj.streaming_training_set, max_files_per_trigger=1)
     assert_same(got, duck(sf001), BLOCK_HELDOUT_ROWS_SQL)
+
+
+@pytest.mark.parametrize("cuts", [1, 4])
+def test_training_set_of_odd_rows_in_any_order(spark, data_root, cuts, tmp_path):
+    for name in ("segments", "model_calls", "heldout_ids"):
+        rows = pd.read_parquet(f"{data_root}/odd/{name}.parquet").sample(frac=1, random_state=cuts)
+        os.makedirs(f"{tmp_path}/{name}.parquet")
+        for i in range(cuts):
+            rows.iloc[i::cuts].to_parquet(f"{tmp_path}/{name}.parquet/part-{i}.parquet", index=False)
+    got = sj.streaming_training_set(spark, str(tmp_path), max_files_per_trigger=1)
+    assert_same(got, duck(f"{data_root}/odd"), BLOCK_HELDOUT_ROWS_SQL)
+
+
+def test_every_batch_updates_the_published_split(spark, tmp_path):
+    # Made-up rows that arrive one by one.
+    pair = ("7", "Take two.", "Nimm zwei.", "NUM")
+    call = lambda n, task, at, reply: (n, "7", task, 1 + (task == "reinject"), 1, pd.Timestamp(at), "ok", reply)
+    steps = [
+        ("segments", [pair], {"": 1}), ("model_calls", [call(1, "reinject", "2025-05-02", " Nimm vier. ")], {"Nimm vier.": 1}),
+        ("model_calls", [call(3, "inject", "2025-05-03", "Nimm drei.")], {"Nimm drei.": 1}),
+        ("model_calls", [call(2, "inject", "2025-05-01", "Nimm acht.")], {"Nimm drei.": 1}),
+        ("segments", [pair], {"Nimm drei.": 2}), ("heldout_ids", [(" 7 ",)], {}), ("segments", [pair], {})]
+    columns = {"segments": ["rid", "src_en", "mt_de", "target_err"], "heldout_ids": ["line"],
+               "model_calls": ["call_id", "rid", "task", "pass", "attempt", "requested_at", "status", "reply"]}
+    for name in columns:
+        os.makedirs(f"{tmp_path}/tables/{name}.parquet")
+    for i, (name, rows, want) in enumerate(steps):
+        pd.DataFrame(rows, columns=columns[name]).astype({"pass": "int32", "attempt": "int32"} if name == "model_calls" else {}) \
+            .to_parquet(f"{tmp_path}/tables/{name}.parquet/part-{i}.parquet", index=False, coerce_timestamps="us")
+        sj.streaming_training_set(spark, f"{tmp_path}/tables", state_dir=f"{tmp_path}/state")
+        split = sj.published_training_set(spark, f"{tmp_path}/state")
+        assert {r.mt_de: r["count"] for r in split.groupBy("mt_de").count().collect()} == want
