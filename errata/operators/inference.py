@@ -1,8 +1,8 @@
 """Distributed model calls with bounded retries.
 
 A *model* is a picklable object with a ``client()`` method returning a
-callable ``request -> str``; ``client()`` runs once per task, so a connection
-pool or session is shared by the rows of a partition.  A request is a dict::
+callable ``request -> str``; ``client()`` runs once per thread of a task, so a
+connection or session is shared by many rows.  A request is a dict::
 
     {"key", "task", "pass", "attempt", "idempotency_key",
      "messages": [{"role", "content"}, ...], "temperature", "max_output_tokens",
@@ -13,9 +13,8 @@ be retried (a rejected request); any other exception is retried.  Requests
 are built with native expressions and handed to Python as one JSON column,
 and Arrow carries all other columns past Python unchanged.
 
-Concurrency is bounded by the number of partitions of the input (each task
-sends one request at a time), so ``partitions`` is the knob for the rate a
-model endpoint sees.  Rows are hash-partitioned by the idempotency key, which
+An endpoint sees up to ``partitions`` times :attr:`RetryPolicy.in_flight`
+requests at once.  Rows are hash-partitioned by the idempotency key, which
 is a hash of the run, task, pass, row key and prompt: a retried Spark task
 recomputes the same keys and the same jitter, and the endpoint can drop
 duplicates.
@@ -26,8 +25,10 @@ from __future__ import annotations
 import json
 import random
 import sys
+import threading
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -52,17 +53,40 @@ class RetryableModelError(Exception):
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """Up to ``max_attempts`` tries, waiting ``base ** attempt`` s plus up to ``jitter`` s between."""
+    """How requests are sent.
+
+    Each has up to ``max_attempts`` tries, waiting ``base ** attempt`` s plus
+    up to ``jitter`` s between.  A task has up to ``in_flight`` requests open
+    at once, and starts no more than ``per_second`` calls a second, if given.
+    """
 
     max_attempts: int = 6
     base_seconds: float = 2.0
     jitter_seconds: float = 0.6
     wait: bool = True
+    in_flight: int = 1
+    per_second: float | None = None
 
     def delay(self, attempt: int, rng: random.Random) -> float:
         return self.base_seconds ** attempt + rng.uniform(0.0, self.jitter_seconds)
 
 
+class Pace:
+    """Spaces out the calls of all threads of a task; without a rate they go at once."""
+
+    def __init__(self, per_second: float | None, clock: Callable[[], float] = time.monotonic,
+                 sleep: Callable[[float], None] = time.sleep):
+        self.gap, self.clock, self.sleep = 1 / per_second if per_second else 0.0, clock, sleep
+        self.lock, self.next = threading.Lock(), 0.0
+
+    def wait(self) -> None:
+        if self.gap:
+            with self.lock:
+                start = max(self.next, self.clock())
+                self.next = start + self.gap
+            self.sleep(max(0.0, start - self.clock()))
+
+
 def call_with_retries(client: Callable[[dict], str], request: dict,
                       policy: RetryPolicy, sleep: Callable[[float], None] = time.sleep):
     """``(reply, status, attempts)`` for one request; reply is stripped, null on failure."""
@@ -126,22 +150,23 @@ def apply_model(df: DataFrame, model, request_col: str = REQUEST_COL,
     request_at = df.columns.index(request_col)
 
     def run(batches):
-        client = model.client()
-        for batch in batches:
-            replies, statuses, attempts = [], [], []
-            for raw in batch.column(request_at).to_pylist():
-                if raw is None:
-                    replies.append(None)
-                    statuses.append("skipped")
-                    attempts.append(0)
-                    continue
-                reply, status, n = call_with_retries(client, json.loads(raw), policy)
-                replies.append(reply)
-                statuses.append(status)
-                attempts.append(n)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(replies, pa.string()), pa.array(statuses, pa.string()),
-                 pa.array(attempts, pa.int32())], names=[f.name for f in out_schema.fields])
+        own, pace = threading.local(), Pace(policy.per_second)
+
+        def send(request: dict) -> str:
+            pace.wait()
+            return own.client(request)
+
+        def answer(raw: str | None) -> tuple[str | None, str, int]:
+            return (None, "skipped", 0) if raw is None else call_with_retries(send, json.loads(raw), policy)
+
+        # One client per thread, as clients need not be safe to share; replies keep the order of their rows.
+        with ThreadPoolExecutor(policy.in_flight, initializer=lambda: setattr(own, "client", model.client())) as pool:
+            for batch in batches:
+                replies, statuses, attempts = zip(*pool.map(answer, batch.column(request_at).to_pylist()), strict=True) \
+                    if len(batch) else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(replies, pa.string()), pa.array(statuses, pa.string()),
+                     pa.array(attempts, pa.int32())], names=[f.name for f in out_schema.fields])
 
     return df.mapInArrow(run, out_schema)
 

@@ -28,6 +28,7 @@ from errata.operators import calls as log_ops
 from errata.operators import dataset as ds
 from errata.operators.profile import label_distribution
 from errata.operators.verify import error_signals
+from errata.operators.word_alignment import ROUNDS, learn_translations, untranslated_words
 from errata.plans.sqltext import blank_sql, squeeze_sql, strip_sql, with_build
 from errata.plans.stages import StageStore
 from errata.session import work_dir
@@ -474,3 +475,15 @@ def verification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     # The window runs over the aggregated counts: a few verdicts per label.
     total = F.sum("n_rows").over(Window.partitionBy("target_err"))
     return counts.select("target_err", "verdict", "n_rows", (F.col("n_rows") / total).alias("share"))
+
+
+def find_untranslated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source words that each injected translation no longer renders, to locate its error.
+
+    Word translations are learnt from all clean rows and stored with their
+    chances; the folder is logged.
+    """
+    b = LogBuild(spark, data_dir, materialize=False)
+    chances = learn_translations(b.clean, b.store)
+    log.info("word translations: %s", b.store.path(f"word_translations_{ROUNDS - 1}"))
+    return untranslated_words(b.repaired, chances, b.store)

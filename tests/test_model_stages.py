@@ -1,4 +1,5 @@
 import datetime
+import time
 
 import pytest
 from pyspark import cloudpickle
@@ -291,3 +292,36 @@ def test_filled_rows_keep_their_status_in_a_repair(spark):
     out = {r.rid: r for r in inj.reinject_blanks(rows, doubles.DoubleModel()).collect()}
     assert (out["1"].status, out["1"].attempts) == ("ok", 3)
     assert (out["2"].mt_de_injected, out["2"].status, out["2"].attempts) == ("[NAM] b", "ok", 1)
+
+
+class SlowModel:
+    """Answers after a short wait, with the name of the request."""
+
+    def client(self):
+        def answer(request: dict) -> str:
+            time.sleep(0.05)
+            return f"reply {request['key']}"
+        return answer
+
+
+def test_requests_in_flight_keep_rows_and_save_time(spark):
+    rows = spark.createDataFrame([(str(i), "a", "b", "NUM") for i in range(80)], "rid string, src_en string, mt_de string, target_err string") \
+        .coalesce(1)
+    taken, found = [], []
+    for n in (1, 8):
+        start = time.perf_counter()
+        out = inj.inject_errors(rows, SlowModel(), policy=inf.RetryPolicy(in_flight=n))
+        found.append([(r.rid, r.mt_de_injected, r.status) for r in out.collect()])
+        taken.append(time.perf_counter() - start)
+    assert found[0] == found[1] == [(str(i), f"reply {i}", "ok") for i in range(80)]
+    assert taken[0] - taken[1] > 2
+
+
+def test_calls_of_a_task_keep_their_rate():
+    now = [0.0]
+    pace = inf.Pace(4, clock=lambda: now[0], sleep=lambda s: now.__setitem__(0, now[0] + s))
+    times = []
+    for _ in range(5):
+        pace.wait()
+        times.append(now[0])
+    assert times == [0.0, 0.25, 0.5, 0.75, 1.0]
