@@ -7,6 +7,8 @@ so a null rid is one value, as it is in the log's own notion of a request.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,15 @@ from errata.functions.joins import lookup
 from errata.functions.ratings import RATING_COLUMNS, parse_failure, parse_ratings
 from errata.functions.text import is_error_label, strip_ws
 from errata.operators import calls as log_ops
+from errata.operators.fidelity import LONGEST, f_score, ngram_counts
 from errata.plans.sqltext import (rating_parts_sql, ratings_select_sql, ratings_valid_sql,
                                   strip_sql, with_build)
 from errata.plans.stages import StageStore
-from errata.session import work_dir
+from errata.session import ship_package, work_dir
 from errata.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 CALLS_CTE = "WITH calls AS (SELECT DISTINCT * FROM model_calls)\n"
 
 
@@ -370,3 +375,15 @@ FROM (
       INTO NAME scale VALUE score)
     GROUP BY label, scale))
 """, ANNOTATIONS_CTE)
+
+
+def backtranslation_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each back-translation matches its source, in 0..1; the score of the whole corpus is stored and logged."""
+    ship_package(spark)
+    store = StageStore(spark, work_dir(spark, "backtranslation-fidelity"))
+    counted = _annotations(spark, data_dir).withColumn("counts", ngram_counts(F.col("bt_en"), F.col("src_en")))
+    rows = store.save("counts", counted.select("rid", "src_en", "bt_en", "label", "counts.*"))
+    each = [[F.col(name)[n] for n in range(LONGEST)] for name in ("matches", "said", "source")]
+    corpus = store.save("corpus", rows.agg(f_score(*[[F.sum(c) for c in columns] for columns in each]).alias("chrf")))
+    log.info("back-translation fidelity of the corpus: %s", corpus.first().chrf)
+    return rows.select("rid", "src_en", "bt_en", "label", f_score(*each).alias("chrf"))
