@@ -17,6 +17,7 @@ from errata.functions.text import (CLEAN_LABEL, ERROR_TYPES, MISSING_WORDS, asci
                                    is_blank, split_ws, squeeze_ws)
 from errata.operators import dataset as ds
 from errata.operators import profile
+from errata.operators.similar_sentences import similar_pairs, word_shingles
 from errata.plans.sqltext import blank_sql, squeeze_sql, strip_sql
 from errata.plans.stages import StageStore
 from errata.plans.training import LogBuild
@@ -255,63 +256,6 @@ FROM segments GROUP BY target_err
 
 # --- near-duplicate leakage -----------------------------------------------------
 
-def word_shingles(words: F.Column) -> F.Column:
-    """Distinct word trigrams of a word array; under three words, the words as one shingle.
-
-    ``words`` should be a column reference: the lambda reads it once per
-    trigram, and an expression there would be evaluated again each time.
-    """
-    n = F.size(words)
-    trigrams = F.transform(F.sequence(F.lit(0), n - 3),
-                           lambda i: F.array_join(F.slice(words, i + 1, 3), " "))
-    return F.array_distinct(F.when(n < 3, F.array(F.array_join(words, " "))).otherwise(trigrams))
-
-
-def near_duplicate_keys(left: DataFrame, right: DataFrame, num: int = 9, den: int = 10) -> DataFrame:
-    """Keys of ``left`` whose shingle set has Jaccard >= num/den with some ``right`` set."""
-    return near_duplicate_pairs_of(left, right, num, den).select(F.col("_l").alias("_sig")).distinct()
-
-
-def near_duplicate_pairs_of(left: DataFrame, right: DataFrame, num: int = 9,
-                            den: int = 10) -> DataFrame:
-    """Pairs ``(_l, _r, similarity)`` of left and right sets with Jaccard >= num/den.
-
-    Both inputs are ``(_sig, _sh)``: one row per distinct shingle set.  This
-    is an exact set-similarity join by prefix filtering: shingles are ordered
-    by how many right sets have them; two sets with Jaccard >= t must share a shingle among
-    the first ``|s| - ceil(t |s|) + 1`` of each, so only pairs sharing such a
-    prefix shingle (and passing the size bound) are compared.  Shingles that no
-    right set has come first and join nothing, so most left sets drop out
-    there; only the right side, the smaller one, is counted.
-    """
-    sets = left.select("_sig", "_sh", F.lit("l").alias("_side")).unionByName(
-        right.select("_sig", "_sh", F.lit("r").alias("_side")))
-    tokens = sets.select("_side", "_sig", F.explode("_sh").alias("_tok"))
-    freq = right.select(F.explode("_sh").alias("_tok")).groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = tokens.join(freq, "_tok", "left").groupBy("_side", "_sig").agg(F.array_sort(F.collect_list(
-        F.struct(F.coalesce("_freq", F.lit(0)).alias("_freq"), "_tok"))).alias("_ordered"))
-    size = F.size("_ordered")
-    # ceil(size * num / den) in integers: exact, so no prefix is cut short.
-    keep = size - F.floor((size * num + (den - 1)) / den).cast("int") + 1
-    prefixes = ranked.select("_side", "_sig", size.alias("_n"),
-                             F.explode(F.slice("_ordered", 1, keep)).alias("_p"))
-    prefixes = prefixes.where(F.col("_p._freq") > 0).select("_side", "_sig", "_n", F.col("_p._tok").alias("_tok"))
-    lp = prefixes.where(F.col("_side") == "l").select(
-        F.col("_sig").alias("_l"), F.col("_n").alias("_ln"), "_tok")
-    rp = prefixes.where(F.col("_side") == "r").select(
-        F.col("_sig").alias("_r"), F.col("_n").alias("_rn"), "_tok")
-    pairs = (lp.join(rp, "_tok")
-             .where((F.col("_ln") * num <= F.col("_rn") * den) & (F.col("_rn") * num <= F.col("_ln") * den))
-             .select("_l", "_r").distinct())
-    lsets = left.select(F.col("_sig").alias("_l"), F.col("_sh").alias("_lsh"))
-    rsets = right.select(F.col("_sig").alias("_r"), F.col("_sh").alias("_rsh"))
-    scored = pairs.join(lsets, "_l").join(rsets, "_r")
-    inter = F.size(F.array_intersect("_lsh", "_rsh"))
-    union = F.size("_lsh") + F.size("_rsh") - inter
-    return scored.where(inter * den >= union * num).select(
-        "_l", "_r", (inter / union).alias("similarity"))
-
-
 def _tagged_sentences(spark: SparkSession, data_dir: str):
     """Final rows tagged with the held-out flag and a word signature, and the distinct signatures."""
     b = LogBuild(spark, data_dir, materialize=False)
@@ -334,7 +278,8 @@ def near_duplicate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     only, so a sentence repeated thousands of times is compared once.
     """
     tagged, sets = _tagged_sentences(spark, data_dir)
-    flagged = near_duplicate_keys(sets.where(~F.col("_held")), sets.where(F.col("_held")))
+    flagged = similar_pairs(sets.where(~F.col("_held")), sets.where(F.col("_held"))).select(
+        F.col("_l").alias("_sig")).distinct()
     train = tagged.where(~F.col("_held"))
     out = lookup(train, flagged.withColumn("_hit", F.lit(True)), "_sig")
     return out.select("rid", "src_en", F.coalesce(F.col("_hit"), F.lit(False)).alias("near_dup"))
@@ -349,7 +294,7 @@ def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     match.  Of equally similar ones the greatest signature is shown.
     """
     tagged, sets = _tagged_sentences(spark, data_dir)
-    pairs = near_duplicate_pairs_of(sets.where(~F.col("_held")), sets.where(F.col("_held")))
+    pairs = similar_pairs(sets.where(~F.col("_held")), sets.where(F.col("_held")))
     best = pairs.groupBy("_l").agg(
         F.max(F.struct("similarity", "_r")).alias("_best"), F.count(F.lit(1)).alias("n_matches")).select(
         "_l", "_best.*", "n_matches")

@@ -26,6 +26,7 @@ from errata.functions.joins import lookup
 from errata.functions.text import is_blank, squeeze_ws, strip_ws
 from errata.operators import calls as log_ops
 from errata.operators import dataset as ds
+from errata.operators.heldout import select_heldout
 from errata.operators.profile import label_distribution
 from errata.operators.verify import error_signals
 from errata.operators.word_alignment import ROUNDS, learn_translations, untranslated_words
@@ -487,3 +488,17 @@ def find_untranslated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     chances = learn_translations(b.clean, b.store)
     log.info("word translations: %s", b.store.path(f"word_translations_{ROUNDS - 1}"))
     return untranslated_words(b.repaired, chances, b.store)
+
+
+def select_heldout_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new held-out set for the stored sentence pairs: every pair, its group's size and its side.
+
+    The held-out ids are written as text, one per line, as the build reads them, and the label
+    counts of both sides as a table; their folders are logged.
+    """
+    store = StageStore(spark, work_dir(spark, "heldout-set"))
+    rows = store.save("sides", select_heldout(load(spark, data_dir, "segments"), store))
+    rows.where("heldout").select("rid").distinct().write.text(store.path("heldout_ids"))
+    store.save("label_counts", rows.groupBy("target_err", "heldout").agg(F.count(F.lit(1)).alias("n_rows")))
+    log.info("held-out ids: %s, label counts: %s", store.path("heldout_ids"), store.path("label_counts"))
+    return rows
