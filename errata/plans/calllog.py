@@ -16,6 +16,7 @@ from errata.functions.joins import lookup
 from errata.functions.ratings import RATING_COLUMNS, parse_failure, parse_ratings
 from errata.functions.text import is_error_label, strip_ws
 from errata.operators import calls as log_ops
+from errata.operators import concurrency
 from errata.operators.fidelity import LONGEST, f_score, ngram_counts
 from errata.plans.sqltext import (rating_parts_sql, ratings_select_sql, ratings_valid_sql,
                                   strip_sql, with_build)
@@ -387,3 +388,27 @@ def backtranslation_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = store.save("corpus", rows.agg(f_score(*[[F.sum(c) for c in columns] for columns in each]).alias("chrf")))
     log.info("back-translation fidelity of the corpus: %s", corpus.first().chrf)
     return rows.select("rid", "src_en", "bt_en", "label", f_score(*each).alias("chrf"))
+
+
+def requests_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open calls per run: peak and its moment, busy time and mean, to set rate limits by."""
+    return concurrency.requests_in_flight(load(spark, data_dir, "model_calls"))
+
+
+REQUESTS_IN_FLIGHT_SQL = CALLS_CTE.rstrip() + """,
+moments AS (
+  SELECT run_id, moment, sum(change) AS change FROM (
+    SELECT run_id, requested_at AS moment, 1 AS change FROM calls WHERE latency_ms > 0
+    UNION ALL SELECT run_id, requested_at + to_milliseconds(latency_ms), -1 FROM calls WHERE latency_ms > 0)
+  GROUP BY run_id, moment),
+swept AS (
+  SELECT run_id, moment, sum(change) OVER w AS n, epoch_us(lead(moment) OVER w) - epoch_us(moment) AS lasts
+  FROM moments WINDOW w AS (PARTITION BY run_id ORDER BY moment)),
+busy AS (
+  SELECT run_id, max(n) AS peak, arg_max(moment, (n, -epoch_us(moment))) AS peak_at,
+         sum(lasts) FILTER (WHERE n > 0) AS busy, sum(n * lasts) AS call_time
+  FROM swept GROUP BY run_id)
+SELECT r.run_id, CAST(coalesce(peak, 0) AS BIGINT) AS peak, peak_at, coalesce(busy, 0) / 1e6 AS busy_seconds,
+       call_time / busy AS mean_in_flight
+FROM (SELECT DISTINCT run_id FROM calls) r LEFT JOIN busy ON busy.run_id = r.run_id
+"""

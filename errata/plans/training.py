@@ -28,6 +28,7 @@ from errata.operators import calls as log_ops
 from errata.operators import dataset as ds
 from errata.operators.heldout import select_heldout
 from errata.operators.profile import label_distribution
+from errata.operators.sampling import draw_by_label
 from errata.operators.verify import error_signals
 from errata.operators.word_alignment import ROUNDS, learn_translations, untranslated_words
 from errata.plans.sqltext import blank_sql, squeeze_sql, strip_sql, with_build
@@ -502,3 +503,8 @@ def select_heldout_set(spark: SparkSession, data_dir: str) -> DataFrame:
     store.save("label_counts", rows.groupBy("target_err", "heldout").agg(F.count(F.lit(1)).alias("n_rows")))
     log.info("held-out ids: %s, label counts: %s", store.path("heldout_ids"), store.path("label_counts"))
     return rows
+
+
+def choose_rows_to_rate(spark: SparkSession, data_dir: str, n: int = 2000, seed: int = 0) -> DataFrame:
+    """The ``n`` rows of the final dataset to send to the judge, as many of each label, with weights."""
+    return draw_by_label(LogBuild(spark, data_dir, materialize=False).final, n, seed)

@@ -28,7 +28,7 @@ from errata.streaming.sinks import ChangelogSink, read_all, read_latest, write_b
 from errata.streaming.training_rows import EMITTED, training_rows
 
 
-def _run(query_builder, state_dir: str, trigger_once: bool = True):
+def run_stream(query_builder, state_dir: str, trigger_once: bool = True):
     writer = query_builder.option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     q = writer.start()
@@ -45,7 +45,7 @@ def streaming_label_counts(spark: SparkSession, data_dir: str, state_dir: str |
     counts = load_stream(spark, data_dir, "segments", max_files_per_trigger).groupBy("target_err").agg(
         F.count(F.lit(1)).alias("count"))
     sink = ChangelogSink(f"{state_dir}/table")
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), state_dir, trigger_once)
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(sink), state_dir, trigger_once)
     return read_latest(spark, sink.path, ["target_err"], "target_err string, count bigint")
 
 
@@ -61,7 +61,7 @@ def streaming_dedupe_calls(spark: SparkSession, data_dir: str, state_dir: str |
     state_dir = state_dir or work_dir(spark, "stream-dedupe-calls")
     calls = load_stream(spark, data_dir, "model_calls", max_files_per_trigger).dropDuplicates(["call_id"])
     table = f"{state_dir}/table"
-    _run(calls.select(*CALL_COLUMNS).writeStream.outputMode("append").format("parquet")
+    run_stream(calls.select(*CALL_COLUMNS).writeStream.outputMode("append").format("parquet")
          .option("path", table), state_dir, trigger_once)
     # Spark's own file sink keeps a log of committed files and reads by it.
     landed = spark.read.parquet(table) if path_exists(spark, table) else spark.createDataFrame([], CALL_DDL)
@@ -80,7 +80,7 @@ def streaming_call_monitor(spark: SparkSession, data_dir: str, state_dir: str |
     sink = ChangelogSink(
         f"{state_dir}/table",
         lambda df, _: df.select(F.col("w.start").alias("window_start"), "task", "n_calls", "n_failed"))
-    _run(per_hour.writeStream.outputMode("update").foreachBatch(sink), state_dir, trigger_once)
+    run_stream(per_hour.writeStream.outputMode("update").foreachBatch(sink), state_dir, trigger_once)
     return read_latest(spark, sink.path, ["window_start", "task"],
                        "window_start timestamp, task string, n_calls bigint, n_failed bigint")
 
@@ -117,7 +117,7 @@ def streaming_inject_segments(spark: SparkSession, data_dir: str, state_dir: str
         return out.select(*PAIR_COLUMNS, "mt_de_injected", "status")
 
     sink = ChangelogSink(f"{state_dir}/table", inject_batch)
-    _run(rows.writeStream.foreachBatch(sink), state_dir, trigger_once)
+    run_stream(rows.writeStream.foreachBatch(sink), state_dir, trigger_once)
     return read_all(spark, sink.path, INJECTED_DDL).select(*PAIR_COLUMNS, "mt_de_injected", "status")
 
 
@@ -179,7 +179,7 @@ def streaming_corpus_harvest(spark: SparkSession, data_dir: str, state_dir: str
         write_batch(bodies.select("url", "site", "text"), bodies_path, batch_id)
         newer.unpersist()
 
-    _run(pages.writeStream.foreachBatch(upsert), state_dir, trigger_once)
+    run_stream(pages.writeStream.foreachBatch(upsert), state_dir, trigger_once)
     return corpus_view(spark, links_path, bodies_path)
 
 
@@ -214,7 +214,7 @@ def streaming_training_set(spark: SparkSession, data_dir: str, state_dir: str |
     before = spark.conf.get(store, None)
     spark.conf.set(store, RECOMMENDED_CONF[store])
     try:
-        _run(training_rows(*feeds).writeStream.outputMode("update").foreachBatch(sink), state_dir, trigger_once)
+        run_stream(training_rows(*feeds).writeStream.outputMode("update").foreachBatch(sink), state_dir, trigger_once)
     finally:
         spark.conf.set(store, before) if before else spark.conf.unset(store)
     return published_training_set(spark, state_dir)
