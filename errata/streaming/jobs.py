@@ -200,7 +200,7 @@ def streaming_training_set(spark: SparkSession, data_dir: str, state_dir: str |
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The training split of all sentence pairs, model replies and held-out ids that have arrived.
 
-    Every micro-batch publishes the rows of the row ids that it changed under
+    Every micro-batch publishes the rows of the row ids that it brings news of under
     ``<state_dir>/table``: a late reply fills its row, a better one replaces
     it, and an id listed later takes its rows back.  A batch costs what it
     brings, however many rows have been published, and neither the order of
@@ -209,7 +209,7 @@ def streaming_training_set(spark: SparkSession, data_dir: str, state_dir: str |
     state_dir = state_dir or work_dir(spark, "stream-training-set")
     feeds = [load_stream(spark, data_dir, name, max_files_per_trigger) for name in ("segments", "model_calls", "heldout_ids")]
     sink = ChangelogSink(f"{state_dir}/table")
-    # Keyed state of this kind needs the RocksDB store, whatever the session uses for other queries.
+    # The state has an entry per row id, so it belongs in RocksDB, not in memory, whatever the session uses for other queries.
     store = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(store, None)
     spark.conf.set(store, RECOMMENDED_CONF[store])
@@ -223,5 +223,4 @@ def streaming_training_set(spark: SparkSession, data_dir: str, state_dir: str |
 def published_training_set(spark: SparkSession, state_dir: str) -> DataFrame:
     """The training split as the last finished micro-batch of :func:`streaming_training_set` left it."""
     latest = read_latest(spark, f"{state_dir}/table", ["key"], EMITTED)
-    rows = latest.select("rid", F.explode("pairs").alias("pair"))
-    return rows.select("rid", "pair.*", F.explode(F.sequence(F.lit(1), F.col("pair.copies")))).select(*PAIR_COLUMNS)
+    return latest.select("rid", F.explode("pairs").alias("pair")).select("rid", "pair.*")

@@ -1,28 +1,21 @@
 """Keep the training rows of every row id current while pairs, model replies and held-out ids arrive.
 
-One keyed state per row id holds its sentence pairs, the latest sent reply of
-both passes and whether the id is held out.  Whatever arrives, in any order,
-changes the state of its id only; when that changes the rows to publish, they
-are emitted again as a whole.
+The streaming aggregate of a row id holds its sentence pairs, the latest sent
+reply of both passes and whether the id is held out.  Whatever arrives, in any
+order, changes the state of its id only; the rows to publish are then emitted
+again as a whole.  The state is kept by Spark's own aggregates: there are as
+many ids as pairs, too many to call Python for each.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from errata.functions.text import CLEAN_LABEL, WHITESPACE, strip_ws
+from errata.functions.text import is_blank, is_error_label, strip_ws
 from errata.operators.calls import INJECTION_PASSES
-from errata.session import ship_package
 
-PAIR = "src_en string, mt_de string, target_err string"
-REPLY = "struct<sent:bigint,call_id:bigint,reply:string>"
-STATE = f"pairs array<struct<src_en:string,mt_de:string,target_err:string,copies:bigint>>, first {REPLY}, second {REPLY}, held boolean"
-EMITTED = "key string, rid string, pairs array<struct<src_en:string,mt_de:string,target_err:string,copies:bigint>>"
+EMITTED = "key string, rid string, pairs array<struct<src_en:string,mt_de:string,target_err:string>>"
 
 
 def events(segments: DataFrame, calls: DataFrame, heldout_lines: DataFrame) -> DataFrame:
@@ -33,8 +26,7 @@ def events(segments: DataFrame, calls: DataFrame, heldout_lines: DataFrame) -> D
     nothing = {"src_en": "string", "mt_de": "string", "target_err": "string", "task": "string", "sent": "bigint",
                "call_id": "bigint", "reply": "string"}
 
-    def event(rows: DataFrame, rid: F.Column, kind: str, *columns: str) -> DataFrame:
-        # The state's schema holds that keys are never null, so no input may leave that open.
+    def event(rows: DataFrame, rid: Column, kind: str, *columns: str) -> DataFrame:
         other = F.concat(F.lit("\x00"), F.xxhash64("rid", "src_en", "mt_de", "target_err").cast("string")) if kind == "pair" else F.lit("")
         return rows.select(F.coalesce(F.concat(F.lit("="), rid), other).alias("key"), F.lit(kind).alias("kind"), *[
             F.col(c) if c in columns else F.lit(None).cast(t).alias(c) for c, t in nothing.items()])
@@ -48,53 +40,25 @@ def events(segments: DataFrame, calls: DataFrame, heldout_lines: DataFrame) -> D
         .unionAll(event(ids, F.col("rid"), "held"))
 
 
-def published(pairs: Counter, first: tuple | None, second: tuple | None, held: bool) -> Counter:
-    """The training rows (src_en, mt_de, target_err) of one row id, with their number of copies."""
-    if held:
-        return Counter()
-    injected = ((first and first[2]) or "").strip(WHITESPACE) or ((second and second[2]) or "").strip(WHITESPACE)
-    out: Counter = Counter()
-    for (src_en, mt_de, label), copies in pairs.items():
-        out[src_en, mt_de if label is None or label == CLEAN_LABEL else injected, label] += copies
-    return out
-
-
-class TrainingRows(StatefulProcessor):
-    """Folds the events of a row id into its state and emits its rows when they change."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("row_id", STATE)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        stored = self.state.get()
-        pairs = Counter({tuple(p)[:3]: p[3] for p in stored[0]}) if stored else Counter()
-        first, second = (tuple(r) if r else None for r in stored[1:3]) if stored else (None, None)
-        held = bool(stored and stored[3])
-        before = published(pairs, first, second, held)
-        for row in rows:
-            if row.kind == "pair":
-                pairs[row.src_en, row.mt_de, row.target_err] += 1
-            elif row.kind == "held":
-                held = True
-            else:
-                # The latest sent reply counts, not the last to arrive; copies of a call change nothing.
-                reply = (row.sent, row.call_id, row.reply)
-                if INJECTION_PASSES[row.task] == 1:
-                    first = max(first or reply, reply, key=lambda r: r[:2])
-                else:
-                    second = max(second or reply, reply, key=lambda r: r[:2])
-        self.state.update(([(*p, n) for p, n in pairs.items()], first, second, held))
-        after = published(pairs, first, second, held)
-        if after != before:
-            name = key[0]
-            yield Row(key=name, rid=name[1:] if name[0] == "=" else None, pairs=[(*p, n) for p, n in after.items()])
-
-    def close(self) -> None:
-        pass
+def latest_reply(pass_no: int) -> Column:
+    """The reply of a pass that was sent last, not the last to arrive; copies of a call change nothing."""
+    tasks = [task for task, n in INJECTION_PASSES.items() if n == pass_no]
+    return F.max_by("reply", F.when(F.col("task").isin(tasks), F.struct("sent", "call_id")))
 
 
 def training_rows(segments: DataFrame, calls: DataFrame, heldout_lines: DataFrame) -> DataFrame:
-    """A stream of (key, rid, pairs): all training rows of each row id whose rows have changed."""
-    ship_package(segments.sparkSession)
-    return events(segments, calls, heldout_lines).groupBy("key").transformWithState(
-        statefulProcessor=TrainingRows(), outputStructType=EMITTED, outputMode="Update", timeMode="None")
+    """A stream of (key, rid, pairs): all training rows of each row id that something arrived for."""
+    pair = F.struct("src_en", "mt_de", "target_err")
+    state = events(segments, calls, heldout_lines).groupBy("key").agg(
+        F.collect_list(F.when(F.col("kind") == "pair", pair)).alias("pairs"),
+        latest_reply(1).alias("first"), latest_reply(2).alias("second"),
+        F.bool_or(F.col("kind") == "held").alias("held"))
+    injected = F.when(is_blank("first"), F.coalesce(strip_ws("second"), F.lit(""))).otherwise(strip_ws("first"))
+    rows = F.transform("pairs", lambda p: F.struct(
+        p["src_en"].alias("src_en"),
+        F.when(is_error_label(p["target_err"]), F.col("injected")).otherwise(p["mt_de"]).alias("mt_de"),
+        p["target_err"].alias("target_err")))
+    return state.withColumn("injected", injected).select(
+        "key", F.when(F.col("key").startswith("="), F.substring("key", 2, 2**31 - 1)).alias("rid"),
+        F.when(F.col("held"), F.array().cast("array<struct<src_en:string,mt_de:string,target_err:string>>"))
+        .otherwise(rows).alias("pairs"))

@@ -7,7 +7,9 @@ import pytest
 from errata.plans import model_stages as ms
 from errata.plans import web as W
 from errata.plans.training import BLOCK_HELDOUT_ROWS_SQL
+from errata.sources.tables import load_stream
 from errata.streaming import jobs as sj
+from errata.streaming.training_rows import training_rows
 from tests.oracle import assert_same, duck, rows_of
 
 TABLES = ("segments", "model_calls", "web_pages", "site_profiles", "heldout_ids")
@@ -156,3 +158,9 @@ def test_every_batch_updates_the_published_split(spark, tmp_path):
         sj.streaming_training_set(spark, f"{tmp_path}/tables", state_dir=f"{tmp_path}/state")
         split = sj.published_training_set(spark, f"{tmp_path}/state")
         assert {r.mt_de: r["count"] for r in split.groupBy("mt_de").count().collect()} == want
+
+
+def test_state_of_the_training_set_is_kept_without_python(spark, sf001):
+    feeds = [load_stream(spark, sf001, name) for name in ("segments", "model_calls", "heldout_ids")]
+    plan = training_rows(*feeds)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "TransformWithState" not in plan  # that calls Python for every row id
