@@ -285,6 +285,19 @@ def test_resume_annotation_sends_only_what_is_missing(spark, tmp_path):
     assert len(list(sent.iterdir())) == 6
 
 
+def test_resumed_stages_store_no_prompts(spark, tmp_path):
+    rows = spark.createDataFrame([("1", "One.", "Eins."), ("2", "Two.", "Zwei.")], "rid string, src_en string, mt_de string") \
+        .withColumn("requests_sent", F.lit(0))
+    logged = spark.createDataFrame([("2", "ok", "Two.")], "rid string, outcome string, reply string")
+    store = StageStore(spark, f"{tmp_path}/stages")
+    out = ms._finish_requests(store, f"{tmp_path}/replies", rows, logged, "backtranslate", jdg.backtranslate_request(), ("mt_de",),
+                              "bt_en", doubles.DoubleModel(), inf.RetryPolicy(), None, 2)
+    assert {r.rid: r.requests_sent for r in out.collect()} == {"1": 1, "2": 0}
+    prompt = jdg.BACKTRANSLATE_PROMPT.split("\n")[0]
+    for name in ("backtranslate_asked", "backtranslate_pending"):
+        assert not any(prompt in str(value) for row in store.read(name).collect() for value in row)
+
+
 def test_filled_rows_keep_their_status_in_a_repair(spark):
     rows = spark.createDataFrame([("1", "a", "b", "NAM", "c", "ok", 3), ("2", "a", "b", "NAM", "", "failed", 6)],
                                  "rid string, src_en string, mt_de string, target_err string, "
