@@ -19,7 +19,7 @@ import logging
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from errata.functions.joins import lookup
@@ -380,12 +380,34 @@ WHERE NOT {blank_sql('mt_de_injected')} AND {strip_sql('mt_de_injected')} = {str
 """)
 
 
+def edit_distance(left: str, right: str) -> Column:
+    """The Levenshtein distance in code points.
+
+    Comparing every character with every other takes long for long texts, of which an injection
+    changes a few words.  What both texts start and end with never adds to the distance, so it is
+    cut off first, in pieces of halving length.
+    """
+    longest = F.floor(F.log2(F.greatest(F.least(F.length(left), F.length(right)), F.lit(1)))).cast("int")
+    pieces = F.transform(F.sequence(longest, F.lit(0), F.lit(-1)), lambda i: F.pow(F.lit(2), i).cast("int"))
+
+    def pair(a: Column, b: Column) -> Column:
+        return F.struct(a.alias("a"), b.alias("b"))
+
+    def cut(texts: Column, n: Column) -> Column:
+        same = F.substring(texts["a"], F.lit(1), n) == F.substring(texts["b"], F.lit(1), n)
+        return F.when(same, pair(F.substr(texts["a"], n + 1), F.substr(texts["b"], n + 1))).otherwise(texts)
+
+    ends = F.aggregate(pieces, pair(F.col(left), F.col(right)), cut, lambda t: pair(F.reverse(t["a"]), F.reverse(t["b"])))
+    return F.when(F.col(left).isNotNull() & F.col(right).isNotNull(),
+                  F.aggregate(pieces, ends, cut, lambda t: F.levenshtein(t["a"], t["b"])))
+
+
 def injection_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levenshtein distance (code points) between each correct and injected translation."""
     r = LogBuild(spark, data_dir, materialize=False).repaired
     return (r.where(F.col("mt_de").isNotNull() & ~is_blank("mt_de_injected"))
             .select("rid", "target_err",
-                    F.levenshtein("mt_de", "mt_de_injected").alias("edit_chars"),
+                    edit_distance("mt_de", "mt_de_injected").alias("edit_chars"),
                     F.length("mt_de").alias("len_mt")))
 
 

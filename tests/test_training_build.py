@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from errata.plans import training as tr
@@ -48,6 +50,16 @@ def test_build_laws(spark, sf001):
     assert train.count() + b.heldout.count() == b.final.count()
 
 
+def test_edit_distance_of_long_texts_is_exact_and_quick(spark):
+    # Made-up texts: n characters of the second are replaced by one that the first lacks.
+    rows = [(n, "äb c" * 400, "€" * n + ("äb c" * 400)[n:]) for n in (0, 1, 16, 17, 128, 129, 1024, 1025, 1600)]
+    rows += [(3, None, "a"), (7, "ab" * 100_000, "ab" * 99_998 + "abc" + "d" * 6)]
+    start = time.perf_counter()
+    got = spark.createDataFrame(rows, "n int, a string, b string").select("n", "a", tr.edit_distance("a", "b").alias("d")).collect()
+    assert [r.d for r in got] == [None if r.a is None else r.n for r in got]
+    assert time.perf_counter() - start < 15  # comparing every character with every other takes minutes
+
+
 def test_edit_distance_matches_brute_force(spark, sf001):
     def lev(a, b):
         prev = list(range(len(b) + 1))
