@@ -77,3 +77,8 @@ def test_measures_without_a_base_are_null(spark, rows):
     got = {r.target_err: r for r in evaluate_scores(spark.createDataFrame(rows, "target_err string, score double")).collect()}
     assert None in got and got[None].auc is None and got[None].mcc is None
     assert got[None].n_error == sum(label == "NUM" for label, _ in rows)
+
+
+def test_refetch_plans_parse_few_fetches_at_a_time(spark, sf001):
+    plans = web.plan_refetches(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plans and "ArrowEvalPython" not in plans  # Arrow batches hold 10,000 pages
